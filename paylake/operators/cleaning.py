@@ -18,11 +18,12 @@ DELETE_MARKER = "_ab_cdc_deleted_at"
 # Order in which CDC copies of a key compete: earliest event time (a missing
 # time first), then earliest capture, then the delivery id. Copies that share
 # the delivery id are identical, so the winner is fully determined.
-CDC_ORDER = (
-    F.col("created_at").asc_nulls_first(),
-    F.col("_airbyte_extracted_at").asc_nulls_first(),
-    F.col("_airbyte_raw_id").asc_nulls_first(),
-)
+CDC_ORDER_COLUMNS = ("created_at", "_airbyte_extracted_at", "_airbyte_raw_id")
+
+
+def cdc_order() -> list[Column]:
+    """Sort order of competing CDC copies, best first."""
+    return [F.col(c).asc_nulls_first() for c in CDC_ORDER_COLUMNS]
 
 
 def drop_soft_deleted(df: DataFrame, marker: str = DELETE_MARKER) -> DataFrame:
@@ -30,14 +31,14 @@ def drop_soft_deleted(df: DataFrame, marker: str = DELETE_MARKER) -> DataFrame:
     return df.where(F.col(marker).isNull())
 
 
-def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] = CDC_ORDER) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order``; NULL keys form one group.
 
     ``row_number() == 1`` lets Spark place a partial group limit before the
     shuffle, so a key repeated millions of times sends at most one row per
     input partition across the network.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or cdc_order()))
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions import values as V
 from paylake.functions.columns import MONEY_TOTAL, money_difference
-from paylake.operators.cleaning import CDC_ORDER, drop_soft_deleted, keep_first
+from paylake.operators.cleaning import drop_soft_deleted, keep_first
 
 LEDGER_COLUMNS = ["transaction_id", "direction", "amount", "currency", "account", "created_at", "total_debit",
                   "total_credit", "is_balanced"]
@@ -41,7 +41,7 @@ def stg_transaction_legs(raw_legs: DataFrame) -> DataFrame:
         (F.col("amount") > F.lit(0)) & F.col("direction").isin(V.LEG_DIRECTIONS)
     ).select("transaction_id", "direction", "amount", "currency", "account", "created_at", "_airbyte_extracted_at",
              "_airbyte_raw_id")
-    first = keep_first(legs, ["transaction_id", "direction"], CDC_ORDER)
+    first = keep_first(legs, ["transaction_id", "direction"])
 
     per_currency = (
         first.repartition("transaction_id")
