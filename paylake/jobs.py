@@ -12,8 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import marts, reports
-from paylake.plans.warehouse import Warehouse
+from paylake.plans import marts, quality, reports
+from paylake.plans.warehouse import Warehouse, build_warehouse
+from paylake.sources import sinks
 
 AsOf = datetime | str | None
 
@@ -427,3 +428,106 @@ def customer_activity(spark: SparkSession, location: str, as_of: AsOf = None, fa
     wh = warehouse(spark, location, as_of)
     return reports.customer_activity(wh.table("dim_customers"), wh.table("fact_transactions"),
                                      wh.table("fact_payouts"), fanout=fanout)
+
+
+def check_not_null(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """NULL counts of the columns the staged tables require."""
+    return quality.check_not_null(warehouse(spark, location, as_of))
+
+
+def check_unique_keys(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Key values seen more than once in staged, dimension and fact tables."""
+    return quality.check_unique_keys(warehouse(spark, location, as_of))
+
+
+def check_accepted_values(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged enum values outside their accepted sets."""
+    return quality.check_accepted_values(warehouse(spark, location, as_of))
+
+
+def check_relationships(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Child key values that have no parent row."""
+    return quality.check_relationships(warehouse(spark, location, as_of))
+
+
+def check_forbidden_values(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Counts of leftover test and unmapped values in staged tables."""
+    return quality.check_forbidden_values(warehouse(spark, location, as_of))
+
+
+def check_self_transfer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged transactions whose debtor and creditor are the same customer."""
+    return quality.check_self_transfer(warehouse(spark, location, as_of))
+
+
+def check_leg_count(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Ledger transactions without exactly two rows."""
+    return quality.check_leg_count(warehouse(spark, location, as_of))
+
+
+def check_ledger_balance(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Ledger transactions whose debits and credits disagree."""
+    return quality.check_ledger_balance(warehouse(spark, location, as_of))
+
+
+def check_net_amount(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Transactions whose net amount is not amount minus refunds minus fees."""
+    return quality.check_net_amount(warehouse(spark, location, as_of))
+
+
+def check_completeness(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged ids missing from the dimension or fact built from them."""
+    return quality.check_completeness(warehouse(spark, location, as_of))
+
+
+def check_positive_amounts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged money rows whose amount is not positive."""
+    return quality.check_positive_amounts(warehouse(spark, location, as_of))
+
+
+def check_duplicate_rate(spark: SparkSession, location: str, threshold: float = 0.05) -> DataFrame:
+    """Share of duplicate business keys per raw CDC table, flagged above ``threshold``."""
+    return quality.check_duplicate_rate(spark, location, threshold)
+
+
+def check_column_types(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the money columns of raw transactions and legs are stored as numbers."""
+    return quality.check_column_types(spark, location)
+
+
+def build_target(spark: SparkSession, location: str, wh: Warehouse) -> str:
+    """Default output folder of a build: under the session's shared folder, keyed by input and as-of time."""
+    return sinks.run_folder(spark, "warehouse", location, wh.as_of.isoformat())
+
+
+def warehouse_build(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
+    """Full-refresh build of all 21 models into ``target``; returns (model, row_count) per written table."""
+    wh = warehouse(spark, location, as_of)
+    return build_warehouse(wh, target or build_target(spark, location, wh))
+
+
+def quality_report(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
+    """Build the warehouse, run the declared suite, store failing rows per check and report pass or error."""
+    wh = warehouse(spark, location, as_of)
+    target = target or build_target(spark, location, wh)
+    build_warehouse(wh, target)
+    return quality.quality_report(wh, f"{target}/_check_failures")
+
+
+def customer_envelope_unpack(spark: SparkSession, location: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed customer rows from the raw JSON envelopes; unreadable payloads go to a quarantine table."""
+    from paylake.sources.envelope import unpack_envelopes
+    from paylake.sources.raw import read_envelopes
+
+    customers, quarantine = unpack_envelopes(read_envelopes(spark, location))
+    sinks.write_table(quarantine, quarantine_path or sinks.run_folder(spark, "envelope_quarantine", location))
+    return customers
+
+
+def mask_contacts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """The customer dimension for analytics, with email and phone masked."""
+    from paylake.functions.masking import mask_email, mask_phone
+
+    dim = warehouse(spark, location, as_of).table("dim_customers")
+    return dim.select("customer_id", "customer_type", "kyc_status", mask_email("email").alias("email_masked"),
+                      mask_phone("phone_number").alias("phone_masked"))

@@ -665,3 +665,101 @@ def reference_sql(name: str, as_of: datetime | str | None = None) -> str:
 def names() -> list[str]:
     """Every model and report that has reference SQL."""
     return [*MODELS, *QUERIES]
+
+
+# ---------------------------------------------------------------- quality checks
+
+def _quality_lists():
+    from paylake.functions import values as V
+    from paylake.plans import quality as Q
+
+    return V, Q
+
+
+def _union_all(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_queries() -> dict[str, tuple[list[str], str]]:
+    V, Q = _quality_lists()
+    out: dict[str, tuple[list[str], str]] = {}
+    models_of = sorted({m for m in Q.REQUIRED_COLUMNS})
+    out["check_not_null"] = (models_of, _union_all([
+        f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM {m}"
+        for m, cols in Q.REQUIRED_COLUMNS.items() for c in cols]))
+    out["check_unique_keys"] = (sorted({m for m, _ in Q.UNIQUE_KEYS}), _union_all([
+        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
+        f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for m, c in Q.UNIQUE_KEYS]))
+    out["check_accepted_values"] = (sorted({m for m, _ in V.ACCEPTED_VALUES}), _union_all([
+        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {m} "
+        f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(v) for v in vals)}) "
+        f"GROUP BY CAST({c} AS VARCHAR)" for (m, c), vals in V.ACCEPTED_VALUES.items()]))
+    out["check_relationships"] = (sorted({r[0] for r in Q.RELATIONSHIPS} | {r[2] for r in Q.RELATIONSHIPS}),
+                                  _union_all([
+        f"SELECT '{ch}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {ch} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {c}"
+        for ch, c, p, pc in Q.RELATIONSHIPS]))
+    out["check_forbidden_values"] = (sorted({m for m, _, _ in V.FORBIDDEN_VALUES}), _union_all([
+        f"SELECT '{m}' AS model, '{c}' AS column_name, '{v}' AS value, count(*) FILTER (WHERE {c} = '{v}') "
+        f"AS failing_rows FROM {m}" for m, c, v in V.FORBIDDEN_VALUES]))
+    out["check_self_transfer"] = (["stg_transactions"], """
+SELECT transaction_id, debtor_customer_id, creditor_customer_id FROM stg_transactions
+WHERE debtor_customer_id = creditor_customer_id""")
+    out["check_leg_count"] = (["stg_transaction_legs"], """
+SELECT transaction_id, count(*) AS leg_count FROM stg_transaction_legs GROUP BY 1 HAVING count(*) <> 2""")
+    out["check_ledger_balance"] = (["stg_transaction_legs"], """
+SELECT DISTINCT transaction_id, total_debit, total_credit, is_balanced FROM stg_transaction_legs
+WHERE abs(total_debit - total_credit) > 0.01 OR NOT is_balanced""")
+    out["check_net_amount"] = (["fact_transaction_details"], """
+SELECT transaction_id, net_transaction_amount, calculated_net,
+       CAST(net_transaction_amount - calculated_net AS DECIMAL(38,9)) AS difference
+FROM (SELECT transaction_id, net_transaction_amount,
+             CAST(transaction_amount - refund_amount - fee_amount AS DECIMAL(38,9)) AS calculated_net
+      FROM fact_transaction_details)
+WHERE abs(net_transaction_amount - calculated_net) > 0.01""")
+    out["check_completeness"] = (sorted({a for a, _, _ in Q.COMPLETENESS} | {b for _, b, _ in Q.COMPLETENESS}),
+                                 _union_all([
+        f"SELECT '{up}' AS model, CAST({k} AS VARCHAR) AS missing_id FROM {up} "
+        f"WHERE {k} NOT IN (SELECT {k} FROM {down} WHERE {k} IS NOT NULL)" for up, down, k in Q.COMPLETENESS]))
+    positive = [f"SELECT '{m}' AS model, {k} AS row_id, CAST(amount AS DECIMAL(38,9)) AS amount FROM {m} "
+                f"WHERE amount <= 0" for m, k in Q.MONEY_TABLES]
+    positive.append("SELECT 'stg_transaction_legs' AS model, concat_ws('|', transaction_id, direction, currency) "
+                    "AS row_id, CAST(amount AS DECIMAL(38,9)) AS amount FROM stg_transaction_legs WHERE amount <= 0")
+    out["check_positive_amounts"] = (sorted({m for m, _ in Q.MONEY_TABLES} | {"stg_transaction_legs"}),
+                                     _union_all(positive))
+    from paylake.sources.schemas import CDC_TABLES, NATURAL_KEYS
+    out["check_duplicate_rate"] = ([], _union_all([
+        f"SELECT 'raw_{e}' AS table_name, count(*) AS rows, count(DISTINCT {NATURAL_KEYS[e]}) AS distinct_keys, "
+        f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 1.0 - CAST(count(DISTINCT {NATURAL_KEYS[e]}) AS DOUBLE) / "
+        f"CAST(count(*) AS DOUBLE) END AS duplicate_rate, "
+        f"CASE WHEN count(*) = 0 THEN false ELSE 1.0 - CAST(count(DISTINCT {NATURAL_KEYS[e]}) AS DOUBLE) / "
+        f"CAST(count(*) AS DOUBLE) > 0.05 END AS exceeds_threshold FROM raw_{e}" for e in CDC_TABLES]))
+    build_models = ["stg_customers", "stg_payment_methods", "stg_transactions", "stg_transaction_legs",
+                    "stg_refunds", "stg_disputes", "stg_fees", "stg_mandates", "stg_payouts", "dim_customers",
+                    "dim_payment_methods", "dim_date", "fact_transactions", "fact_transaction_details",
+                    "fact_payouts", "mart_transaction_metrics", "mart_customer_metrics",
+                    "mart_refund_dispute_metrics", "mart_fee_metrics", "mart_payout_metrics"]
+    out["warehouse_build"] = (build_models, _union_all(
+        [f"SELECT '{m}' AS model, count(*) AS row_count FROM {m}" for m in build_models]
+        + ["SELECT 'kpi_summary' AS model, CAST(count(*) > 0 AS BIGINT) AS row_count FROM mart_transaction_metrics"]))
+    report = []
+    for m, cols in Q.REQUIRED_COLUMNS.items():
+        report += [f"SELECT 'not_null__{m}__{c}' AS check_name, '{m}' AS model, "
+                   f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {m}" for c in cols]
+    report += [f"SELECT 'unique__{m}__{c}', '{m}', count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL "
+               f"GROUP BY {c} HAVING count(*) > 1)" for m, c in Q.UNIQUE_KEYS]
+    report += [f"SELECT 'accepted_values__{m}__{c}', '{m}', count(DISTINCT CAST({c} AS VARCHAR)) FROM {m} "
+               f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(v) for v in vals)})"
+               for (m, c), vals in V.ACCEPTED_VALUES.items()]
+    report += [f"SELECT 'relationships__{ch}__{c}', '{ch}', count(*) FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN "
+               f"(SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)" for ch, c, p, pc in Q.RELATIONSHIPS]
+    report += [f"SELECT 'forbidden_value__{m}__{c}', '{m}', count(*) FILTER (WHERE {c} = '{v}') FROM {m}"
+               for m, c, v in V.FORBIDDEN_VALUES]
+    report.append("SELECT 'self_transfer__stg_transactions__debtor_customer_id', 'stg_transactions', count(*) "
+                  "FROM stg_transactions WHERE debtor_customer_id = creditor_customer_id")
+    out["quality_report"] = (build_models, "SELECT check_name, model, failures, CASE WHEN failures = 0 THEN 'pass' "
+                             "ELSE 'error' END AS status FROM (\n" + _union_all(report) + "\n)")
+    return out
+
+
+QUERIES.update(_check_queries())

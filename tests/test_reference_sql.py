@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from paylake import jobs
@@ -27,10 +29,21 @@ def scale(request):
     con.close()
 
 
+def run_job(spark, name, folder, tmp_path):
+    fn = getattr(jobs, name)
+    params = inspect.signature(fn).parameters
+    kwargs = {}
+    if "as_of" in params:
+        kwargs["as_of"] = AS_OF
+    if "target" in params:
+        kwargs["target"] = str(tmp_path / "warehouse")
+    return fn(spark, data_dir(folder), **kwargs)
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_reference_sql(spark, scale, name, tmp_path):
     folder, duck = scale
-    df = getattr(jobs, name)(spark, data_dir(folder), as_of=AS_OF)
+    df = run_job(spark, name, folder, tmp_path)
     n = assert_same(df, duck, reference_sql.reference_sql(name, as_of=AS_OF))
     if name in NON_EMPTY:
         assert n > 0
