@@ -21,7 +21,8 @@ def mask_email(email: str | Column) -> Column:
     has_local = F.length(e) > F.length(domain)
     first = F.when(has_local, F.substring(e, 1, 1)).otherwise(F.lit(""))
     masked = F.concat(first, F.lit("***"), domain)
-    return F.when(masked == e, F.concat(first, F.lit("****"), domain)).otherwise(masked)
+    return F.when(e.isNull(), F.lit(None).cast("string")).when(
+        masked == e, F.concat(first, F.lit("****"), domain)).otherwise(masked)
 
 
 def mask_phone(phone: str | Column) -> Column:

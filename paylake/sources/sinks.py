@@ -8,6 +8,7 @@ full-refresh contract of the warehouse.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,16 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def store_failures(failures: Mapping[str, DataFrame], location: str) -> dict[str, str]:
-    """Write each check's failing rows to ``location/<check name>``, replacing earlier runs."""
-    paths = {}
-    for name, df in failures.items():
-        path = f"{location.rstrip('/')}/{name}"
-        write_table(df, path)
-        paths[name] = path
+def store_failures(failures: Mapping[str, DataFrame], location: str, parallelism: int = 8) -> dict[str, str]:
+    """Write each check's failing rows to ``location/<check name>``, replacing earlier runs.
+
+    The writes are independent Spark jobs; submitting several at once keeps
+    the cluster busy while each small job schedules.
+    """
+    paths = {name: f"{location.rstrip('/')}/{name}" for name in failures}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for _ in pool.map(lambda name: write_table(failures[name], paths[name]), list(failures)):
+            pass
     return paths
 
 
