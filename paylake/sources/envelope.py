@@ -67,3 +67,23 @@ def unpack_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = parsed.where(~F.col("_readable")).select("_airbyte_raw_id", "_airbyte_extracted_at",
                                                           "_airbyte_data")
     return customers.select(*UNPACKED_COLUMNS), quarantine
+
+
+def _text(path: str, name: str) -> str:
+    return f"CASE WHEN json_type(d, '{path}') = 'VARCHAR' THEN json_extract_string(d, '{path}') END AS {name}"
+
+
+# Reference statement in DuckDB's dialect over the raw envelope table: the same
+# unpacking written with DuckDB's JSON functions, used by the tests.
+CUSTOMER_ENVELOPE_UNPACK_SQL = f"""
+SELECT _airbyte_raw_id, _airbyte_extracted_at,
+       {', '.join(_text(p, n) for n, p in TEXT_FIELDS.items())},
+       CASE WHEN json_type(d, '$.risk_profile.score') IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(d, '$.risk_profile.score') AS BIGINT) END AS risk_score,
+       {', '.join(
+           f"CASE WHEN json_type(d, '{p}') = 'VARCHAR' THEN TRY_CAST(json_extract_string(d, '{p}') AS TIMESTAMPTZ)"
+           f" END AS {n}" for n, p in TIME_FIELDS.items())}
+FROM (SELECT DISTINCT ON (_airbyte_raw_id) _airbyte_raw_id, _airbyte_extracted_at, _airbyte_data AS d
+      FROM raw_customer_envelopes)
+WHERE json_valid(d) AND json_type(d) = 'OBJECT'
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql.types import StructType
 
 from paylake.sources.envelope import unpack_envelopes
@@ -41,3 +42,17 @@ def test_unpack(spark):
     r2 = got["r2"]
     assert (r2["created_at"], r2["kyc_status"], r2["address_line1"], r2["email"]) == (None, None, None, None)
     assert sorted(r["_airbyte_raw_id"] for r in quarantine.collect()) == ["r3", "r4", "r5", "r6"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, folder):
+    from paylake import jobs
+    from paylake.sources.envelope import CUSTOMER_ENVELOPE_UNPACK_SQL
+
+    from .compare import assert_same, duckdb_with_tables
+    from .conftest import data_dir
+
+    con = duckdb_with_tables(data_dir(folder))
+    df = jobs.customer_envelope_unpack(spark, data_dir(folder), quarantine_path=str(spark.conf.get(
+        "spark.sql.warehouse.dir")) + f"/quarantine-{folder}")
+    assert assert_same(df, con, CUSTOMER_ENVELOPE_UNPACK_SQL) > 0
