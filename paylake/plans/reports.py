@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions.columns import MONEY_TOTAL, exact_avg, money_difference, money_sum
+from paylake.operators.joins import left_lookup
 
 # ---------------------------------------------------------------- helpers
 
@@ -286,12 +287,11 @@ def transactions_in_context(
     """Transactions with calendar date, party ids and method type resolved through the star."""
     debtors = customers_dim.select(F.col("customer_key").alias("_dk"), F.col("customer_id").alias("debtor_id"))
     creditors = customers_dim.select(F.col("customer_key").alias("_ck"), F.col("customer_id").alias("creditor_id"))
-    methods = methods_dim.select(F.col("payment_method_key").alias("_pk"), "method_type")
+    with_method = left_lookup(facts, methods_dim, "payment_method_key", "payment_method_key", ["method_type"])
     joined = (
-        facts.join(_calendar(dim_date, "calendar_date"), "date_key", "left")
-        .join(debtors, facts["debtor_customer_key"] == debtors["_dk"], "left")
-        .join(creditors, facts["creditor_customer_key"] == creditors["_ck"], "left")
-        .join(methods, facts["payment_method_key"] == methods["_pk"], "left")
+        with_method.join(_calendar(dim_date, "calendar_date"), "date_key", "left")
+        .join(debtors, with_method["debtor_customer_key"] == debtors["_dk"], "left")
+        .join(creditors, with_method["creditor_customer_key"] == creditors["_ck"], "left")
     )
     return joined.orderBy(F.col("calendar_date").desc_nulls_last(), "transaction_id").select(
         "transaction_key", "transaction_id", "calendar_date", "debtor_id", "creditor_id", "method_type",

@@ -25,6 +25,7 @@ from paylake.functions.columns import (
     updated_within,
     utc_date,
 )
+from paylake.operators.joins import left_lookup
 from paylake.operators.calendar import date_spine, spine_between, with_calendar_columns
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_type", "email", "phone_number", "kyc_status",
@@ -68,10 +69,8 @@ def dim_date_from_data(transactions: DataFrame) -> DataFrame:
 
 def fact_transactions(transactions: DataFrame, payment_methods_dim: DataFrame) -> DataFrame:
     """Transaction fact with date key, both party keys and the looked-up payment method key."""
-    methods = payment_methods_dim.select(
-        F.col("payment_method_id").alias("_pm_id"), F.col("payment_method_key")
-    )
-    joined = transactions.join(methods, transactions["payment_method_id"] == methods["_pm_id"], "left")
+    joined = left_lookup(transactions, payment_methods_dim, "payment_method_id", "payment_method_id",
+                         ["payment_method_key"])
     return joined.select(
         surrogate_key("transaction_id").alias("transaction_key"),
         "transaction_id",
