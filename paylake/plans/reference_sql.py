@@ -763,3 +763,28 @@ WHERE abs(net_transaction_amount - calculated_net) > 0.01""")
 
 
 QUERIES.update(_check_queries())
+
+
+QUERIES.update({
+    "customer_list": (["stg_customers"], "SELECT * FROM stg_customers ORDER BY created_at DESC NULLS LAST"),
+    "methods_by_customer": (["stg_payment_methods"], """
+SELECT customer_id, payment_method_id, method_type, is_default, created_at FROM stg_payment_methods
+ORDER BY customer_id, created_at"""),
+    "transaction_list": (["stg_transactions"], """
+SELECT transaction_id, debtor_customer_id, creditor_customer_id, amount, currency, status, created_at
+FROM stg_transactions ORDER BY created_at DESC NULLS LAST"""),
+    "refund_list": (["stg_refunds"], """
+SELECT refund_id, original_transaction_id, amount, currency, reason, status, created_at FROM stg_refunds
+ORDER BY created_at DESC NULLS LAST"""),
+    "dispute_list": (["stg_disputes"], """
+SELECT dispute_id, transaction_id, amount, currency, reason, status, created_at FROM stg_disputes
+ORDER BY created_at DESC NULLS LAST"""),
+    "fee_list": (["stg_fees"], "SELECT * FROM stg_fees ORDER BY created_at DESC NULLS LAST"),
+    "customer_dimension_list": (["dim_customers"], "SELECT * FROM dim_customers ORDER BY created_at DESC NULLS LAST"),
+    "default_methods_dim": (["dim_payment_methods"], """
+SELECT customer_id, payment_method_id, method_type FROM dim_payment_methods WHERE is_default"""),
+    "transaction_detail_list": (["fact_transaction_details"], """
+SELECT transaction_id, transaction_amount, refund_amount, dispute_amount, fee_amount, refund_count, dispute_count,
+       fee_count, net_transaction_amount
+FROM fact_transaction_details ORDER BY transaction_id"""),
+})
