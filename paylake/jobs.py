@@ -13,15 +13,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.plans import marts, quality, reports
-from paylake.plans.warehouse import Warehouse, build_warehouse
+from paylake.plans.warehouse import SHARED_STAGING, Warehouse, build_warehouse
 from paylake.sources import sinks
 
 AsOf = datetime | str | None
 
 
-def warehouse(spark: SparkSession, location: str, as_of: AsOf = None) -> Warehouse:
+# Staged tables to write once per query, for queries whose plan reads them along
+# several paths pruned to different columns (for example transactions as the
+# fact and as the parent of refunds, disputes and fees): without this each path
+# would deduplicate the raw table again.
+WITH_CHILDREN = ("stg_transactions",)
+EVERYTHING = SHARED_STAGING
+
+
+def warehouse(spark: SparkSession, location: str, as_of: AsOf = None,
+              materialize: tuple[str, ...] = ()) -> Warehouse:
     """The lazily built models over the raw tables in ``location``."""
-    return Warehouse.from_location(spark, location, as_of)
+    return Warehouse.from_location(spark, location, as_of, materialize=materialize)
 
 
 def stg_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -91,7 +100,7 @@ def fact_transactions(spark: SparkSession, location: str, as_of: AsOf = None) ->
 
 def fact_transaction_details(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction refund, dispute and fee totals and the net amount."""
-    return warehouse(spark, location, as_of).table("fact_transaction_details")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("fact_transaction_details")
 
 
 def fact_payouts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -106,17 +115,17 @@ def mart_transaction_metrics(spark: SparkSession, location: str, as_of: AsOf = N
 
 def mart_customer_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-customer lifetime value, payment counts and recency as debtor."""
-    return warehouse(spark, location, as_of).table("mart_customer_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_customer_metrics")
 
 
 def mart_refund_dispute_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One row of refund and dispute totals and risk rates."""
-    return warehouse(spark, location, as_of).table("mart_refund_dispute_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_refund_dispute_metrics")
 
 
 def mart_fee_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One row of fee revenue by type and fee margin."""
-    return warehouse(spark, location, as_of).table("mart_fee_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_fee_metrics")
 
 
 def mart_payout_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -126,7 +135,7 @@ def mart_payout_metrics(spark: SparkSession, location: str, as_of: AsOf = None)
 
 def kpi_summary(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One executive KPI row: the latest day's volume with all-time KPIs."""
-    return warehouse(spark, location, as_of).table("kpi_summary")
+    return warehouse(spark, location, as_of, materialize=EVERYTHING).table("kpi_summary")
 
 
 def customer_payout_frequency(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -137,7 +146,7 @@ def customer_payout_frequency(spark: SparkSession, location: str, as_of: AsOf =
 
 def fees_per_transaction(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Total fees charged on each transaction."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return marts.fees_per_transaction(wh.table('fact_transactions'), wh.table('stg_fees'))
 
 
@@ -347,31 +356,31 @@ def volume_by_customer(spark: SparkSession, location: str, as_of: AsOf = None) -
 
 def transaction_detail_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction refund, dispute and fee totals by id."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.transaction_detail_list(wh.table('fact_transaction_details'))
 
 
 def transactions_with_refunds(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Refunded transactions with refund share and net amount."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.transactions_with_refunds(wh.table('fact_transaction_details'))
 
 
 def transactions_with_disputes(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Disputed transactions with the disputed share."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.transactions_with_disputes(wh.table('fact_transaction_details'))
 
 
 def transactions_with_fees(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transactions with fees, fee share and net amount."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.transactions_with_fees(wh.table('fact_transaction_details'))
 
 
 def net_transaction_impact(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Gross volume, refunds, fees and net amount with rates."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.net_transaction_impact(wh.table('fact_transaction_details'))
 
 
@@ -401,7 +410,7 @@ def payouts_by_status(spark: SparkSession, location: str, as_of: AsOf = None) ->
 
 def monthly_revenue(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Monthly gross revenue, refunds, fees and net revenue."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
     return reports.monthly_revenue(wh.table('fact_transaction_details'), wh.table('fact_transactions'), wh.table('dim_date'))
 
 
@@ -432,27 +441,27 @@ def customer_activity(spark: SparkSession, location: str, as_of: AsOf = None, fa
 
 def check_not_null(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """NULL counts of the columns the staged tables require."""
-    return quality.check_not_null(warehouse(spark, location, as_of))
+    return quality.check_not_null(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_unique_keys(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Key values seen more than once in staged, dimension and fact tables."""
-    return quality.check_unique_keys(warehouse(spark, location, as_of))
+    return quality.check_unique_keys(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_accepted_values(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged enum values outside their accepted sets."""
-    return quality.check_accepted_values(warehouse(spark, location, as_of))
+    return quality.check_accepted_values(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_relationships(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Child key values that have no parent row."""
-    return quality.check_relationships(warehouse(spark, location, as_of))
+    return quality.check_relationships(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_forbidden_values(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Counts of leftover test and unmapped values in staged tables."""
-    return quality.check_forbidden_values(warehouse(spark, location, as_of))
+    return quality.check_forbidden_values(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_self_transfer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -472,17 +481,17 @@ def check_ledger_balance(spark: SparkSession, location: str, as_of: AsOf = None)
 
 def check_net_amount(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transactions whose net amount is not amount minus refunds minus fees."""
-    return quality.check_net_amount(warehouse(spark, location, as_of))
+    return quality.check_net_amount(warehouse(spark, location, as_of, materialize=WITH_CHILDREN))
 
 
 def check_completeness(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged ids missing from the dimension or fact built from them."""
-    return quality.check_completeness(warehouse(spark, location, as_of))
+    return quality.check_completeness(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_positive_amounts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged money rows whose amount is not positive."""
-    return quality.check_positive_amounts(warehouse(spark, location, as_of))
+    return quality.check_positive_amounts(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
 def check_duplicate_rate(spark: SparkSession, location: str, threshold: float = 0.05) -> DataFrame:

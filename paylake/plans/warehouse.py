@@ -10,9 +10,11 @@ executors that computed it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,20 @@ MART_MODELS = ["mart_transaction_metrics", "mart_customer_metrics", "mart_refund
                "mart_fee_metrics", "mart_payout_metrics", "kpi_summary"]
 MODELS = STAGING_MODELS + STAR_MODELS + MART_MODELS
 
+# Build order: each model reads only models of earlier levels.
+BUILD_LEVELS = [
+    ["stg_customers", "stg_transaction_legs", "dim_date"],
+    ["stg_payment_methods", "stg_transactions", "stg_mandates", "stg_payouts", "dim_customers"],
+    ["stg_refunds", "stg_disputes", "stg_fees", "dim_payment_methods", "fact_payouts"],
+    ["fact_transactions", "mart_payout_metrics"],
+    ["fact_transaction_details", "mart_transaction_metrics", "mart_refund_dispute_metrics", "mart_fee_metrics"],
+    ["mart_customer_metrics"],
+    ["kpi_summary"],
+]
+
+# Staged tables that star-level models read along several paths.
+SHARED_STAGING = ("stg_customers", "stg_transactions", "stg_payouts")
+
 
 def resolve_as_of(spark: SparkSession, as_of: datetime | str | None) -> datetime:
     """The build's as-of instant: the argument, else ``spark.paylake.asOf``, else now."""
@@ -55,12 +71,15 @@ class Warehouse:
         raw: Mapping[str, Callable[[], DataFrame]],
         as_of: datetime | str | None = None,
         calendar: tuple[str, str] = (V.CALENDAR_START, V.CALENDAR_END),
+        materialize: Collection[str] = (),
     ):
         self.spark = spark
         self._raw = raw
         self.as_of = resolve_as_of(spark, as_of)
         self.calendar = calendar
         self._overrides: dict[str, DataFrame] = {}
+        self._materialize = set(materialize)
+        self._scratch: str | None = None
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str, as_of: datetime | str | None = None,
@@ -80,10 +99,23 @@ class Warehouse:
         return self._raw[entity]()
 
     def table(self, name: str) -> DataFrame:
-        """A model by name; a written copy replaces the computed one once registered."""
+        """A model by name; a written copy replaces the computed one once registered.
+
+        Models named in ``materialize`` are written once to the session's
+        shared folder when first needed and read back from there: a staged
+        table that several branches of one plan read (each pruned to other
+        columns, so Spark cannot share their shuffles) is then deduplicated
+        once instead of once per branch.
+        """
         if name in self._overrides:
             return self._overrides[name]
-        return getattr(self, name)
+        df = getattr(self, name)
+        if name in self._materialize:
+            if self._scratch is None:
+                self._scratch = sinks.run_folder(self.spark, "materialized", uuid.uuid4().hex)
+            df = sinks.write_and_reload(self.spark, df, f"{self._scratch}/{name}")
+            self._overrides[name] = df
+        return df
 
     def use_table(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` (for example the table just written) from now on."""
@@ -199,26 +231,27 @@ def audit_column(name: str) -> str:
     return "staged_at" if name.startswith("stg_") else "loaded_at"
 
 
-def build_warehouse(wh: Warehouse, target: str) -> DataFrame:
+def build_warehouse(wh: Warehouse, target: str, parallelism: int = 8) -> DataFrame:
     """Full-refresh build: write all 21 models under ``target/<model>`` in dependency order.
 
     Each table is stamped with the build's as-of time (``staged_at`` on
     staging tables, ``loaded_at`` elsewhere), written, and re-read so every
-    later model reads the stored table. Returns ``(model, row_count)`` per
-    model, counted from the written tables.
+    later model reads the stored table. Models of one level of
+    ``BUILD_LEVELS`` do not read each other, so their writes run as
+    concurrent Spark jobs. Returns ``(model, row_count)`` per model, counted
+    from the written tables.
     """
     spark = wh.spark
     stamp = as_of_timestamp(wh.as_of)
-    counts = []
-    for name in MODELS:
-        path = f"{target.rstrip('/')}/{name}"
-        df = wh.table(name)
-        sinks.write_table(df.withColumn(audit_column(name), stamp), path)
-        stored = spark.read.parquet(path).drop(audit_column(name))
-        wh.use_table(name, stored)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"),
-                                                                              "row_count"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in MODELS}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for level in BUILD_LEVELS:
+            frames = {name: wh.table(name).withColumn(audit_column(name), stamp) for name in level}
+            list(pool.map(lambda name: sinks.write_table(frames[name], paths[name]), level))
+            for name in level:
+                wh.use_table(name, spark.read.parquet(paths[name]).drop(audit_column(name)))
+    counts = [
+        wh.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+        for name in MODELS
+    ]
+    return reduce(DataFrame.unionByName, counts)
