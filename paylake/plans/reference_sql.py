@@ -788,3 +788,35 @@ SELECT transaction_id, transaction_amount, refund_amount, dispute_amount, fee_am
        fee_count, net_transaction_amount
 FROM fact_transaction_details ORDER BY transaction_id"""),
 })
+
+
+MODELS["kpi_summary"] = (["mart_transaction_metrics", "mart_customer_metrics", "mart_refund_dispute_metrics",
+                          "mart_fee_metrics", "mart_payout_metrics"], f"""
+SELECT l.transaction_count, l.completed_transaction_count, l.failed_transaction_count, l.pending_transaction_count,
+       l.total_transaction_amount, l.avg_transaction_amount, l.transaction_success_rate, l.transaction_failure_rate,
+       c.total_customers, c.active_customers_30d, c.active_customers_90d, c.kyc_verified_customers,
+       c.inactive_customers, c.total_customer_lifetime_value, c.avg_customer_lifetime_value,
+       r.total_refunds_count, r.total_refund_amount, r.refund_rate_percent, r.total_disputes_count,
+       r.total_dispute_amount, r.dispute_rate_percent, r.combined_risk_rate_percent,
+       f.total_fees_collected, f.fee_margin_percent, f.avg_fee_per_transaction,
+       p.total_payouts_count, p.completed_payouts_count, p.payout_success_rate, p.total_payout_amount,
+       p.avg_payout_amount, p.pending_payout_amount, p.avg_days_to_execute,
+       {_pct('f.total_fees_collected', 'l.total_transaction_amount')} AS fee_to_transaction_ratio_percent,
+       {_pct('c.active_customers_30d', 'c.total_customers')} AS customer_activation_rate_30d,
+       {_round2_div('l.total_transaction_amount', 'c.total_customers', decimal=True)} AS revenue_per_customer,
+       {_round2_div('f.total_fees_collected', 'c.total_customers', decimal=True)} AS fee_revenue_per_customer,
+       {_pct('(l.total_transaction_amount - r.total_refund_amount)', 'l.total_transaction_amount')}
+         AS net_transaction_rate_percent,
+       make_timestamp({AS_OF}) AS report_generated_at, CAST(make_timestamp({AS_OF}) AS DATE) AS report_date
+FROM (SELECT * FROM mart_transaction_metrics ORDER BY calendar_date DESC NULLS LAST, date_key DESC NULLS LAST
+      LIMIT 1) l,
+     (SELECT count(*) AS total_customers,
+             CAST(sum(CASE WHEN is_active_customer_30d THEN 1 ELSE 0 END) AS BIGINT) AS active_customers_30d,
+             CAST(sum(CASE WHEN is_active_customer_90d THEN 1 ELSE 0 END) AS BIGINT) AS active_customers_90d,
+             CAST(sum(CASE WHEN is_kyc_verified THEN 1 ELSE 0 END) AS BIGINT) AS kyc_verified_customers,
+             CAST(sum(CASE WHEN total_transactions_count = 0 THEN 1 ELSE 0 END) AS BIGINT) AS inactive_customers,
+             CAST(sum(customer_lifetime_value) AS DECIMAL(38,9)) AS total_customer_lifetime_value,
+             {_avg9('customer_lifetime_value')} AS avg_customer_lifetime_value
+      FROM mart_customer_metrics) c,
+     mart_refund_dispute_metrics r, mart_fee_metrics f, mart_payout_metrics p
+""")
