@@ -16,6 +16,8 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,32 @@ def first_copy_per_key(raw_stream: DataFrame) -> DataFrame:
     return best.select("transaction_id", "_best.*")
 
 
+def staged_changes(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """For the keys of an update-mode batch: the staged row, and ``_keep`` false when the key must go.
+
+    A key leaves the staged table when its newly kept copy fails validation
+    or a party is not a staged customer.
+    """
+    valid = clean_transactions(batch, customers).withColumn("_keep", F.lit(True))
+    changed = batch.select("transaction_id").join(valid, "transaction_id", "left")
+    return changed.withColumn("_keep", F.coalesce(F.col("_keep"), F.lit(False)))
+
+
+def rewrite_sink(output_path: str, customers: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Complete-mode sink: rewrite the staged table at ``output_path`` from the whole state.
+
+    A batch replayed after a failure rewrites the same table, so the result
+    is exactly-once. Each trigger costs a full rewrite; where a table format
+    with MERGE is available, run in update mode with a sink that merges
+    :func:`staged_changes` instead.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_table(clean_transactions(batch, customers), output_path)
+
+    return publish
+
+
 def start_transactions_stream(
     spark: SparkSession,
     source_dir: str,
@@ -45,23 +73,28 @@ def start_transactions_stream(
     file_glob: str = "raw_transactions*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    output_mode: str = "complete",
+    sink: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Start the query that maintains staged transactions at ``output_path``.
+    """Start the query that maintains staged transactions.
 
     ``source_dir`` is the landing folder; files matching ``file_glob`` are
-    read in arrival order. ``customers`` are the staged customers.
+    read in arrival order. ``customers`` are the staged customers. In
+    ``complete`` mode the default sink rewrites ``output_path``; in
+    ``update`` mode each batch holds only the keys whose kept copy changed
+    and ``sink`` must merge them (see :func:`staged_changes`).
     """
     reader = spark.readStream.schema(raw_schema("transactions")).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = clean_transactions(batch, customers)
-        sinks.write_table(staged, output_path)
+    if sink is None:
+        if output_mode != "complete":
+            raise ValueError("update mode needs a merging sink")
+        sink = rewrite_sink(output_path, customers)
 
     writer = (
-        first_copy_per_key(raw).writeStream.outputMode("complete").foreachBatch(publish)
+        first_copy_per_key(raw).writeStream.outputMode(output_mode).foreachBatch(sink)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

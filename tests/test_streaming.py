@@ -53,3 +53,38 @@ def test_stream_converges_to_batch_staging_across_restarts(spark, tmp_path):
     expected = sorted(map(tuple, batch.select(COLS).collect()), key=str)
     assert final == expected == again
     assert {r[0]: r[6] for r in final} == {"t1": "FAILED", "t2": "PENDING"}
+
+
+def test_update_mode_changes_merge_to_batch_staging(spark, tmp_path):
+    """Update mode emits only changed keys; merging them (here into a dict) gives batch staging."""
+    from paylake.streaming.transactions import staged_changes
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    customers = [customer("c1"), customer("c2")]
+    staged_customers = warehouse(spark, customers=customers).stg_customers
+    table: dict[str, tuple] = {}
+
+    def merge(batch, batch_id):
+        for r in staged_changes(batch, staged_customers).collect():
+            if r["_keep"]:
+                table[r["transaction_id"]] = tuple(r[c] for c in COLS)
+            else:
+                table.pop(r["transaction_id"], None)
+
+    waves = [
+        [transaction("t1", created_at=ts(5), _airbyte_raw_id="b1"), transaction("t2", created_at=ts(3),
+                                                                                _airbyte_raw_id="b2")],
+        [transaction("t2", amount=-5, created_at=ts(1), _airbyte_raw_id="b3"),
+         transaction("t1", status="failed", created_at=ts(4), _airbyte_raw_id="b4")],
+    ]
+    all_rows = []
+    for i, wave in enumerate(waves):
+        all_rows += wave
+        land(spark, landing, f"raw_transactions-{i}.parquet", wave)
+        q = start_transactions_stream(spark, landing, staged_customers, "", str(tmp_path / "ck"),
+                                      output_mode="update", sink=merge)
+        q.awaitTermination()
+    batch = warehouse(spark, customers=customers, transactions=all_rows).stg_transactions
+    assert sorted(table.values(), key=str) == sorted(map(tuple, batch.select(COLS).collect()), key=str)
+    assert sorted(table) == ["t1"]
