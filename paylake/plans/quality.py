@@ -9,6 +9,7 @@ reports pass or error per check.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,6 +179,16 @@ def check_column_types(spark: SparkSession, location: str) -> DataFrame:
     return checks.column_type_report(spark, schemas)
 
 
+def row_count_summary(tables: Mapping[str, DataFrame], expected: Mapping[str, int] | None = None) -> DataFrame:
+    """(model, row_count, expected_count) per table; expected_count is NULL where none is given."""
+    expected = expected or {}
+    return _union([
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("model"), "row_count", F.lit(expected.get(name)).cast("long").alias("expected_count"))
+        for name, df in tables.items()
+    ])
+
+
 def failing_rows_by_check(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
     """check_name -> (model, failing rows) for every check of the declared suite."""
     out: dict[str, tuple[str, DataFrame]] = {}
