@@ -141,295 +141,297 @@ def kpi_summary(spark: SparkSession, location: str, as_of: AsOf = None) -> DataF
 def customer_payout_frequency(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payout count, total, average and last payout date per recipient."""
     wh = warehouse(spark, location, as_of)
-    return marts.customer_payout_frequency(wh.table('fact_payouts'), wh.table('dim_customers'), wh.table('dim_date'))
+    return marts.customer_payout_frequency(wh.table("fact_payouts"), wh.table("dim_customers"), wh.table("dim_date"))
 
 
 def fees_per_transaction(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Total fees charged on each transaction."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return marts.fees_per_transaction(wh.table('fact_transactions'), wh.table('stg_fees'))
+    return marts.fees_per_transaction(wh.table("fact_transactions"), wh.table("stg_fees"))
 
 
 def fee_type_breakdown(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Fee count and amount statistics per cleaned fee type."""
     wh = warehouse(spark, location, as_of)
-    return marts.fee_type_breakdown(wh.table('stg_fees'))
+    return marts.fee_type_breakdown(wh.table("stg_fees"))
 
 
 def dispute_reason_breakdown(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Dispute count, amount and share per reason."""
     wh = warehouse(spark, location, as_of)
-    return marts.dispute_reason_breakdown(wh.table('stg_disputes'))
+    return marts.dispute_reason_breakdown(wh.table("stg_disputes"))
 
 
 def customer_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """All staged customers, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.customer_list(wh.table('stg_customers'))
+    return reports.customer_list(wh.table("stg_customers"))
 
 
 def customers_by_type(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged customers per customer type."""
     wh = warehouse(spark, location, as_of)
-    return reports.customers_by_type(wh.table('stg_customers'))
+    return reports.customers_by_type(wh.table("stg_customers"))
 
 
 def customers_by_kyc(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged customers per standard KYC status."""
     wh = warehouse(spark, location, as_of)
-    return reports.customers_by_kyc(wh.table('stg_customers'))
+    return reports.customers_by_kyc(wh.table("stg_customers"))
 
 
 def unverified_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers whose KYC is not verified, oldest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.unverified_customers(wh.table('stg_customers'))
+    return reports.unverified_customers(wh.table("stg_customers"))
 
 
 def methods_by_customer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged payment methods by owner."""
     wh = warehouse(spark, location, as_of)
-    return reports.methods_by_customer(wh.table('stg_payment_methods'))
+    return reports.methods_by_customer(wh.table("stg_payment_methods"))
 
 
 def methods_by_type(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged payment methods per normalised type."""
     wh = warehouse(spark, location, as_of)
-    return reports.methods_by_type(wh.table('stg_payment_methods'))
+    return reports.methods_by_type(wh.table("stg_payment_methods"))
 
 
 def default_methods(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payment methods flagged as their customer's default."""
     wh = warehouse(spark, location, as_of)
-    return reports.default_methods(wh.table('stg_payment_methods'))
+    return reports.default_methods(wh.table("stg_payment_methods"))
 
 
 def transaction_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged transactions, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.transaction_list(wh.table('stg_transactions'))
+    return reports.transaction_list(wh.table("stg_transactions"))
 
 
 def transactions_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Count, total and average amount per transaction status."""
     wh = warehouse(spark, location, as_of)
-    return reports.transactions_by_status(wh.table('stg_transactions'))
+    return reports.transactions_by_status(wh.table("stg_transactions"))
 
 
 def transaction_volume(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Overall count and amount statistics of staged transactions."""
     wh = warehouse(spark, location, as_of)
-    return reports.transaction_volume(wh.table('stg_transactions'))
+    return reports.transaction_volume(wh.table("stg_transactions"))
 
 
 def transactions_by_debtor(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payments sent per debtor, largest senders first."""
     wh = warehouse(spark, location, as_of)
-    return reports.transactions_by_debtor(wh.table('stg_transactions'))
+    return reports.transactions_by_debtor(wh.table("stg_transactions"))
 
 
 def ledger_structure(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger rows per transaction and direction with balance totals."""
     wh = warehouse(spark, location, as_of)
-    return reports.ledger_structure(wh.table('stg_transaction_legs'))
+    return reports.ledger_structure(wh.table("stg_transaction_legs"))
 
 
 def ledger_balance_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction ledger totals, difference and balance label."""
     wh = warehouse(spark, location, as_of)
-    return reports.ledger_balance_status(wh.table('stg_transaction_legs'))
+    return reports.ledger_balance_status(wh.table("stg_transaction_legs"))
 
 
 def ledger_leg_anomalies(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger transactions without exactly two directions or two rows."""
     wh = warehouse(spark, location, as_of)
-    return reports.ledger_leg_anomalies(wh.table('stg_transaction_legs'))
+    return reports.ledger_leg_anomalies(wh.table("stg_transaction_legs"))
 
 
 def refund_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged refunds, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.refund_list(wh.table('stg_refunds'))
+    return reports.refund_list(wh.table("stg_refunds"))
 
 
 def refund_stats(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Overall count, total and average of staged refunds."""
     wh = warehouse(spark, location, as_of)
-    return reports.refund_stats(wh.table('stg_refunds'))
+    return reports.refund_stats(wh.table("stg_refunds"))
 
 
 def refunds_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Count and amount of staged refunds per status."""
     wh = warehouse(spark, location, as_of)
-    return reports.refunds_by_status(wh.table('stg_refunds'))
+    return reports.refunds_by_status(wh.table("stg_refunds"))
 
 
 def dispute_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged disputes, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.dispute_list(wh.table('stg_disputes'))
+    return reports.dispute_list(wh.table("stg_disputes"))
 
 
 def dispute_stats(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Overall count, total and average of staged disputes."""
     wh = warehouse(spark, location, as_of)
-    return reports.dispute_stats(wh.table('stg_disputes'))
+    return reports.dispute_stats(wh.table("stg_disputes"))
 
 
 def disputes_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Count and amount of staged disputes per status."""
     wh = warehouse(spark, location, as_of)
-    return reports.disputes_by_status(wh.table('stg_disputes'))
+    return reports.disputes_by_status(wh.table("stg_disputes"))
 
 
 def fee_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged fees, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.fee_list(wh.table('stg_fees'))
+    return reports.fee_list(wh.table("stg_fees"))
 
 
 def fee_stats(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Overall count, total and average of staged fees."""
     wh = warehouse(spark, location, as_of)
-    return reports.fee_stats(wh.table('stg_fees'))
+    return reports.fee_stats(wh.table("stg_fees"))
 
 
 def fees_by_type(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Count, total and average of staged fees per fee type."""
     wh = warehouse(spark, location, as_of)
-    return reports.fees_by_type(wh.table('stg_fees'))
+    return reports.fees_by_type(wh.table("stg_fees"))
 
 
 def customer_dimension_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """The customer dimension, newest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.customer_dimension_list(wh.table('dim_customers'))
+    return reports.customer_dimension_list(wh.table("dim_customers"))
 
 
 def active_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers whose profile changed within 90 days of the as-of time."""
     wh = warehouse(spark, location, as_of)
-    return reports.active_customers(wh.table('dim_customers'))
+    return reports.active_customers(wh.table("dim_customers"))
 
 
 def verified_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers with verified KYC."""
     wh = warehouse(spark, location, as_of)
-    return reports.verified_customers(wh.table('dim_customers'))
+    return reports.verified_customers(wh.table("dim_customers"))
 
 
 def methods_with_customer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payment methods with their owner's type and email."""
     wh = warehouse(spark, location, as_of)
-    return reports.methods_with_customer(wh.table('dim_payment_methods'), wh.table('dim_customers'))
+    return reports.methods_with_customer(wh.table("dim_payment_methods"), wh.table("dim_customers"))
 
 
 def default_methods_dim(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Default payment methods read from the dimension."""
     wh = warehouse(spark, location, as_of)
-    return reports.default_methods_dim(wh.table('dim_payment_methods'))
+    return reports.default_methods_dim(wh.table("dim_payment_methods"))
 
 
 def transactions_in_context(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transactions with calendar date, party ids and method type."""
     wh = warehouse(spark, location, as_of)
-    return reports.transactions_in_context(wh.table('fact_transactions'), wh.table('dim_date'), wh.table('dim_customers'), wh.table('dim_payment_methods'))
+    return reports.transactions_in_context(wh.table("fact_transactions"), wh.table("dim_date"),
+                                           wh.table("dim_customers"), wh.table("dim_payment_methods"))
 
 
 def volume_by_date(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Daily transaction count and amount by calendar date."""
     wh = warehouse(spark, location, as_of)
-    return reports.volume_by_date(wh.table('fact_transactions'), wh.table('dim_date'))
+    return reports.volume_by_date(wh.table("fact_transactions"), wh.table("dim_date"))
 
 
 def volume_by_method(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transaction count and amount per payment method type."""
     wh = warehouse(spark, location, as_of)
-    return reports.volume_by_method(wh.table('fact_transactions'), wh.table('dim_payment_methods'))
+    return reports.volume_by_method(wh.table("fact_transactions"), wh.table("dim_payment_methods"))
 
 
 def volume_by_customer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Amount sent per debtor through the star schema."""
     wh = warehouse(spark, location, as_of)
-    return reports.volume_by_customer(wh.table('fact_transactions'), wh.table('dim_customers'))
+    return reports.volume_by_customer(wh.table("fact_transactions"), wh.table("dim_customers"))
 
 
 def transaction_detail_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction refund, dispute and fee totals by id."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.transaction_detail_list(wh.table('fact_transaction_details'))
+    return reports.transaction_detail_list(wh.table("fact_transaction_details"))
 
 
 def transactions_with_refunds(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Refunded transactions with refund share and net amount."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.transactions_with_refunds(wh.table('fact_transaction_details'))
+    return reports.transactions_with_refunds(wh.table("fact_transaction_details"))
 
 
 def transactions_with_disputes(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Disputed transactions with the disputed share."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.transactions_with_disputes(wh.table('fact_transaction_details'))
+    return reports.transactions_with_disputes(wh.table("fact_transaction_details"))
 
 
 def transactions_with_fees(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transactions with fees, fee share and net amount."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.transactions_with_fees(wh.table('fact_transaction_details'))
+    return reports.transactions_with_fees(wh.table("fact_transaction_details"))
 
 
 def net_transaction_impact(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Gross volume, refunds, fees and net amount with rates."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.net_transaction_impact(wh.table('fact_transaction_details'))
+    return reports.net_transaction_impact(wh.table("fact_transaction_details"))
 
 
 def payouts_in_context(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payouts with calendar date and recipient details."""
     wh = warehouse(spark, location, as_of)
-    return reports.payouts_in_context(wh.table('fact_payouts'), wh.table('dim_date'), wh.table('dim_customers'))
+    return reports.payouts_in_context(wh.table("fact_payouts"), wh.table("dim_date"), wh.table("dim_customers"))
 
 
 def payouts_by_date(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Daily payout count and amount by creation date."""
     wh = warehouse(spark, location, as_of)
-    return reports.payouts_by_date(wh.table('fact_payouts'), wh.table('dim_date'))
+    return reports.payouts_by_date(wh.table("fact_payouts"), wh.table("dim_date"))
 
 
 def payouts_by_customer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payout count and amount per recipient, largest first."""
     wh = warehouse(spark, location, as_of)
-    return reports.payouts_by_customer(wh.table('fact_payouts'), wh.table('dim_customers'))
+    return reports.payouts_by_customer(wh.table("fact_payouts"), wh.table("dim_customers"))
 
 
 def payouts_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payout count and amount per status."""
     wh = warehouse(spark, location, as_of)
-    return reports.payouts_by_status(wh.table('fact_payouts'))
+    return reports.payouts_by_status(wh.table("fact_payouts"))
 
 
 def monthly_revenue(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Monthly gross revenue, refunds, fees and net revenue."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.monthly_revenue(wh.table('fact_transaction_details'), wh.table('fact_transactions'), wh.table('dim_date'))
+    return reports.monthly_revenue(wh.table("fact_transaction_details"), wh.table("fact_transactions"),
+                                   wh.table("dim_date"))
 
 
 def customer_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Headline counts of customers, active and verified customers."""
     wh = warehouse(spark, location, as_of)
-    return reports.customer_key_metrics(wh.table('dim_customers'))
+    return reports.customer_key_metrics(wh.table("dim_customers"))
 
 
 def transaction_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Headline statistics of the transaction fact."""
     wh = warehouse(spark, location, as_of)
-    return reports.transaction_key_metrics(wh.table('fact_transactions'))
+    return reports.transaction_key_metrics(wh.table("fact_transactions"))
 
 
 def method_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Headline counts of methods, holders and default methods."""
     wh = warehouse(spark, location, as_of)
-    return reports.method_key_metrics(wh.table('dim_payment_methods'))
+    return reports.method_key_metrics(wh.table("dim_payment_methods"))
 
 
 def customer_activity(spark: SparkSession, location: str, as_of: AsOf = None, fanout: bool = False) -> DataFrame:

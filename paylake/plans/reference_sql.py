@@ -398,7 +398,8 @@ SELECT p.total_payouts_count, p.completed_payouts_count, p.scheduled_payouts_cou
        c.customers_with_payouts, c.avg_payouts_per_customer
 FROM (
   SELECT count(*) AS total_payouts_count,
-         {_status_count('COMPLETED')} AS completed_payouts_count, {_status_count('SCHEDULED')} AS scheduled_payouts_count,
+         {_status_count('COMPLETED')} AS completed_payouts_count,
+         {_status_count('SCHEDULED')} AS scheduled_payouts_count,
          {_status_count('PROCESSING')} AS processing_payouts_count, {_status_count('FAILED')} AS failed_payouts_count,
          {_status_count('CANCELLED')} AS cancelled_payouts_count,
          CAST(sum(payout_amount) AS DECIMAL(38,9)) AS total_payout_amount,
