@@ -217,14 +217,11 @@ def quality_report(wh: Warehouse, failures_location: str) -> DataFrame:
 
     Returns (check_name, model, failures, status) where status is 'pass' when
     the check found nothing and 'error' otherwise (every check is an error).
+    The failure counts come from the writes themselves, so the stored tables
+    are not read again.
     """
-    spark = wh.spark
     per_check = failing_rows_by_check(wh)
-    paths = sinks.store_failures({name: df for name, (_, df) in per_check.items()}, failures_location)
-    counts = [
-        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("check_name"), F.lit(model).alias("model"), F.col("failures").cast("long"))
-        for name, (model, _) in per_check.items()
-    ]
-    report = _union(counts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("error"))
+    counts = sinks.store_failures({name: df for name, (_, df) in per_check.items()}, failures_location)
+    rows = [(name, model, counts[name], "pass" if counts[name] == 0 else "error")
+            for name, (model, _) in per_check.items()]
+    return wh.spark.createDataFrame(rows, "check_name string, model string, failures bigint, status string")

@@ -14,10 +14,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylake.functions import values as V
 from paylake.functions.columns import as_of_timestamp, to_as_of
@@ -244,14 +243,12 @@ def build_warehouse(wh: Warehouse, target: str, parallelism: int = 8) -> DataFra
     spark = wh.spark
     stamp = as_of_timestamp(wh.as_of)
     paths = {name: f"{target.rstrip('/')}/{name}" for name in MODELS}
+    counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for level in BUILD_LEVELS:
             frames = {name: wh.table(name).withColumn(audit_column(name), stamp) for name in level}
-            list(pool.map(lambda name: sinks.write_table(frames[name], paths[name]), level))
+            written = pool.map(lambda name: sinks.write_counted(frames[name], paths[name]), level)
+            counts.update(zip(level, written))
             for name in level:
-                wh.use_table(name, spark.read.parquet(paths[name]).drop(audit_column(name)))
-    counts = [
-        wh.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
-        for name in MODELS
-    ]
-    return reduce(DataFrame.unionByName, counts)
+                wh.use_table(name, sinks.reload(spark, frames[name], paths[name]).drop(audit_column(name)))
+    return spark.createDataFrame([(name, counts[name]) for name in MODELS], "model string, row_count bigint")

@@ -8,10 +8,12 @@ full-refresh contract of the warehouse.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,23 +47,35 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Full-refresh write that returns the number of rows written, counted by the write job itself."""
+    observation = Observation(f"rows_written_{uuid.uuid4().hex}")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(observation.get["rows"])
+
+
+def reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The table written from ``df`` at ``path``, read with ``df``'s schema (no footer inference)."""
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, which cuts the lineage."""
     write_table(df, path)
-    return spark.read.parquet(path)
+    return reload(spark, df, path)
 
 
-def store_failures(failures: Mapping[str, DataFrame], location: str, parallelism: int = 8) -> dict[str, str]:
+def store_failures(failures: Mapping[str, DataFrame], location: str, parallelism: int = 16) -> dict[str, int]:
     """Write each check's failing rows to ``location/<check name>``, replacing earlier runs.
 
-    The writes are independent Spark jobs; submitting several at once keeps
-    the cluster busy while each small job schedules.
+    Returns the number of failing rows per check, counted while writing. The
+    writes are independent Spark jobs; submitting several at once keeps the
+    cluster busy while each small job schedules.
     """
-    paths = {name: f"{location.rstrip('/')}/{name}" for name in failures}
+    names = list(failures)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for _ in pool.map(lambda name: write_table(failures[name], paths[name]), list(failures)):
-            pass
-    return paths
+        counts = pool.map(lambda name: write_counted(failures[name], f"{location.rstrip('/')}/{name}"), names)
+        return dict(zip(names, counts))
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
