@@ -8,6 +8,7 @@ one row, and only distinct keys meet the parent table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,33 +41,58 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def _tagged(df: DataFrame, model: str, column: str, name: str) -> DataFrame:
+    """(model, column_name, <name>) rows of the non-NULL values of one column, as text."""
+    value = F.col(column).cast("string")
+    return df.where(value.isNotNull()).select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                                              value.alias(name))
+
+
+def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def duplicate_keys(df: DataFrame, model: str, column: str) -> DataFrame:
     """(model, column_name, key_value, occurrences) for non-NULL keys seen more than once."""
+    return duplicate_keys_many([(df, model, column)])
+
+
+def duplicate_keys_many(keys: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """:func:`duplicate_keys` for many (table, model, column) at once, in a single aggregation.
+
+    All key columns are stacked as tagged text and counted together, so the
+    suite costs one shuffle rather than one per key.
+    """
+    stacked = _union_all([_tagged(df, model, column, "key_value") for df, model, column in keys])
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        stacked.groupBy("model", "column_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "key_value", "occurrences")
     )
 
 
 def values_outside(df: DataFrame, model: str, column: str, accepted: Sequence[str]) -> DataFrame:
     """(model, column_name, value, rows) for each non-NULL value outside ``accepted`` (exact text)."""
-    text = F.col(column).cast("string")
-    return (
-        df.where(text.isNotNull() & ~text.isin(list(accepted)))
-        .groupBy(text.alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "value", "rows")
-    )
+    return values_outside_many([(df, model, column, accepted)])
+
+
+def values_outside_many(items: Sequence[tuple[DataFrame, str, str, Sequence[str]]]) -> DataFrame:
+    """:func:`values_outside` for many columns at once, in a single aggregation."""
+    stacked = _union_all([
+        _tagged(df, model, column, "value").where(~F.col("value").isin(list(accepted)))
+        for df, model, column, accepted in items
+    ])
+    return stacked.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def orphans(child: DataFrame, model: str, column: str, parent: DataFrame, parent_column: str,
             broadcast_parent: bool = False) -> DataFrame:
     """(model, column_name, value, rows) for non-NULL child values with no equal parent value.
 
-    ``broadcast_parent`` is for parents of a size fixed in advance (the calendar).
+    Child values are counted first (partial aggregation collapses hot keys
+    before the shuffle), so only distinct values meet the parent keys.
+    ``broadcast_parent`` is for parents whose size is fixed in advance (the
+    calendar). Checks that share a parent build the same parent-key plan, so
+    Spark shuffles those keys once for all of them.
     """
     per_value = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("rows"))

@@ -96,12 +96,12 @@ def check_not_null(wh: Warehouse) -> DataFrame:
 
 def check_unique_keys(wh: Warehouse) -> DataFrame:
     """Key values seen more than once in staged, dimension and fact tables."""
-    return _union([checks.duplicate_keys(wh.table(m), m, c) for m, c in UNIQUE_KEYS])
+    return checks.duplicate_keys_many([(wh.table(m), m, c) for m, c in UNIQUE_KEYS])
 
 
 def check_accepted_values(wh: Warehouse) -> DataFrame:
     """Staged enum values outside their accepted sets (exact, case-sensitive)."""
-    return _union([checks.values_outside(wh.table(m), m, c, vals) for (m, c), vals in V.ACCEPTED_VALUES.items()])
+    return checks.values_outside_many([(wh.table(m), m, c, vals) for (m, c), vals in V.ACCEPTED_VALUES.items()])
 
 
 def check_relationships(wh: Warehouse) -> DataFrame:
