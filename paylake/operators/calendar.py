@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.columns import date_key, sunday_week
 
+# Largest calendar (in days) that joins by broadcast: about 100 bytes a row, so
+# 100,000 days (274 years) is about 10 MB. Longer calendars join by shuffle.
+MAX_BROADCAST_DAYS = 100_000
+
 CALENDAR_COLUMNS = ["date_key", "calendar_date", "year", "month", "day", "quarter", "week", "day_of_week",
                     "is_weekend", "day_name", "month_name", "year_month"]
 
 
+def calendar_days(start: str, end: str) -> int:
+    """Number of days from ``start`` to ``end``, both included."""
+    return (date.fromisoformat(end) - date.fromisoformat(start)).days + 1
+
+
+def join_hint(start: str, end: str) -> str:
+    """How a calendar with these bounds should join: broadcast when its size is bounded, else sort-merge.
+
+    The row count is exact from the bounds; Spark's own estimate for a
+    generated calendar does not grow with the span, so it cannot decide this.
+    """
+    return "broadcast" if calendar_days(start, end) <= MAX_BROADCAST_DAYS else "merge"
+
+
 def date_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One ``calendar_date`` per day from ``start`` to ``end``, both included."""
     return spark.range(1).select(

@@ -85,19 +85,20 @@ def values_outside_many(items: Sequence[tuple[DataFrame, str, str, Sequence[str]
 
 
 def orphans(child: DataFrame, model: str, column: str, parent: DataFrame, parent_column: str,
-            broadcast_parent: bool = False) -> DataFrame:
+            unique_parent: bool = False) -> DataFrame:
     """(model, column_name, value, rows) for non-NULL child values with no equal parent value.
 
     Child values are counted first (partial aggregation collapses hot keys
     before the shuffle), so only distinct values meet the parent keys.
-    ``broadcast_parent`` is for parents whose size is fixed in advance (the
-    calendar). Checks that share a parent build the same parent-key plan, so
-    Spark shuffles those keys once for all of them.
+    ``unique_parent`` skips deduplicating parent keys that are unique by
+    construction (the calendar), which also keeps the parent's join hint.
+    Checks that share a parent build the same parent-key plan, so Spark
+    shuffles those keys once for all of them.
     """
     per_value = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("rows"))
     keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull())
-    keys = F.broadcast(keys) if broadcast_parent else keys.distinct()
+    keys = keys if unique_parent else keys.distinct()
     missing = per_value.join(keys, per_value["value"] == keys["_pk"], "left_anti")
     return missing.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
                           F.col("value").cast("string").alias("value"), "rows")

@@ -6,7 +6,8 @@ gather detail rows in one place. One-row results are combined with
 ``crossJoin``, which is a broadcast nested-loop join over one row per side.
 
 The fixed calendar (``dim_date``) is bounded by its parameters (731 days by
-default), so it is the only detail table that is broadcast.
+default) and carries a broadcast hint up to a checked size; it is the only
+detail table that is broadcast.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from paylake.functions.columns import (
 
 
 def _calendar(dim_date: DataFrame, *columns: str) -> DataFrame:
-    return F.broadcast(dim_date.select("date_key", *columns))
+    """Calendar columns by date key; the calendar's own hint picks the join strategy."""
+    return dim_date.select("date_key", *columns)
 
 
 def _status(name: str):

@@ -82,7 +82,8 @@ MONEY_TABLES = [("stg_transactions", "transaction_id"), ("stg_refunds", "refund_
 
 TYPE_CHECKS = [("raw_transactions", "amount"), ("raw_transaction_legs", "amount")]
 
-BOUNDED_PARENTS = {"dim_date"}
+# Parents whose keys are unique by construction.
+UNIQUE_PARENTS = {"dim_date"}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -107,7 +108,7 @@ def check_accepted_values(wh: Warehouse) -> DataFrame:
 def check_relationships(wh: Warehouse) -> DataFrame:
     """Child key values with no parent row."""
     return _union([
-        checks.orphans(wh.table(child), child, col, wh.table(parent), pcol, broadcast_parent=parent in BOUNDED_PARENTS)
+        checks.orphans(wh.table(child), child, col, wh.table(parent), pcol, unique_parent=parent in UNIQUE_PARENTS)
         for child, col, parent, pcol in RELATIONSHIPS
     ])
 
@@ -201,8 +202,6 @@ def failing_rows_by_check(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
         out[f"accepted_values__{model}__{c}"] = (model, checks.values_outside(wh.table(model), model, c, vals))
     for child, c, parent, pc in RELATIONSHIPS:
         keys = wh.table(parent).select(F.col(pc).alias("_pk"))
-        if parent in BOUNDED_PARENTS:
-            keys = F.broadcast(keys)
         child_df = wh.table(child)
         orphan_rows = child_df.where(F.col(c).isNotNull()).join(keys, child_df[c] == keys["_pk"], "left_anti")
         out[f"relationships__{child}__{c}"] = (child, orphan_rows)

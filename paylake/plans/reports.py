@@ -3,7 +3,7 @@
 Reports that join a large fact to a dimension aggregate the fact first
 (partial aggregation runs before the shuffle), so the join and the shuffle
 carry one row per key instead of one per transaction. The calendar is the only
-broadcast side: its size is fixed by its bounds. Sorting is for presentation
+broadcast side, and only when its bounds keep it small. Sorting is for presentation
 and happens last.
 """
 
@@ -19,7 +19,8 @@ from paylake.operators.joins import left_lookup
 
 
 def _calendar(dim_date: DataFrame, *columns: str) -> DataFrame:
-    return F.broadcast(dim_date.select("date_key", *columns))
+    """Calendar columns by date key; the calendar's own hint picks the join strategy."""
+    return dim_date.select("date_key", *columns)
 
 
 def _share(part: str, whole: str) -> Column:

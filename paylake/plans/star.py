@@ -26,7 +26,7 @@ from paylake.functions.columns import (
     utc_date,
 )
 from paylake.operators.joins import left_lookup
-from paylake.operators.calendar import date_spine, spine_between, with_calendar_columns
+from paylake.operators.calendar import date_spine, join_hint, spine_between, with_calendar_columns
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_type", "email", "phone_number", "kyc_status",
                         "is_kyc_verified", "is_active", "created_at", "updated_at"]
@@ -55,8 +55,14 @@ def dim_payment_methods(methods: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, start: str = V.CALENDAR_START, end: str = V.CALENDAR_END) -> DataFrame:
-    """The fixed calendar, one row per day from ``start`` to ``end``."""
-    return with_calendar_columns(date_spine(spark, start, end))
+    """The fixed calendar, one row per day from ``start`` to ``end``.
+
+    The frame carries its join strategy: a broadcast hint when the span is
+    at most ``MAX_BROADCAST_DAYS`` (731 days by default), a sort-merge hint
+    beyond, so facts are never shuffled to meet a small calendar and a huge
+    one is never broadcast.
+    """
+    return with_calendar_columns(date_spine(spark, start, end)).hint(join_hint(start, end))
 
 
 def dim_date_from_data(transactions: DataFrame) -> DataFrame:

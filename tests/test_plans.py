@@ -39,3 +39,23 @@ def test_delete_filter_and_pruning_reach_the_scan(spark):
     formatted_plan = formatted(spark, jobs.stg_customers(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNull(_ab_cdc_deleted_at)]" in formatted_plan
     assert "address" not in formatted_plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_calendar_broadcasts_only_when_its_bounds_keep_it_small(spark):
+    from pyspark.sql import functions as F
+
+    from paylake.operators.calendar import MAX_BROADCAST_DAYS, calendar_days, join_hint
+    from paylake.plans.star import dim_date
+
+    assert calendar_days("2024-01-01", "2025-12-31") == 731
+    assert join_hint("2024-01-01", "2025-12-31") == "broadcast"
+    assert join_hint("1000-01-01", "2999-12-31") == "merge"
+    assert calendar_days("1000-01-01", "2999-12-31") > MAX_BROADCAST_DAYS
+
+    facts = spark.range(100).select(F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast(
+        "int")), "yyyyMMdd").alias("date_key"))
+    small = facts.join(dim_date(spark).select("date_key", "calendar_date"), "date_key", "left")
+    huge = facts.join(dim_date(spark, "1000-01-01", "2999-12-31").select("date_key", "calendar_date"), "date_key",
+                      "left")
+    assert "BroadcastHashJoin" in plan(small)
+    assert "SortMergeJoin" in plan(huge) and "BroadcastHashJoin" not in plan(huge)
