@@ -19,23 +19,27 @@ from paylake.sources import sinks
 AsOf = datetime | str | None
 
 
-# Staged tables to write once per query, for queries whose plan reads them along
-# several paths pruned to different columns (for example transactions as the
-# fact and as the parent of refunds, disputes and fees): without this each path
-# would deduplicate the raw table again.
-WITH_CHILDREN = ("stg_transactions",)
+# Staged tables to write once per query. Staged customers are the parent of
+# transactions, methods, mandates and payouts: read back from storage they have
+# no partitioning of their own, so each parent check gets a plain shuffle on
+# both sides and adaptive execution can split a hot customer (a merchant
+# receiving a third of all payments) across tasks. Transactions and payouts
+# are written too where a plan reads them along several paths pruned to
+# different columns, which would otherwise deduplicate the raw table again.
+PARENTS = ("stg_customers",)
+WITH_CHILDREN = ("stg_customers", "stg_transactions")
 EVERYTHING = SHARED_STAGING
 
 
 def warehouse(spark: SparkSession, location: str, as_of: AsOf = None,
-              materialize: tuple[str, ...] = ()) -> Warehouse:
+              materialize: tuple[str, ...] = PARENTS) -> Warehouse:
     """The lazily built models over the raw tables in ``location``."""
     return Warehouse.from_location(spark, location, as_of, materialize=materialize)
 
 
 def stg_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One clean row per customer id: test types dropped, KYC status standardised."""
-    return warehouse(spark, location, as_of).table("stg_customers")
+    return warehouse(spark, location, as_of, materialize=()).table("stg_customers")
 
 
 def stg_payment_methods(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -50,7 +54,7 @@ def stg_transactions(spark: SparkSession, location: str, as_of: AsOf = None) ->
 
 def stg_transaction_legs(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """The rebuilt double-entry ledger: one row per transaction, direction and currency."""
-    return warehouse(spark, location, as_of).table("stg_transaction_legs")
+    return warehouse(spark, location, as_of, materialize=()).table("stg_transaction_legs")
 
 
 def stg_refunds(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -80,7 +84,7 @@ def stg_payouts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataF
 
 def dim_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customer dimension with surrogate key, KYC flag and profile-recency flag."""
-    return warehouse(spark, location, as_of).table("dim_customers")
+    return warehouse(spark, location, as_of, materialize=()).table("dim_customers")
 
 
 def dim_payment_methods(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -164,25 +168,25 @@ def dispute_reason_breakdown(spark: SparkSession, location: str, as_of: AsOf = N
 
 def customer_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """All staged customers, newest first."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.customer_list(wh.table("stg_customers"))
 
 
 def customers_by_type(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged customers per customer type."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.customers_by_type(wh.table("stg_customers"))
 
 
 def customers_by_kyc(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Staged customers per standard KYC status."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.customers_by_kyc(wh.table("stg_customers"))
 
 
 def unverified_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers whose KYC is not verified, oldest first."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.unverified_customers(wh.table("stg_customers"))
 
 
@@ -230,19 +234,19 @@ def transactions_by_debtor(spark: SparkSession, location: str, as_of: AsOf = Non
 
 def ledger_structure(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger rows per transaction and direction with balance totals."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.ledger_structure(wh.table("stg_transaction_legs"))
 
 
 def ledger_balance_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction ledger totals, difference and balance label."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.ledger_balance_status(wh.table("stg_transaction_legs"))
 
 
 def ledger_leg_anomalies(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger transactions without exactly two directions or two rows."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.ledger_leg_anomalies(wh.table("stg_transaction_legs"))
 
 
@@ -302,19 +306,19 @@ def fees_by_type(spark: SparkSession, location: str, as_of: AsOf = None) -> Data
 
 def customer_dimension_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """The customer dimension, newest first."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.customer_dimension_list(wh.table("dim_customers"))
 
 
 def active_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers whose profile changed within 90 days of the as-of time."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.active_customers(wh.table("dim_customers"))
 
 
 def verified_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customers with verified KYC."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.verified_customers(wh.table("dim_customers"))
 
 
@@ -418,7 +422,7 @@ def monthly_revenue(spark: SparkSession, location: str, as_of: AsOf = None) -> D
 
 def customer_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Headline counts of customers, active and verified customers."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return reports.customer_key_metrics(wh.table("dim_customers"))
 
 
@@ -473,12 +477,12 @@ def check_self_transfer(spark: SparkSession, location: str, as_of: AsOf = None)
 
 def check_leg_count(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger transactions without exactly two rows."""
-    return quality.check_leg_count(warehouse(spark, location, as_of))
+    return quality.check_leg_count(warehouse(spark, location, as_of, materialize=()))
 
 
 def check_ledger_balance(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Ledger transactions whose debits and credits disagree."""
-    return quality.check_ledger_balance(warehouse(spark, location, as_of))
+    return quality.check_ledger_balance(warehouse(spark, location, as_of, materialize=()))
 
 
 def check_net_amount(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -513,13 +517,13 @@ def build_target(spark: SparkSession, location: str, wh: Warehouse) -> str:
 
 def warehouse_build(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
     """Full-refresh build of all 21 models into ``target``; returns (model, row_count) per written table."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     return build_warehouse(wh, target or build_target(spark, location, wh))
 
 
 def quality_report(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
     """Build the warehouse, run the declared suite, store failing rows per check and report pass or error."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=())
     target = target or build_target(spark, location, wh)
     build_warehouse(wh, target)
     return quality.quality_report(wh, f"{target}/_check_failures")
@@ -539,6 +543,6 @@ def mask_contacts(spark: SparkSession, location: str, as_of: AsOf = None) -> Dat
     """The customer dimension for analytics, with email and phone masked."""
     from paylake.functions.masking import mask_email, mask_phone
 
-    dim = warehouse(spark, location, as_of).table("dim_customers")
+    dim = warehouse(spark, location, as_of, materialize=()).table("dim_customers")
     return dim.select("customer_id", "customer_type", "kyc_status", mask_email("email").alias("email_masked"),
                       mask_phone("phone_number").alias("phone_masked"))
