@@ -29,6 +29,11 @@ from paylake.sources.schemas import raw_schema
 
 ORDER_FIELDS = ["created_at", "_airbyte_extracted_at", "_airbyte_raw_id"]
 
+# Layout of the streaming state; part of the default checkpoint folder, so a
+# release that changes the state starts a fresh checkpoint instead of
+# resuming from an incompatible one.
+STATE_VERSION = "1"
+
 
 def first_copy_per_key(raw_stream: DataFrame) -> DataFrame:
     """Streaming aggregation: the best live copy per transaction id, as flat columns."""
@@ -110,7 +115,7 @@ def transactions_stream_staging(spark: SparkSession, location: str, output_path:
     session's shared folder, keyed by ``location``, so a later call resumes
     from the checkpoint and only reads files that arrived since.
     """
-    base = sinks.run_folder(spark, "transactions_stream", location)
+    base = sinks.run_folder(spark, "transactions_stream", location, STATE_VERSION)
     output_path = output_path or f"{base}/stg_transactions"
     checkpoint_path = checkpoint_path or f"{base}/_checkpoint"
     customers = stg_customers(read_raw(spark, location, "customers"))
