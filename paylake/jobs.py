@@ -1,9 +1,12 @@
-"""Entry points: one function per published model or report.
+"""Entry points: one function per published model, report and check.
 
 Each takes ``(spark, location)``, where ``location`` is the folder holding the
-raw Parquet tables (``raw_customers.parquet``...), and returns a DataFrame
-without running it. Models that depend on the clock take ``as_of`` (default:
-``spark.paylake.asOf`` if set, else the time of the call).
+raw Parquet tables (``raw_customers.parquet``...), and returns a DataFrame.
+The final query runs only when the caller acts on the DataFrame; staged
+tables that the query reads along several paths are written once to the
+session's shared folder first (see ``PARENTS`` below). Models that depend on
+the clock take ``as_of`` (default: ``spark.paylake.asOf`` if set, else the
+time of the call).
 """
 
 from __future__ import annotations
