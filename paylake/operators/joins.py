@@ -12,14 +12,18 @@ def left_lookup(df: DataFrame, dim: DataFrame, fk: str, pk: str, columns: Sequen
     """Left join ``df`` to ``dim`` on ``df[fk] == dim[pk]``, adding ``columns`` of ``dim``.
 
     A left outer join keeps rows with a NULL key and, unlike an inner join,
-    still shuffles them, all into one partition. Rows with a NULL key cannot
-    match, so they bypass the join and get NULL columns instead; only keyed
-    rows are shuffled. ``dim`` must have at most one row per key.
+    still shuffles them: all into one partition, since they share one hash.
+    Here a NULL key is replaced by a salt (a hash of the whole row, so the
+    plan stays deterministic and retries reproduce it) and the join key gets
+    a second part, "the key was NULL", which is false on every dimension row.
+    Salted rows therefore spread over all partitions and can never match.
+    ``dim`` must have at most one row per key.
     """
-    right = dim.select(F.col(pk).alias("_lookup_key"), *columns)
-    keyed = df.where(F.col(fk).isNotNull())
-    matched = keyed.join(right, keyed[fk] == right["_lookup_key"], "left").drop("_lookup_key")
-    types = {f.name: f.dataType for f in right.schema.fields}
-    unkeyed = df.where(F.col(fk).isNull()).select(
-        *df.columns, *[F.lit(None).cast(types[c]).alias(c) for c in columns])
-    return matched.unionByName(unkeyed)
+    key = F.col(fk).cast("string")
+    salted = df.withColumns({
+        "_lookup_key": F.coalesce(key, F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")),
+        "_lookup_null": key.isNull(),
+    })
+    right = dim.select(F.col(pk).cast("string").alias("_dim_key"), F.lit(False).alias("_dim_null"), *columns)
+    cond = (salted["_lookup_key"] == right["_dim_key"]) & (salted["_lookup_null"] == right["_dim_null"])
+    return salted.join(right, cond, "left").drop("_lookup_key", "_lookup_null", "_dim_key", "_dim_null")
