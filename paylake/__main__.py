@@ -2,7 +2,7 @@
 
     python -m paylake build   --raw RAW --target OUT [--as-of 2026-02-01T00:00:00Z]
     python -m paylake quality --raw RAW --target OUT [--as-of ...]
-    python -m paylake query NAME --raw RAW [--output PATH] [--show 20] [--as-of ...]
+    python -m paylake query NAME --raw RAW [--output PATH [--overwrite]] [--show 20] [--as-of ...]
     python -m paylake list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name", help="query name, see 'list'")
     q.add_argument("--raw", required=True)
     q.add_argument("--as-of", default=None)
-    q.add_argument("--output", default=None, help="write the result as Parquet here (full refresh)")
+    q.add_argument("--output", default=None, help="write the result as Parquet here")
+    q.add_argument("--overwrite", action="store_true", help="replace an existing --output")
     q.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     sub.add_parser("list")
     args = parser.parse_args(argv)
@@ -48,9 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from paylake import jobs
-    from paylake.sources.sinks import write_table
 
-    spark = SparkSession.builder.appName(f"paylake-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"paylake-{args.command}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "build":
         jobs.warehouse_build(spark, args.raw, as_of=args.as_of, target=args.target).show(50, truncate=False)
     elif args.command == "quality":
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(fn).parameters else {}
         df = fn(spark, args.raw, **kwargs)
         if args.output:
-            write_table(df, args.output)
+            df.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
         else:
             df.show(args.show, truncate=False)
     return 0
