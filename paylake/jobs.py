@@ -549,3 +549,15 @@ def mask_contacts(spark: SparkSession, location: str, as_of: AsOf = None) -> Dat
     dim = warehouse(spark, location, as_of, materialize=()).table("dim_customers")
     return dim.select("customer_id", "customer_type", "kyc_status", mask_email("email").alias("email_masked"),
                       mask_phone("phone_number").alias("phone_masked"))
+
+
+def ledger_currency_exposure(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Ledger volume per currency and direction, unconverted."""
+    wh = warehouse(spark, location, as_of, materialize=())
+    return reports.ledger_currency_exposure(wh.table("stg_transaction_legs"))
+
+
+def mandates_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged mandates per status, with the number of customers holding them."""
+    wh = warehouse(spark, location, as_of)
+    return reports.mandates_by_status(wh.table("stg_mandates"))

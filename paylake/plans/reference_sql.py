@@ -821,3 +821,14 @@ FROM (SELECT * FROM mart_transaction_metrics ORDER BY calendar_date DESC NULLS L
       FROM mart_customer_metrics) c,
      mart_refund_dispute_metrics r, mart_fee_metrics f, mart_payout_metrics p
 """)
+
+
+QUERIES.update({
+    "ledger_currency_exposure": (["stg_transaction_legs"], """
+SELECT currency, direction, count(DISTINCT transaction_id) AS transaction_count, count(*) AS ledger_rows,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount
+FROM stg_transaction_legs GROUP BY currency, direction ORDER BY currency NULLS FIRST, direction"""),
+    "mandates_by_status": (["stg_mandates"], """
+SELECT status, count(*) AS mandate_count, count(DISTINCT customer_id) AS customer_count
+FROM stg_mandates GROUP BY status ORDER BY mandate_count DESC"""),
+})

@@ -164,6 +164,25 @@ def ledger_leg_anomalies(legs: DataFrame) -> DataFrame:
     return per_tx.where((F.col("direction_count") != 2) | (F.col("total_legs") != 2))
 
 
+def ledger_currency_exposure(legs: DataFrame) -> DataFrame:
+    """Ledger volume per currency and direction: transactions, rows and amount, unconverted."""
+    return legs.groupBy("currency", "direction").agg(
+        F.count_distinct("transaction_id").alias("transaction_count"),
+        F.count(F.lit(1)).alias("ledger_rows"),
+        money_sum("amount").alias("total_amount"),
+    ).orderBy(F.col("currency").asc_nulls_first(), "direction")
+
+
+# ---------------------------------------------------------------- mandates
+
+
+def mandates_by_status(mandates: DataFrame) -> DataFrame:
+    """Staged mandates per standard status, with the number of distinct customers holding them."""
+    return mandates.groupBy("status").agg(
+        F.count(F.lit(1)).alias("mandate_count"), F.count_distinct("customer_id").alias("customer_count")
+    ).orderBy(F.col("mandate_count").desc(), "status")
+
+
 # ---------------------------------------------------------------- refunds, disputes, fees
 
 
