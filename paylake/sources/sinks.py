@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse folder (``spark.sql.warehouse.dir``) is used, which is shared
     storage as well.
     """
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
