@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder for this session.
 
-    ``spark.checkpoint.dir`` names it on a cluster; without it the session's
-    warehouse folder (``spark.sql.warehouse.dir``) is used, which is shared
-    storage as well.
+    ``spark.checkpoint.dir`` names it on a cluster (also when it was set on
+    the SparkContext); without it the session's warehouse folder
+    (``spark.sql.warehouse.dir``) is used, which is shared storage as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    try:
+        checkpoint = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
