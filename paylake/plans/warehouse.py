@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -230,16 +230,20 @@ def audit_column(name: str) -> str:
     return "staged_at" if name.startswith("stg_") else "loaded_at"
 
 
-def build_warehouse(wh: Warehouse, target: str, parallelism: int = 8) -> DataFrame:
+def build_warehouse(wh: Warehouse, target: str, parallelism: int = 8,
+                    partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Full-refresh build: write all 21 models under ``target/<model>`` in dependency order.
 
     Each table is stamped with the build's as-of time (``staged_at`` on
     staging tables, ``loaded_at`` elsewhere), written, and re-read so every
     later model reads the stored table. Models of one level of
     ``BUILD_LEVELS`` do not read each other, so their writes run as
-    concurrent Spark jobs. Returns ``(model, row_count)`` per model, counted
-    from the written tables.
+    concurrent Spark jobs. ``partition_by`` optionally lays out large
+    models by columns (for example ``{"fact_transactions": ["date_key"]}``)
+    so date-bounded readers prune files. Returns ``(model, row_count)`` per
+    model, counted by the writes themselves.
     """
+    layout = dict(partition_by or {})
     spark = wh.spark
     stamp = as_of_timestamp(wh.as_of)
     paths = {name: f"{target.rstrip('/')}/{name}" for name in MODELS}
@@ -247,7 +251,8 @@ def build_warehouse(wh: Warehouse, target: str, parallelism: int = 8) -> DataFra
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for level in BUILD_LEVELS:
             frames = {name: wh.table(name).withColumn(audit_column(name), stamp) for name in level}
-            written = pool.map(lambda name: sinks.write_counted(frames[name], paths[name]), level)
+            written = pool.map(
+                lambda name: sinks.write_counted(frames[name], paths[name], layout.get(name, ())), level)
             counts.update(zip(level, written))
             for name in level:
                 wh.use_table(name, sinks.reload(spark, frames[name], paths[name]).drop(audit_column(name)))

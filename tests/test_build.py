@@ -57,3 +57,19 @@ def test_quality_report_stores_failures_per_check(spark, tmp_path):
         stored = spark.read.parquet(os.path.join(target, "_check_failures", r["check_name"]))
         assert stored.count() == r["failures"] > 0
     assert report["unique__stg_customers__customer_id"]["status"] == "pass"
+
+
+def test_partitioned_fact_reads_back_the_same(spark, tmp_path):
+    from paylake.plans.warehouse import build_warehouse
+
+    target = str(tmp_path / "wh")
+    wh = Warehouse.from_location(spark, data_dir("sf0.001"), as_of=AS_OF)
+    counts = {r["model"]: r["row_count"] for r in build_warehouse(
+        wh, target, partition_by={"fact_transactions": ["date_key"]}).collect()}
+    # read back with the model's schema, as the build does: partition values are text keys, not numbers
+    stored = wh.table("fact_transactions")
+    assert stored.count() == counts["fact_transactions"] > 0
+    assert any(name.startswith("date_key=") for name in os.listdir(os.path.join(target, "fact_transactions")))
+    lazy = Warehouse.from_location(spark, data_dir("sf0.001"), as_of=AS_OF).table("fact_transactions")
+    cols = lazy.columns
+    assert sorted(map(tuple, stored.select(cols).collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
