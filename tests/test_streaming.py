@@ -88,3 +88,34 @@ def test_update_mode_changes_merge_to_batch_staging(spark, tmp_path):
     batch = warehouse(spark, customers=customers, transactions=all_rows).stg_transactions
     assert sorted(table.values(), key=str) == sorted(map(tuple, batch.select(COLS).collect()), key=str)
     assert sorted(table) == ["t1"]
+
+
+def test_stop_mid_feed_and_resume(spark, tmp_path):
+    """Stop after the first of several micro-batches, then resume from the checkpoint."""
+    import time
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    customers = [customer("c1"), customer("c2")]
+    staged_customers = warehouse(spark, customers=customers).stg_customers
+    waves = [[transaction(f"t{i}", created_at=ts(5 - i), _airbyte_raw_id=f"w{i}a"),
+              transaction("t0", status="failed", created_at=ts(9 - i), _airbyte_raw_id=f"w{i}b")] for i in range(4)]
+    for i, wave in enumerate(waves):
+        land(spark, landing, f"raw_transactions-{i}.parquet", wave)
+
+    q = start_transactions_stream(spark, landing, staged_customers, out, ck, available_now=False,
+                                  max_files_per_trigger=1)
+    deadline = time.time() + 60
+    while not q.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    assert q.recentProgress, "the first micro-batch did not finish"
+    partial = spark.read.parquet(out).count()
+
+    q = start_transactions_stream(spark, landing, staged_customers, out, ck, max_files_per_trigger=1)
+    q.awaitTermination()
+    final = sorted(map(tuple, spark.read.parquet(out).select(COLS).collect()), key=str)
+    batch = warehouse(spark, customers=customers, transactions=sum(waves, [])).stg_transactions
+    assert final == sorted(map(tuple, batch.select(COLS).collect()), key=str)
+    assert partial < len(final) == 4
