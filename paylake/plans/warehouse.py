@@ -10,7 +10,6 @@ executors that computed it.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
@@ -100,8 +99,9 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A model by name; a written copy replaces the computed one once registered.
 
-        Models named in ``materialize`` are written once to the session's
-        shared folder when first needed and read back from there: a staged
+        Models named in ``materialize`` are written once to a scratch folder
+        under the session's shared folder when first needed (removed when the
+        process ends, see ``sinks.release_scratch``) and read back: a staged
         table that several branches of one plan read (each pruned to other
         columns, so Spark cannot share their shuffles) is then deduplicated
         once instead of once per branch.
@@ -111,7 +111,7 @@ class Warehouse:
         df = getattr(self, name)
         if name in self._materialize:
             if self._scratch is None:
-                self._scratch = sinks.run_folder(self.spark, "materialized", uuid.uuid4().hex)
+                self._scratch = sinks.scratch_folder(self.spark, "materialized")
             df = sinks.write_and_reload(self.spark, df, f"{self._scratch}/{name}")
             self._overrides[name] = df
         return df

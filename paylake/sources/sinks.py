@@ -7,6 +7,7 @@ full-refresh contract of the warehouse.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
@@ -41,6 +42,33 @@ def run_folder(spark: SparkSession, purpose: str, *parts: str) -> str:
     return f"{shared_dir(spark)}/paylake/{purpose}/{digest}"
 
 
+_SCRATCH: list[tuple[SparkSession, str]] = []
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the shared dir for intermediate tables of this process.
+
+    The folder is removed by :func:`release_scratch`, which also runs when the
+    process exits; DataFrames read from it stay usable until then.
+    """
+    path = run_folder(spark, purpose, uuid.uuid4().hex)
+    if not _SCRATCH:
+        atexit.register(release_scratch)
+    _SCRATCH.append((spark, path))
+    return path
+
+
+def release_scratch() -> None:
+    """Delete the scratch folders made by this process (best effort, through Hadoop's file system)."""
+    while _SCRATCH:
+        spark, path = _SCRATCH.pop()
+        try:
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+        except Exception:  # the session is already gone, or has no local JVM (Spark Connect)
+            continue
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full-refresh write of ``df`` as Parquet at ``path``."""
     writer = df.write.mode("overwrite")

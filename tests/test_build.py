@@ -73,3 +73,16 @@ def test_partitioned_fact_reads_back_the_same(spark, tmp_path):
     lazy = Warehouse.from_location(spark, data_dir("sf0.001"), as_of=AS_OF).table("fact_transactions")
     cols = lazy.columns
     assert sorted(map(tuple, stored.select(cols).collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
+
+
+def test_scratch_tables_are_removed_on_release(spark):
+    from pyspark.sql import functions as F
+
+    from paylake.sources import sinks
+
+    wh = Warehouse.from_location(spark, data_dir("sf0.001"), as_of=AS_OF, materialize=("stg_customers",))
+    assert wh.table("stg_customers").agg(F.count(F.lit(1))).first()[0] > 0
+    folder = wh._scratch.replace("file:", "")
+    assert os.path.isdir(os.path.join(folder, "stg_customers"))
+    sinks.release_scratch()
+    assert not os.path.exists(folder)
