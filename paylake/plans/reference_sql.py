@@ -414,7 +414,8 @@ FROM (
          CAST(max({_DAYS}) AS BIGINT) AS max_days_to_execute, CAST(min({_DAYS}) AS BIGINT) AS min_days_to_execute
   FROM fact_payouts
 ) p, (
-  SELECT count(*) AS customers_with_payouts, avg(n) AS avg_payouts_per_customer
+  SELECT count(*) AS customers_with_payouts,
+         CAST(sum(n) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS avg_payouts_per_customer
   FROM (SELECT recipient_customer_key, count(*) AS n FROM fact_payouts
         WHERE recipient_customer_key IN (SELECT customer_key FROM dim_customers) GROUP BY 1)
 ) c

@@ -28,8 +28,6 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
-    if isinstance(v, float):
-        return round(v, 9)
     return v
 
 
