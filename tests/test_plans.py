@@ -59,3 +59,36 @@ def test_calendar_broadcasts_only_when_its_bounds_keep_it_small(spark):
                       "left")
     assert "BroadcastHashJoin" in plan(small)
     assert "SortMergeJoin" in plan(huge) and "BroadcastHashJoin" not in plan(huge)
+
+
+def static_plan(spark, df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def static_planning(spark):
+    """Plans without adaptive re-planning or size-based broadcasts, so shuffles can be counted."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_ledger_uses_two_shuffles(spark, static_planning):
+    text = static_plan(spark, jobs.stg_transaction_legs(spark, data_dir("sf0.01")))
+    assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_details_shuffle_the_fact_once_and_join_children_in_place(spark, static_planning):
+    from paylake.plans.warehouse import Warehouse
+
+    wh = Warehouse.from_location(spark, data_dir("sf0.01"), as_of=AS_OF)
+    text = static_plan(spark, wh.fact_transaction_details)
+    joins = [line for line in text.splitlines() if "SortMergeJoin" in line and "LeftOuter" in line
+             and "transaction_id" in line]
+    assert len(joins) == 3
+    # refunds are shuffled once, for their parent check; the aggregation and the join reuse that partitioning
+    assert text.count("Exchange hashpartitioning(original_transaction_id") == 1
