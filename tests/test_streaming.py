@@ -34,6 +34,8 @@ def test_stream_converges_to_batch_staging_across_restarts(spark, tmp_path):
     first = [transaction("t1", status="completed", created_at=ts(5), _airbyte_raw_id="a1"),
              transaction("t2", status="pending", created_at=ts(3), _airbyte_raw_id="a2")]
     late = [transaction("t1", status="failed", created_at=ts(4), _airbyte_raw_id="a3"),
+            transaction("t4", status="done", created_at=ts(2), _airbyte_raw_id="a8"),
+            transaction("t4", status="declined", created_at=None, _airbyte_raw_id="a9"),
             transaction("t2", status="completed", created_at=ts(1), _ab_cdc_deleted_at="2025-03-01T00:00:00Z",
                         _airbyte_raw_id="a4"),
             transaction("t2", status="pending", created_at=ts(3), _airbyte_raw_id="a2")]
@@ -52,7 +54,7 @@ def test_stream_converges_to_batch_staging_across_restarts(spark, tmp_path):
     batch = warehouse(spark, customers=customers, transactions=first + late + invalid_first).stg_transactions
     expected = sorted(map(tuple, batch.select(COLS).collect()), key=str)
     assert final == expected == again
-    assert {r[0]: r[6] for r in final} == {"t1": "FAILED", "t2": "PENDING"}
+    assert {r[0]: r[6] for r in final} == {"t1": "FAILED", "t2": "PENDING", "t4": "FAILED"}
 
 
 def test_update_mode_changes_merge_to_batch_staging(spark, tmp_path):
