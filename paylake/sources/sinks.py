@@ -2,7 +2,7 @@
 
 There is no transactional table format here, so every write goes to a path
 that this run owns and replaces it whole (``mode("overwrite")``), which is the
-full-refresh contract of the warehouse.
+full-refresh behaviour of the warehouse.
 """
 
 from __future__ import annotations
