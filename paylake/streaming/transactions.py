@@ -29,9 +29,10 @@ from paylake.sources.schemas import raw_schema
 
 ORDER_FIELDS = ["created_at", "_airbyte_extracted_at", "_airbyte_raw_id"]
 
-# Layout of the streaming state; part of the default checkpoint folder, so a
-# release that changes the state starts a fresh checkpoint instead of
-# resuming from an incompatible one.
+# Version of the state layout and of the staging rules; part of the default
+# checkpoint and output folders. Bump it when either changes: a resumed query
+# only rewrites its table when new rows arrive, so new rules need a fresh
+# checkpoint (which replays the feed) rather than an old one.
 STATE_VERSION = "1"
 
 
