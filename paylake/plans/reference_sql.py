@@ -34,14 +34,6 @@ def _avg9(x: str) -> str:
     )
 
 
-def _div9(s: str, n: str) -> str:
-    """s / n for a decimal sum and a positive count, rounded half away from zero to 9 places."""
-    return (
-        f"(CASE WHEN {n} = 0 OR {n} IS NULL THEN NULL ELSE CAST((CASE WHEN {s} < 0 THEN -1 ELSE 1 END) * "
-        f"((abs({_scaled(s)}) * 2 + {n}) // (2 * {n})) AS DECIMAL(38,0)) * CAST(0.000000001 AS DECIMAL(10,9)) END)"
-    )
-
-
 def _pct(a: str, b: str) -> str:
     """round(a / b * 100, 2), halves away from zero, NULL when b is 0 or NULL, as DOUBLE."""
     A, B = _scaled(a), _scaled(b)
