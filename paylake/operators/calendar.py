@@ -13,9 +13,6 @@ from paylake.functions.columns import date_key, sunday_week
 # 100,000 days (274 years) is about 10 MB. Longer calendars join by shuffle.
 MAX_BROADCAST_DAYS = 100_000
 
-CALENDAR_COLUMNS = ["date_key", "calendar_date", "year", "month", "day", "quarter", "week", "day_of_week",
-                    "is_weekend", "day_name", "month_name", "year_month"]
-
 
 def calendar_days(start: str, end: str) -> int:
     """Number of days from ``start`` to ``end``, both included."""
