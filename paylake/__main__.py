@@ -1,7 +1,7 @@
 """Command line: build the warehouse, run the quality suite, or run one query.
 
     python -m paylake build   --raw RAW --target OUT [--as-of 2026-02-01T00:00:00Z]
-    python -m paylake quality --raw RAW --target OUT [--as-of ...]
+    python -m paylake quality --raw RAW --target OUT [--as-of ...] [--existing]
     python -m paylake query NAME --raw RAW [--output PATH [--overwrite]] [--show 20] [--as-of ...]
     python -m paylake list
 
@@ -19,7 +19,7 @@ import sys
 def query_names() -> list[str]:
     from paylake import jobs
 
-    skip = {"warehouse", "build_target"}
+    skip = {"warehouse", "build_target", "quality_report_for_build"}
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in skip)
 
@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--raw", required=True, help="folder holding the raw Parquet tables")
         p.add_argument("--target", required=True, help="output folder of the warehouse tables")
         p.add_argument("--as-of", default=None, help="build time (ISO text); default now")
+        if name == "quality":
+            p.add_argument("--existing", action="store_true", help="check the build already at --target")
     q = sub.add_parser("query")
     q.add_argument("name", help="query name, see 'list'")
     q.add_argument("--raw", required=True)
@@ -55,7 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         jobs.warehouse_build(spark, args.raw, as_of=args.as_of, target=args.target).show(50, truncate=False)
     elif args.command == "quality":
-        report = jobs.quality_report(spark, args.raw, as_of=args.as_of, target=args.target)
+        if args.existing:
+            report = jobs.quality_report_for_build(spark, args.target)
+        else:
+            report = jobs.quality_report(spark, args.raw, as_of=args.as_of, target=args.target)
         report.orderBy("status", "check_name").show(200, truncate=False)
         return 1 if report.where("status = 'error'").limit(1).count() else 0
     else:

@@ -532,6 +532,12 @@ def quality_report(spark: SparkSession, location: str, as_of: AsOf = None, targe
     return quality.quality_report(wh, f"{target}/_check_failures")
 
 
+def quality_report_for_build(spark: SparkSession, target: str) -> DataFrame:
+    """Run the declared suite over an existing build at ``target``; failing rows go beside it."""
+    wh = Warehouse.from_build(spark, target)
+    return quality.quality_report(wh, f"{target.rstrip('/')}/_check_failures")
+
+
 def customer_envelope_unpack(spark: SparkSession, location: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed customer rows from the raw JSON envelopes; unreadable payloads go to a quarantine table."""
     from paylake.sources.envelope import unpack_envelopes

@@ -93,6 +93,25 @@ class Warehouse:
         """A warehouse over in-memory raw DataFrames keyed by entity name."""
         return cls(spark, {e: (lambda df=df: df) for e, df in frames.items()}, as_of, **kwargs)
 
+    @classmethod
+    def from_build(cls, spark: SparkSession, target: str, as_of: datetime | str | None = None) -> "Warehouse":
+        """The models of a finished ``build_warehouse`` run at ``target``, read from storage.
+
+        Partition values are read back as text (the layout may partition by
+        text keys such as ``date_key``), and the build stamp columns are
+        dropped, so each model has the columns of the computed one.
+        """
+        wh = cls(spark, {}, as_of)
+        inference = "spark.sql.sources.partitionColumnTypeInference.enabled"
+        before = spark.conf.get(inference)
+        spark.conf.set(inference, "false")
+        try:
+            for name in MODELS:
+                wh.use_table(name, spark.read.parquet(f"{target.rstrip('/')}/{name}").drop(audit_column(name)))
+        finally:
+            spark.conf.set(inference, before)
+        return wh
+
     def raw(self, entity: str) -> DataFrame:
         return self._raw[entity]()
 

@@ -86,3 +86,14 @@ def test_scratch_tables_are_removed_on_release(spark):
     assert os.path.isdir(os.path.join(folder, "stg_customers"))
     sinks.release_scratch()
     assert not os.path.exists(folder)
+
+
+def test_quality_report_over_an_existing_build(spark, tmp_path):
+    target = str(tmp_path / "wh")
+    fresh = {r["check_name"]: (r["failures"], r["status"]) for r in jobs.quality_report(
+        spark, data_dir("sf0.01"), as_of=AS_OF, target=target).collect()}
+    again = {r["check_name"]: (r["failures"], r["status"]) for r in jobs.quality_report_for_build(
+        spark, target).collect()}
+    assert again == fresh
+    stored = Warehouse.from_build(spark, target)
+    assert dict(stored.table("fact_transactions").dtypes)["date_key"] == "string"
