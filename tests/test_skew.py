@@ -55,3 +55,39 @@ def test_hot_creditor_join_is_split_and_complete(spark):
     assert "skew=true" in plan
     assert len(rows) == 6001
     assert sum(1 for r in rows if r["creditor_customer_id"] == "merchant") == 4001
+
+
+def test_hot_transaction_in_fees_is_split_and_complete(spark):
+    from paylake.plans.staging import stg_fees
+
+    from .rows import raw as raw_rows
+
+    conf = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        raw_customers, raw_transactions = skewed_inputs(spark, n=600)
+        wh = Warehouse.from_frames(spark, {"customers": raw_customers, "transactions": raw_transactions},
+                                   materialize=("stg_customers",))
+        fees = [{"fee_id": f"f{i}", "transaction_id": "t1" if i % 3 else f"t{i % 600}", "amount": 1,
+                 "fee_type": "service_fee", "created_at": ts(1)} for i in range(6000)]
+        staged = stg_fees(raw_rows(spark, "fees", fees).repartition(8), wh.table("stg_transactions"))
+        rows = staged.collect()
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(rows) == 6000
+    assert sum(1 for r in rows if r["transaction_id"] == "t1") == 4000
