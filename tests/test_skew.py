@@ -60,8 +60,6 @@ def test_hot_creditor_join_is_split_and_complete(spark):
 def test_hot_transaction_in_fees_is_split_and_complete(spark):
     from paylake.plans.staging import stg_fees
 
-    from .rows import raw as raw_rows
-
     conf = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -79,7 +77,7 @@ def test_hot_transaction_in_fees_is_split_and_complete(spark):
                                    materialize=("stg_customers",))
         fees = [{"fee_id": f"f{i}", "transaction_id": "t1" if i % 3 else f"t{i % 600}", "amount": 1,
                  "fee_type": "service_fee", "created_at": ts(1)} for i in range(6000)]
-        staged = stg_fees(raw_rows(spark, "fees", fees).repartition(8), wh.table("stg_transactions"))
+        staged = stg_fees(raw(spark, "fees", fees).repartition(8), wh.table("stg_transactions"))
         rows = staged.collect()
         plan = staged._jdf.queryExecution().executedPlan().toString()
     finally:
