@@ -407,8 +407,13 @@ def net_transaction_impact(details: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(details: DataFrame, facts: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly gross revenue, refunds, fees and net revenue; days outside the calendar share one row."""
-    dated = details.join(facts.select("transaction_key", "date_key"), "transaction_key", "left")
+    """Monthly gross revenue, refunds, fees and net revenue; days outside the calendar share one row.
+
+    Each detail row meets its fact row by transaction id (the transaction key
+    is a function of it and both are unique), which is how the detail table is
+    already partitioned, so the fact is not shuffled again.
+    """
+    dated = details.join(facts.select("transaction_id", "date_key"), "transaction_id", "left")
     per_day = dated.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("_rows"),
         money_sum("transaction_amount").alias("_gross"),
