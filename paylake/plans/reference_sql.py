@@ -1,9 +1,11 @@
 """Reference SQL for the models and reports, written independently of the Spark code.
 
-Each constant is one ``SELECT`` in DuckDB's dialect over the raw tables
-(registered as views named ``raw_customers``...) and over earlier models,
-referenced by name. ``reference_sql(name)`` assembles a single statement by
-placing every model the query needs in a ``WITH`` clause, in dependency order.
+Each ``<NAME>_SQL`` constant is one ``SELECT`` in DuckDB's dialect computing
+the model or query of that name, over the raw tables (registered as views
+named ``raw_customers``...) and over earlier models, referenced by name.
+``MODELS`` and ``QUERIES`` record which models each statement reads, and
+``reference_sql(name)`` assembles a single statement by placing every model
+the query needs in a ``WITH`` clause, in dependency order.
 The tests run these statements in DuckDB and compare them with the Spark
 results; they are a second, plain-SQL statement of what each model computes.
 
@@ -15,7 +17,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from paylake.functions import values as V
 from paylake.functions.columns import as_of_micros, to_as_of
+from paylake.plans import quality as Q
+from paylake.sources.schemas import CDC_TABLES, NATURAL_KEYS
 
 AS_OF = "__AS_OF__"  # replaced by the build's as-of instant
 
@@ -77,7 +82,7 @@ _TX_STATUS = """CASE WHEN lower(status) IN ('pending', 'processing') THEN 'PENDI
 # name -> (models it reads, SELECT body)
 MODELS: dict[str, tuple[list[str], str]] = {}
 
-MODELS["stg_customers"] = ([], f"""
+STG_CUSTOMERS_SQL = f"""
 SELECT customer_id, customer_type, email, phone_number,
        CASE WHEN lower(kyc_status) IN ('ok', 'done', 'yes') THEN 'VERIFIED'
             WHEN lower(kyc_status) = 'pending' THEN 'PENDING'
@@ -85,9 +90,10 @@ SELECT customer_id, customer_type, email, phone_number,
        created_at, updated_at
 FROM {_first('raw_customers', 'customer_id')}
 WHERE customer_type IS NOT NULL AND customer_type <> 'samet'
-""")
+"""
+MODELS["stg_customers"] = ([], STG_CUSTOMERS_SQL)
 
-MODELS["stg_payment_methods"] = (["stg_customers"], f"""
+STG_PAYMENT_METHODS_SQL = f"""
 SELECT payment_method_id, customer_id,
        CASE WHEN lower(method_type) IN ('credit_card', 'creditcard', 'credit card', 'debit_card', 'debitcard',
                                         'debit card') THEN 'card'
@@ -95,9 +101,10 @@ SELECT payment_method_id, customer_id,
        coalesce(is_default, false) AS is_default, created_at, updated_at
 FROM {_first('raw_payment_methods', 'payment_method_id')}
 WHERE customer_id IN (SELECT customer_id FROM stg_customers)
-""")
+"""
+MODELS["stg_payment_methods"] = (["stg_customers"], STG_PAYMENT_METHODS_SQL)
 
-MODELS["stg_transactions"] = (["stg_customers"], f"""
+STG_TRANSACTIONS_SQL = f"""
 SELECT transaction_id, debtor_customer_id, creditor_customer_id, payment_method_id, amount, currency,
        {_TX_STATUS.format(refunded="WHEN lower(status) = 'refunded' THEN 'REFUNDED' ")} AS status,
        reference, created_at, updated_at
@@ -107,9 +114,10 @@ WHERE debtor_customer_id IS NOT NULL AND creditor_customer_id IS NOT NULL
   AND NOT coalesce(amount <= 0, false)
   AND debtor_customer_id IN (SELECT customer_id FROM stg_customers)
   AND creditor_customer_id IN (SELECT customer_id FROM stg_customers)
-""")
+"""
+MODELS["stg_transactions"] = (["stg_customers"], STG_TRANSACTIONS_SQL)
 
-MODELS["stg_transaction_legs"] = ([], """
+STG_TRANSACTION_LEGS_SQL = """
 SELECT transaction_id, direction, amount, currency, account, created_at, total_debit, total_credit,
        total_debit = total_credit AS is_balanced
 FROM (
@@ -128,17 +136,19 @@ FROM (
   )
 )
 WHERE n_directions = 2 AND abs(total_debit - total_credit) < 0.01
-""")
+"""
+MODELS["stg_transaction_legs"] = ([], STG_TRANSACTION_LEGS_SQL)
 
-MODELS["stg_refunds"] = (["stg_transactions"], f"""
+STG_REFUNDS_SQL = f"""
 SELECT refund_id, original_transaction_id, amount, currency, reason,
        {_TX_STATUS.format(refunded="")} AS status, created_at, updated_at
 FROM {_first('raw_refunds', 'refund_id')}
 WHERE NOT coalesce(amount <= 0, false)
   AND original_transaction_id IN (SELECT transaction_id FROM stg_transactions)
-""")
+"""
+MODELS["stg_refunds"] = (["stg_transactions"], STG_REFUNDS_SQL)
 
-MODELS["stg_disputes"] = (["stg_transactions"], f"""
+STG_DISPUTES_SQL = f"""
 SELECT dispute_id, transaction_id, amount, currency, reason,
        CASE WHEN lower(status) IN ('open', 'pending') THEN 'OPEN'
             WHEN lower(status) IN ('resolved', 'closed', 'won') THEN 'RESOLVED'
@@ -148,17 +158,19 @@ FROM {_first('raw_disputes', 'dispute_id')}
 WHERE reason IS NOT NULL AND NOT contains(lower(reason), 'test')
   AND NOT coalesce(amount <= 0, false)
   AND transaction_id IN (SELECT transaction_id FROM stg_transactions)
-""")
+"""
+MODELS["stg_disputes"] = (["stg_transactions"], STG_DISPUTES_SQL)
 
-MODELS["stg_fees"] = (["stg_transactions"], f"""
+STG_FEES_SQL = f"""
 SELECT fee_id, transaction_id, amount, currency, upper(fee_type) AS fee_type, created_at
 FROM {_first('raw_fees', 'fee_id')}
 WHERE fee_type IS NOT NULL AND NOT contains(lower(fee_type), 'test')
   AND NOT coalesce(amount <= 0, false)
   AND transaction_id IN (SELECT transaction_id FROM stg_transactions)
-""")
+"""
+MODELS["stg_fees"] = (["stg_transactions"], STG_FEES_SQL)
 
-MODELS["stg_mandates"] = (["stg_customers"], f"""
+STG_MANDATES_SQL = f"""
 SELECT mandate_id, customer_id, payment_method_id, reference,
        CASE WHEN lower(status) IN ('active', 'enabled') THEN 'ACTIVE'
             WHEN lower(status) IN ('inactive', 'disabled', 'cancelled') THEN 'INACTIVE'
@@ -167,9 +179,10 @@ SELECT mandate_id, customer_id, payment_method_id, reference,
        created_at, updated_at
 FROM {_first('raw_mandates', 'mandate_id')}
 WHERE customer_id IN (SELECT customer_id FROM stg_customers)
-""")
+"""
+MODELS["stg_mandates"] = (["stg_customers"], STG_MANDATES_SQL)
 
-MODELS["stg_payouts"] = (["stg_customers"], f"""
+STG_PAYOUTS_SQL = f"""
 SELECT payout_id, recipient_customer_id, amount, currency,
        CASE WHEN lower(status) IN ('scheduled', 'pending') THEN 'SCHEDULED'
             WHEN lower(status) IN ('processing', 'in_progress') THEN 'PROCESSING'
@@ -180,21 +193,24 @@ SELECT payout_id, recipient_customer_id, amount, currency,
 FROM {_first('raw_payouts', 'payout_id')}
 WHERE NOT coalesce(amount <= 0, false)
   AND recipient_customer_id IN (SELECT customer_id FROM stg_customers)
-""")
+"""
+MODELS["stg_payouts"] = (["stg_customers"], STG_PAYOUTS_SQL)
 
-MODELS["dim_customers"] = (["stg_customers"], f"""
+DIM_CUSTOMERS_SQL = f"""
 SELECT md5(customer_id) AS customer_key, customer_id, customer_type, email, phone_number, kyc_status,
        kyc_status = 'VERIFIED' AS is_kyc_verified,
        coalesce(epoch_us(updated_at) >= {AS_OF} - CAST(90 AS BIGINT) * 86400000000, false) AS is_active,
        created_at, updated_at
 FROM stg_customers
-""")
+"""
+MODELS["dim_customers"] = (["stg_customers"], DIM_CUSTOMERS_SQL)
 
-MODELS["dim_payment_methods"] = (["stg_payment_methods", "dim_customers"], """
+DIM_PAYMENT_METHODS_SQL = """
 SELECT md5(m.payment_method_id) AS payment_method_key, m.payment_method_id, c.customer_key, m.customer_id,
        m.method_type, m.is_default, m.created_at, m.updated_at
 FROM stg_payment_methods m LEFT JOIN dim_customers c ON m.customer_id = c.customer_id
-""")
+"""
+MODELS["dim_payment_methods"] = (["stg_payment_methods", "dim_customers"], DIM_PAYMENT_METHODS_SQL)
 
 
 def _calendar_select(days: str) -> str:
@@ -208,14 +224,16 @@ FROM ({days})
 """
 
 
-MODELS["dim_date"] = ([], _calendar_select(
-    "SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d"))
+DIM_DATE_SQL = _calendar_select(
+    "SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d")
+MODELS["dim_date"] = ([], DIM_DATE_SQL)
 
-MODELS["dim_date_from_data"] = (["stg_transactions"], _calendar_select(
+DIM_DATE_FROM_DATA_SQL = _calendar_select(
     f"SELECT CAST(unnest(generate_series(min({_utc_date('created_at')}), max({_utc_date('created_at')}), "
-    "INTERVAL 1 DAY)) AS DATE) AS d FROM stg_transactions HAVING min(created_at) IS NOT NULL"))
+    "INTERVAL 1 DAY)) AS DATE) AS d FROM stg_transactions HAVING min(created_at) IS NOT NULL")
+MODELS["dim_date_from_data"] = (["stg_transactions"], DIM_DATE_FROM_DATA_SQL)
 
-MODELS["fact_transactions"] = (["stg_transactions", "dim_customers", "dim_payment_methods"], f"""
+FACT_TRANSACTIONS_SQL = f"""
 SELECT md5(t.transaction_id) AS transaction_key, t.transaction_id,
        strftime({_utc_date('t.created_at')}, '%Y%m%d') AS date_key,
        d.customer_key AS debtor_customer_key, c.customer_key AS creditor_customer_key, m.payment_method_key,
@@ -225,9 +243,10 @@ FROM stg_transactions t
 LEFT JOIN dim_customers d ON t.debtor_customer_id = d.customer_id
 LEFT JOIN dim_customers c ON t.creditor_customer_id = c.customer_id
 LEFT JOIN dim_payment_methods m ON t.payment_method_id = m.payment_method_id
-""")
+"""
+MODELS["fact_transactions"] = (["stg_transactions", "dim_customers", "dim_payment_methods"], FACT_TRANSACTIONS_SQL)
 
-MODELS["fact_transaction_details"] = (["fact_transactions", "stg_refunds", "stg_disputes", "stg_fees"], """
+FACT_TRANSACTION_DETAILS_SQL = """
 SELECT f.transaction_key, f.transaction_id, f.transaction_amount,
        CAST(coalesce(r.amt, 0) AS DECIMAL(38,9)) AS refund_amount,
        CAST(coalesce(d.amt, 0) AS DECIMAL(38,9)) AS dispute_amount,
@@ -241,16 +260,18 @@ LEFT JOIN (SELECT transaction_id AS id, sum(amount) AS amt, count(*) AS n FROM s
   ON f.transaction_id = d.id
 LEFT JOIN (SELECT transaction_id AS id, sum(amount) AS amt, count(*) AS n FROM stg_fees GROUP BY 1) e
   ON f.transaction_id = e.id
-""")
+"""
+MODELS["fact_transaction_details"] = (["fact_transactions", "stg_refunds", "stg_disputes", "stg_fees"], FACT_TRANSACTION_DETAILS_SQL)
 
-MODELS["fact_payouts"] = (["stg_payouts", "dim_customers"], f"""
+FACT_PAYOUTS_SQL = f"""
 SELECT md5(p.payout_id) AS payout_key, p.payout_id, strftime({_utc_date('p.created_at')}, '%Y%m%d') AS date_key,
        c.customer_key AS recipient_customer_key, p.amount AS payout_amount, p.currency, p.status AS payout_status,
        p.scheduled_at, p.executed_at, p.created_at
 FROM stg_payouts p LEFT JOIN dim_customers c ON p.recipient_customer_id = c.customer_id
-""")
+"""
+MODELS["fact_payouts"] = (["stg_payouts", "dim_customers"], FACT_PAYOUTS_SQL)
 
-MODELS["mart_transaction_metrics"] = (["fact_transactions", "dim_date"], f"""
+MART_TRANSACTION_METRICS_SQL = f"""
 SELECT a.date_key, d.calendar_date, d.year, d.month, d.quarter, d.week,
        a.transaction_count, a.completed_transaction_count, a.failed_transaction_count,
        a.pending_transaction_count, a.cancelled_transaction_count, a.total_completed_amount,
@@ -274,10 +295,10 @@ FROM (
          CAST(max(transaction_amount) AS DECIMAL(38,9)) AS max_transaction_amount
   FROM fact_transactions GROUP BY date_key
 ) a LEFT JOIN dim_date d ON a.date_key = d.date_key
-""")
+"""
+MODELS["mart_transaction_metrics"] = (["fact_transactions", "dim_date"], MART_TRANSACTION_METRICS_SQL)
 
-MODELS["mart_customer_metrics"] = (["dim_customers", "fact_transactions", "fact_transaction_details",
-                                    "dim_date"], f"""
+MART_CUSTOMER_METRICS_SQL = f"""
 SELECT c.customer_key, c.customer_id, c.customer_type, c.kyc_status, c.is_kyc_verified,
        c.created_at AS customer_created_at,
        coalesce(a.total_transactions_count, 0) AS total_transactions_count,
@@ -317,12 +338,14 @@ FROM dim_customers c LEFT JOIN (
   LEFT JOIN dim_date d ON f.date_key = d.date_key
   GROUP BY f.debtor_customer_key
 ) a ON c.customer_key = a.debtor_customer_key
-""")
+"""
+MODELS["mart_customer_metrics"] = (["dim_customers", "fact_transactions", "fact_transaction_details",
+                                    "dim_date"], MART_CUSTOMER_METRICS_SQL)
 
 _N_V = "(SELECT count(DISTINCT transaction_id) AS n, CAST(sum(transaction_amount) AS DECIMAL(38,9)) AS v " \
        "FROM fact_transactions)"
 
-MODELS["mart_refund_dispute_metrics"] = (["fact_transactions", "stg_refunds", "stg_disputes"], f"""
+MART_REFUND_DISPUTE_METRICS_SQL = f"""
 SELECT r.total_refunds_count, r.total_refund_amount, r.avg_refund_amount, r.max_refund_amount, r.min_refund_amount,
        d.total_disputes_count, d.total_dispute_amount, d.avg_dispute_amount, d.max_dispute_amount,
        d.min_dispute_amount,
@@ -338,14 +361,15 @@ FROM {_N_V} x,
   (SELECT count(*) AS total_disputes_count, CAST(sum(amount) AS DECIMAL(38,9)) AS total_dispute_amount,
           {_avg9('amount')} AS avg_dispute_amount, CAST(max(amount) AS DECIMAL(38,9)) AS max_dispute_amount,
           CAST(min(amount) AS DECIMAL(38,9)) AS min_dispute_amount FROM stg_disputes) d
-""")
+"""
+MODELS["mart_refund_dispute_metrics"] = (["fact_transactions", "stg_refunds", "stg_disputes"], MART_REFUND_DISPUTE_METRICS_SQL)
 
 
 def _fee_sum(t: str) -> str:
     return f"CAST(sum(CASE WHEN fee_type = '{t}' THEN amount ELSE 0 END) AS DECIMAL(38,9))"
 
 
-MODELS["mart_fee_metrics"] = (["fact_transactions", "stg_fees"], f"""
+MART_FEE_METRICS_SQL = f"""
 SELECT f.total_fees_collected, f.total_fee_records, f.transaction_fees, f.service_fees, f.processing_fees,
        f.monthly_fees, f.penalty_fees,
        {_round2_div('f.total_fees_collected', 'x.n', decimal=True)} AS avg_fee_per_transaction,
@@ -358,14 +382,15 @@ FROM {_N_V} x,
           {_fee_sum('PROCESSING_FEE')} AS processing_fees, {_fee_sum('MONTHLY_FEE')} AS monthly_fees,
           {_fee_sum('PENALTY_FEE')} AS penalty_fees
    FROM stg_fees) f
-""")
+"""
+MODELS["mart_fee_metrics"] = (["fact_transactions", "stg_fees"], MART_FEE_METRICS_SQL)
 
 
 def _status_count(s: str) -> str:
     return f"CAST(sum(CASE WHEN payout_status = '{s}' THEN 1 ELSE 0 END) AS BIGINT)"
 
 
-MODELS["customer_payout_frequency"] = (["fact_payouts", "dim_customers", "dim_date"], f"""
+CUSTOMER_PAYOUT_FREQUENCY_SQL = f"""
 SELECT c.customer_id, c.customer_type, a.customer_payout_count, a.customer_total_payout_amount,
        a.customer_avg_payout_amount, a.customer_last_payout_date
 FROM (
@@ -375,11 +400,12 @@ FROM (
   FROM fact_payouts p LEFT JOIN dim_date d ON p.date_key = d.date_key
   GROUP BY p.recipient_customer_key
 ) a LEFT JOIN dim_customers c ON a.recipient_customer_key = c.customer_key
-""")
+"""
+MODELS["customer_payout_frequency"] = (["fact_payouts", "dim_customers", "dim_date"], CUSTOMER_PAYOUT_FREQUENCY_SQL)
 
 _DAYS = f"date_diff('day', {_utc_date('scheduled_at')}, {_utc_date('executed_at')})"
 
-MODELS["mart_payout_metrics"] = (["fact_payouts", "dim_customers"], f"""
+MART_PAYOUT_METRICS_SQL = f"""
 SELECT p.total_payouts_count, p.completed_payouts_count, p.scheduled_payouts_count, p.processing_payouts_count,
        p.failed_payouts_count, p.cancelled_payouts_count, p.total_payout_amount, p.completed_payout_amount,
        p.pending_payout_amount, p.avg_payout_amount, p.max_payout_amount, p.min_payout_amount,
@@ -411,7 +437,8 @@ FROM (
   FROM (SELECT recipient_customer_key, count(*) AS n FROM fact_payouts
         WHERE recipient_customer_key IN (SELECT customer_key FROM dim_customers) GROUP BY 1)
 ) c
-""")
+"""
+MODELS["mart_payout_metrics"] = (["fact_payouts", "dim_customers"], MART_PAYOUT_METRICS_SQL)
 
 # ---------------------------------------------------------------- reports
 
@@ -428,88 +455,110 @@ def _one_row_stats(source: str, count_name: str, amount: str, sum_name: str, avg
             f"{_avg9(amount)} AS {avg_name} FROM {source}")
 
 
-QUERIES: dict[str, tuple[list[str], str]] = {
-    "fees_per_transaction": (["fact_transactions", "stg_fees"], """
+FEES_PER_TRANSACTION_SQL = """
 SELECT f.transaction_id, f.transaction_amount, CAST(coalesce(s.t, 0) AS DECIMAL(38,9)) AS total_fees_for_transaction
 FROM fact_transactions f LEFT JOIN (SELECT transaction_id, sum(amount) AS t FROM stg_fees GROUP BY 1) s
   ON f.transaction_id = s.transaction_id
-"""),
-    "fee_type_breakdown": (["stg_fees"], f"""
+"""
+
+FEE_TYPE_BREAKDOWN_SQL = f"""
 SELECT fee_type, count(*) AS fee_count, CAST(sum(amount) AS DECIMAL(38,9)) AS fee_amount_total,
        {_avg9('amount')} AS avg_fee_amount, CAST(max(amount) AS DECIMAL(38,9)) AS max_fee_amount,
        CAST(min(amount) AS DECIMAL(38,9)) AS min_fee_amount
 FROM stg_fees GROUP BY fee_type
-"""),
-    "dispute_reason_breakdown": (["stg_disputes"], f"""
+"""
+
+DISPUTE_REASON_BREAKDOWN_SQL = f"""
 SELECT reason AS dispute_reason, count(*) AS dispute_count, CAST(sum(amount) AS DECIMAL(38,9)) AS dispute_amount,
        {_pct('count(*)', '(SELECT count(*) FROM stg_disputes)')} AS reason_percentage
 FROM stg_disputes WHERE reason IS NOT NULL GROUP BY reason ORDER BY dispute_count DESC
-"""),
-    "customers_by_type": (["stg_customers"], """
+"""
+
+CUSTOMERS_BY_TYPE_SQL = """
 SELECT customer_type, count(*) AS customer_count FROM stg_customers GROUP BY 1 ORDER BY 2 DESC
-"""),
-    "customers_by_kyc": (["stg_customers"], """
+"""
+
+CUSTOMERS_BY_KYC_SQL = """
 SELECT kyc_status, count(*) AS customer_count FROM stg_customers GROUP BY 1 ORDER BY 2 DESC
-"""),
-    "unverified_customers": (["stg_customers"], """
+"""
+
+UNVERIFIED_CUSTOMERS_SQL = """
 SELECT customer_id, email, kyc_status FROM stg_customers WHERE kyc_status <> 'VERIFIED'
 ORDER BY created_at ASC NULLS FIRST
-"""),
-    "methods_by_type": (["stg_payment_methods"], """
+"""
+
+METHODS_BY_TYPE_SQL = """
 SELECT method_type, count(*) AS method_count FROM stg_payment_methods GROUP BY 1 ORDER BY 2 DESC
-"""),
-    "default_methods": (["stg_payment_methods"], """
+"""
+
+DEFAULT_METHODS_SQL = """
 SELECT customer_id, payment_method_id, method_type FROM stg_payment_methods WHERE is_default
-"""),
-    "transactions_by_status": (["stg_transactions"], _group_stats(
+"""
+
+TRANSACTIONS_BY_STATUS_SQL = _group_stats(
         "stg_transactions", "status", "transaction_count", "amount", "total_amount", "avg_amount",
-        "transaction_count DESC")),
-    "transaction_volume": (["stg_transactions"], f"""
+        "transaction_count DESC")
+
+TRANSACTION_VOLUME_SQL = f"""
 SELECT count(*) AS total_transactions, CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount,
        {_avg9('amount')} AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount
 FROM stg_transactions
-"""),
-    "transactions_by_debtor": (["stg_transactions"], _group_stats(
+"""
+
+TRANSACTIONS_BY_DEBTOR_SQL = _group_stats(
         "stg_transactions", "debtor_customer_id", "transaction_count", "amount", "total_sent", "avg_sent",
-        "total_sent DESC NULLS LAST")),
-    "ledger_structure": (["stg_transaction_legs"], """
+        "total_sent DESC NULLS LAST")
+
+LEDGER_STRUCTURE_SQL = """
 SELECT transaction_id, direction, amount, total_debit, total_credit, is_balanced, count(*) AS leg_count
 FROM stg_transaction_legs GROUP BY ALL ORDER BY transaction_id
-"""),
-    "ledger_balance_status": (["stg_transaction_legs"], """
+"""
+
+LEDGER_BALANCE_STATUS_SQL = """
 SELECT DISTINCT transaction_id, total_debit, total_credit, CAST(abs(total_debit - total_credit) AS DECIMAL(38,9))
        AS difference, CASE WHEN total_debit = total_credit THEN 'BALANCED' ELSE 'UNBALANCED' END AS accounting_status
 FROM stg_transaction_legs ORDER BY difference DESC
-"""),
-    "ledger_leg_anomalies": (["stg_transaction_legs"], """
+"""
+
+LEDGER_LEG_ANOMALIES_SQL = """
 SELECT transaction_id, count(DISTINCT direction) AS direction_count, count(*) AS total_legs
 FROM stg_transaction_legs GROUP BY 1 HAVING count(DISTINCT direction) <> 2 OR count(*) <> 2
-"""),
-    "refund_stats": (["stg_refunds"], _one_row_stats("stg_refunds", "total_refunds", "amount",
-                                                     "total_refund_amount", "avg_refund_amount")),
-    "refunds_by_status": (["stg_refunds"], _group_stats(
-        "stg_refunds", "status", "refund_count", "amount", "total_amount", None, "refund_count DESC")),
-    "dispute_stats": (["stg_disputes"], _one_row_stats("stg_disputes", "total_disputes", "amount",
-                                                       "total_dispute_amount", "avg_dispute_amount")),
-    "disputes_by_status": (["stg_disputes"], _group_stats(
-        "stg_disputes", "status", "dispute_count", "amount", "total_amount", None, "dispute_count DESC")),
-    "fee_stats": (["stg_fees"], _one_row_stats("stg_fees", "total_fees", "amount", "total_fee_amount",
-                                               "avg_fee_amount")),
-    "fees_by_type": (["stg_fees"], _group_stats(
-        "stg_fees", "fee_type", "fee_count", "amount", "total_amount", "avg_amount", "total_amount DESC NULLS LAST")),
-    "active_customers": (["dim_customers"], """
+"""
+
+REFUND_STATS_SQL = _one_row_stats("stg_refunds", "total_refunds", "amount",
+                                                     "total_refund_amount", "avg_refund_amount")
+
+REFUNDS_BY_STATUS_SQL = _group_stats(
+        "stg_refunds", "status", "refund_count", "amount", "total_amount", None, "refund_count DESC")
+
+DISPUTE_STATS_SQL = _one_row_stats("stg_disputes", "total_disputes", "amount",
+                                                       "total_dispute_amount", "avg_dispute_amount")
+
+DISPUTES_BY_STATUS_SQL = _group_stats(
+        "stg_disputes", "status", "dispute_count", "amount", "total_amount", None, "dispute_count DESC")
+
+FEE_STATS_SQL = _one_row_stats("stg_fees", "total_fees", "amount", "total_fee_amount",
+                                               "avg_fee_amount")
+
+FEES_BY_TYPE_SQL = _group_stats(
+        "stg_fees", "fee_type", "fee_count", "amount", "total_amount", "avg_amount", "total_amount DESC NULLS LAST")
+
+ACTIVE_CUSTOMERS_SQL = """
 SELECT customer_id, customer_type, email, kyc_status FROM dim_customers WHERE is_active ORDER BY customer_id
-"""),
-    "verified_customers": (["dim_customers"], """
+"""
+
+VERIFIED_CUSTOMERS_SQL = """
 SELECT customer_id, customer_type, email FROM dim_customers WHERE is_kyc_verified ORDER BY customer_id
-"""),
-    "methods_with_customer": (["dim_payment_methods", "dim_customers"], """
+"""
+
+METHODS_WITH_CUSTOMER_SQL = """
 SELECT m.payment_method_key, m.payment_method_id, m.customer_id, m.method_type, m.is_default, c.customer_type,
        c.email
 FROM dim_payment_methods m LEFT JOIN dim_customers c ON m.customer_key = c.customer_key
 ORDER BY m.customer_id, m.created_at
-"""),
-    "transactions_in_context": (["fact_transactions", "dim_date", "dim_customers", "dim_payment_methods"], """
+"""
+
+TRANSACTIONS_IN_CONTEXT_SQL = """
 SELECT f.transaction_key, f.transaction_id, d.calendar_date, dc.customer_id AS debtor_id,
        cc.customer_id AS creditor_id, m.method_type, f.transaction_amount, f.currency, f.transaction_status
 FROM fact_transactions f
@@ -518,71 +567,83 @@ LEFT JOIN dim_customers dc ON f.debtor_customer_key = dc.customer_key
 LEFT JOIN dim_customers cc ON f.creditor_customer_key = cc.customer_key
 LEFT JOIN dim_payment_methods m ON f.payment_method_key = m.payment_method_key
 ORDER BY d.calendar_date DESC NULLS LAST
-"""),
-    "volume_by_date": (["fact_transactions", "dim_date"], f"""
+"""
+
+VOLUME_BY_DATE_SQL = f"""
 SELECT d.calendar_date, d.day_name, count(*) AS transaction_count,
        CAST(sum(f.transaction_amount) AS DECIMAL(38,9)) AS total_amount, {_avg9('f.transaction_amount')} AS avg_amount
 FROM fact_transactions f LEFT JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY d.calendar_date, d.day_name ORDER BY d.calendar_date DESC NULLS LAST
-"""),
-    "volume_by_method": (["fact_transactions", "dim_payment_methods"], f"""
+"""
+
+VOLUME_BY_METHOD_SQL = f"""
 SELECT m.method_type, count(*) AS transaction_count,
        CAST(sum(f.transaction_amount) AS DECIMAL(38,9)) AS total_amount, {_avg9('f.transaction_amount')} AS avg_amount
 FROM fact_transactions f LEFT JOIN dim_payment_methods m ON f.payment_method_key = m.payment_method_key
 GROUP BY m.method_type ORDER BY total_amount DESC NULLS LAST
-"""),
-    "volume_by_customer": (["fact_transactions", "dim_customers"], f"""
+"""
+
+VOLUME_BY_CUSTOMER_SQL = f"""
 SELECT c.customer_id, c.customer_type, count(*) AS transaction_count,
        CAST(sum(f.transaction_amount) AS DECIMAL(38,9)) AS total_sent, {_avg9('f.transaction_amount')} AS avg_sent
 FROM fact_transactions f LEFT JOIN dim_customers c ON f.debtor_customer_key = c.customer_key
 GROUP BY c.customer_id, c.customer_type ORDER BY total_sent DESC NULLS LAST
-"""),
-    "transactions_with_refunds": (["fact_transaction_details"], f"""
+"""
+
+TRANSACTIONS_WITH_REFUNDS_SQL = f"""
 SELECT transaction_id, transaction_amount, refund_amount,
        {_share('refund_amount', 'transaction_amount')} AS refund_percentage, net_transaction_amount
 FROM fact_transaction_details WHERE refund_amount > 0 ORDER BY refund_amount DESC
-"""),
-    "transactions_with_disputes": (["fact_transaction_details"], f"""
+"""
+
+TRANSACTIONS_WITH_DISPUTES_SQL = f"""
 SELECT transaction_id, transaction_amount, dispute_amount,
        {_share('dispute_amount', 'transaction_amount')} AS dispute_percentage
 FROM fact_transaction_details WHERE dispute_amount > 0 ORDER BY dispute_amount DESC
-"""),
-    "transactions_with_fees": (["fact_transaction_details"], f"""
+"""
+
+TRANSACTIONS_WITH_FEES_SQL = f"""
 SELECT transaction_id, transaction_amount, fee_amount, {_share('fee_amount', 'transaction_amount')} AS fee_percentage,
        net_transaction_amount
 FROM fact_transaction_details WHERE fee_amount > 0 ORDER BY fee_amount DESC
-"""),
-    "net_transaction_impact": (["fact_transaction_details"], f"""
+"""
+
+NET_TRANSACTION_IMPACT_SQL = f"""
 SELECT *, {_share('total_refunds', 'gross_amount')} AS refund_rate, {_share('total_fees', 'gross_amount')} AS fee_rate
 FROM (SELECT count(*) AS total_transactions, CAST(sum(transaction_amount) AS DECIMAL(38,9)) AS gross_amount,
              CAST(sum(refund_amount) AS DECIMAL(38,9)) AS total_refunds,
              CAST(sum(fee_amount) AS DECIMAL(38,9)) AS total_fees,
              CAST(sum(net_transaction_amount) AS DECIMAL(38,9)) AS net_amount
       FROM fact_transaction_details)
-"""),
-    "payouts_in_context": (["fact_payouts", "dim_date", "dim_customers"], """
+"""
+
+PAYOUTS_IN_CONTEXT_SQL = """
 SELECT p.payout_key, p.payout_id, d.calendar_date, c.customer_id, c.customer_type, p.payout_amount, p.currency,
        p.payout_status, p.scheduled_at, p.executed_at
 FROM fact_payouts p LEFT JOIN dim_date d ON p.date_key = d.date_key
 LEFT JOIN dim_customers c ON p.recipient_customer_key = c.customer_key
 ORDER BY d.calendar_date DESC NULLS LAST
-"""),
-    "payouts_by_date": (["fact_payouts", "dim_date"], f"""
+"""
+
+PAYOUTS_BY_DATE_SQL = f"""
 SELECT d.calendar_date, count(*) AS payout_count, CAST(sum(p.payout_amount) AS DECIMAL(38,9)) AS total_payout,
        {_avg9('p.payout_amount')} AS avg_payout
 FROM fact_payouts p LEFT JOIN dim_date d ON p.date_key = d.date_key
 GROUP BY d.calendar_date ORDER BY d.calendar_date DESC NULLS LAST
-"""),
-    "payouts_by_customer": (["fact_payouts", "dim_customers"], f"""
+"""
+
+PAYOUTS_BY_CUSTOMER_SQL = f"""
 SELECT c.customer_id, c.customer_type, count(*) AS payout_count,
        CAST(sum(p.payout_amount) AS DECIMAL(38,9)) AS total_payout, {_avg9('p.payout_amount')} AS avg_payout
 FROM fact_payouts p LEFT JOIN dim_customers c ON p.recipient_customer_key = c.customer_key
 GROUP BY c.customer_id, c.customer_type ORDER BY total_payout DESC NULLS LAST
-"""),
-    "payouts_by_status": (["fact_payouts"], _group_stats(
+"""
+
+PAYOUTS_BY_STATUS_SQL = _group_stats(
         "fact_payouts", "payout_status", "payout_count", "payout_amount", "total_amount", None,
-        "payout_count DESC")),
-    "customer_activity": (["dim_customers", "fact_transactions", "fact_payouts"], """
+        "payout_count DESC")
+
+CUSTOMER_ACTIVITY_SQL = """
 SELECT c.customer_id, c.customer_type, c.kyc_status, c.is_active, coalesce(t.n, 0) AS transaction_count,
        t.s AS total_sent, coalesce(p.n, 0) AS payout_count, p.s AS total_payouts
 FROM dim_customers c
@@ -591,8 +652,9 @@ LEFT JOIN (SELECT debtor_customer_key AS k, count(*) AS n, CAST(sum(transaction_
 LEFT JOIN (SELECT recipient_customer_key AS k, count(*) AS n, CAST(sum(payout_amount) AS DECIMAL(38,9)) AS s
            FROM fact_payouts GROUP BY 1) p ON c.customer_key = p.k
 ORDER BY total_sent DESC NULLS LAST
-"""),
-    "monthly_revenue": (["fact_transaction_details", "fact_transactions", "dim_date"], """
+"""
+
+MONTHLY_REVENUE_SQL = """
 SELECT d.year, d.month, d.month_name, count(*) AS transaction_count,
        CAST(sum(t.transaction_amount) AS DECIMAL(38,9)) AS gross_revenue,
        CAST(sum(t.refund_amount) AS DECIMAL(38,9)) AS refunds, CAST(sum(t.fee_amount) AS DECIMAL(38,9)) AS fees,
@@ -601,23 +663,68 @@ FROM fact_transaction_details t
 LEFT JOIN fact_transactions f ON t.transaction_key = f.transaction_key
 LEFT JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY d.year, d.month, d.month_name ORDER BY d.year NULLS FIRST, d.month NULLS FIRST
-"""),
-    "customer_key_metrics": (["dim_customers"], """
+"""
+
+CUSTOMER_KEY_METRICS_SQL = """
 SELECT count(*) AS total_customers, count(*) FILTER (WHERE is_active) AS active_customers,
        count(*) FILTER (WHERE is_kyc_verified) AS verified_customers
 FROM dim_customers
-"""),
-    "transaction_key_metrics": (["fact_transactions"], f"""
+"""
+
+TRANSACTION_KEY_METRICS_SQL = f"""
 SELECT count(*) AS total_transactions, CAST(sum(transaction_amount) AS DECIMAL(38,9)) AS total_volume,
        {_avg9('transaction_amount')} AS avg_transaction, min(transaction_amount) AS min_transaction,
        max(transaction_amount) AS max_transaction
 FROM fact_transactions
-"""),
-    "method_key_metrics": (["dim_payment_methods"], """
+"""
+
+METHOD_KEY_METRICS_SQL = """
 SELECT count(*) AS total_methods, count(DISTINCT customer_key) AS customers_with_methods,
        count(*) FILTER (WHERE is_default) AS default_methods
 FROM dim_payment_methods
-"""),
+"""
+
+QUERIES: dict[str, tuple[list[str], str]] = {
+    "fees_per_transaction": (["fact_transactions", "stg_fees"], FEES_PER_TRANSACTION_SQL),
+    "fee_type_breakdown": (["stg_fees"], FEE_TYPE_BREAKDOWN_SQL),
+    "dispute_reason_breakdown": (["stg_disputes"], DISPUTE_REASON_BREAKDOWN_SQL),
+    "customers_by_type": (["stg_customers"], CUSTOMERS_BY_TYPE_SQL),
+    "customers_by_kyc": (["stg_customers"], CUSTOMERS_BY_KYC_SQL),
+    "unverified_customers": (["stg_customers"], UNVERIFIED_CUSTOMERS_SQL),
+    "methods_by_type": (["stg_payment_methods"], METHODS_BY_TYPE_SQL),
+    "default_methods": (["stg_payment_methods"], DEFAULT_METHODS_SQL),
+    "transactions_by_status": (["stg_transactions"], TRANSACTIONS_BY_STATUS_SQL),
+    "transaction_volume": (["stg_transactions"], TRANSACTION_VOLUME_SQL),
+    "transactions_by_debtor": (["stg_transactions"], TRANSACTIONS_BY_DEBTOR_SQL),
+    "ledger_structure": (["stg_transaction_legs"], LEDGER_STRUCTURE_SQL),
+    "ledger_balance_status": (["stg_transaction_legs"], LEDGER_BALANCE_STATUS_SQL),
+    "ledger_leg_anomalies": (["stg_transaction_legs"], LEDGER_LEG_ANOMALIES_SQL),
+    "refund_stats": (["stg_refunds"], REFUND_STATS_SQL),
+    "refunds_by_status": (["stg_refunds"], REFUNDS_BY_STATUS_SQL),
+    "dispute_stats": (["stg_disputes"], DISPUTE_STATS_SQL),
+    "disputes_by_status": (["stg_disputes"], DISPUTES_BY_STATUS_SQL),
+    "fee_stats": (["stg_fees"], FEE_STATS_SQL),
+    "fees_by_type": (["stg_fees"], FEES_BY_TYPE_SQL),
+    "active_customers": (["dim_customers"], ACTIVE_CUSTOMERS_SQL),
+    "verified_customers": (["dim_customers"], VERIFIED_CUSTOMERS_SQL),
+    "methods_with_customer": (["dim_payment_methods", "dim_customers"], METHODS_WITH_CUSTOMER_SQL),
+    "transactions_in_context": (["fact_transactions", "dim_date", "dim_customers", "dim_payment_methods"], TRANSACTIONS_IN_CONTEXT_SQL),
+    "volume_by_date": (["fact_transactions", "dim_date"], VOLUME_BY_DATE_SQL),
+    "volume_by_method": (["fact_transactions", "dim_payment_methods"], VOLUME_BY_METHOD_SQL),
+    "volume_by_customer": (["fact_transactions", "dim_customers"], VOLUME_BY_CUSTOMER_SQL),
+    "transactions_with_refunds": (["fact_transaction_details"], TRANSACTIONS_WITH_REFUNDS_SQL),
+    "transactions_with_disputes": (["fact_transaction_details"], TRANSACTIONS_WITH_DISPUTES_SQL),
+    "transactions_with_fees": (["fact_transaction_details"], TRANSACTIONS_WITH_FEES_SQL),
+    "net_transaction_impact": (["fact_transaction_details"], NET_TRANSACTION_IMPACT_SQL),
+    "payouts_in_context": (["fact_payouts", "dim_date", "dim_customers"], PAYOUTS_IN_CONTEXT_SQL),
+    "payouts_by_date": (["fact_payouts", "dim_date"], PAYOUTS_BY_DATE_SQL),
+    "payouts_by_customer": (["fact_payouts", "dim_customers"], PAYOUTS_BY_CUSTOMER_SQL),
+    "payouts_by_status": (["fact_payouts"], PAYOUTS_BY_STATUS_SQL),
+    "customer_activity": (["dim_customers", "fact_transactions", "fact_payouts"], CUSTOMER_ACTIVITY_SQL),
+    "monthly_revenue": (["fact_transaction_details", "fact_transactions", "dim_date"], MONTHLY_REVENUE_SQL),
+    "customer_key_metrics": (["dim_customers"], CUSTOMER_KEY_METRICS_SQL),
+    "transaction_key_metrics": (["fact_transactions"], TRANSACTION_KEY_METRICS_SQL),
+    "method_key_metrics": (["dim_payment_methods"], METHOD_KEY_METRICS_SQL),
 }
 
 
@@ -662,130 +769,175 @@ def names() -> list[str]:
 
 
 # ---------------------------------------------------------------- quality checks
-
-def _quality_lists():
-    from paylake.functions import values as V
-    from paylake.plans import quality as Q
-
-    return V, Q
+# The checks are stated once, in the suite's lists; each statement below
+# unions one SELECT per listed column or relationship.
 
 
 def _union_all(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def _check_queries() -> dict[str, tuple[list[str], str]]:
-    V, Q = _quality_lists()
-    out: dict[str, tuple[list[str], str]] = {}
-    models_of = sorted({m for m in Q.REQUIRED_COLUMNS})
-    out["check_not_null"] = (models_of, _union_all([
-        f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM {m}"
-        for m, cols in Q.REQUIRED_COLUMNS.items() for c in cols]))
-    out["check_unique_keys"] = (sorted({m for m, _ in Q.UNIQUE_KEYS}), _union_all([
-        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
-        f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for m, c in Q.UNIQUE_KEYS]))
-    out["check_accepted_values"] = (sorted({m for m, _ in V.ACCEPTED_VALUES}), _union_all([
-        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {m} "
-        f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(v) for v in vals)}) "
-        f"GROUP BY CAST({c} AS VARCHAR)" for (m, c), vals in V.ACCEPTED_VALUES.items()]))
-    out["check_relationships"] = (sorted({r[0] for r in Q.RELATIONSHIPS} | {r[2] for r in Q.RELATIONSHIPS}),
-                                  _union_all([
-        f"SELECT '{ch}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {ch} "
-        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {c}"
-        for ch, c, p, pc in Q.RELATIONSHIPS]))
-    out["check_forbidden_values"] = (sorted({m for m, _, _ in V.FORBIDDEN_VALUES}), _union_all([
-        f"SELECT '{m}' AS model, '{c}' AS column_name, '{v}' AS value, count(*) FILTER (WHERE {c} = '{v}') "
-        f"AS failing_rows FROM {m}" for m, c, v in V.FORBIDDEN_VALUES]))
-    out["check_self_transfer"] = (["stg_transactions"], """
+def _not_in(values) -> str:
+    return ", ".join(repr(v) for v in values)
+
+
+CHECK_NOT_NULL_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM {m}"
+    for m, cols in Q.REQUIRED_COLUMNS.items() for c in cols])
+
+CHECK_UNIQUE_KEYS_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for m, c in Q.UNIQUE_KEYS])
+
+CHECK_ACCEPTED_VALUES_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {m} "
+    f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({_not_in(vals)}) "
+    f"GROUP BY CAST({c} AS VARCHAR)" for (m, c), vals in V.ACCEPTED_VALUES.items()])
+
+CHECK_RELATIONSHIPS_SQL = _union_all([
+    f"SELECT '{ch}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM {ch} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {c}"
+    for ch, c, p, pc in Q.RELATIONSHIPS])
+
+CHECK_FORBIDDEN_VALUES_SQL = _union_all([
+    f"SELECT '{m}' AS model, '{c}' AS column_name, '{v}' AS value, count(*) FILTER (WHERE {c} = '{v}') "
+    f"AS failing_rows FROM {m}" for m, c, v in V.FORBIDDEN_VALUES])
+
+CHECK_SELF_TRANSFER_SQL = """
 SELECT transaction_id, debtor_customer_id, creditor_customer_id FROM stg_transactions
-WHERE debtor_customer_id = creditor_customer_id""")
-    out["check_leg_count"] = (["stg_transaction_legs"], """
-SELECT transaction_id, count(*) AS leg_count FROM stg_transaction_legs GROUP BY 1 HAVING count(*) <> 2""")
-    out["check_ledger_balance"] = (["stg_transaction_legs"], """
+WHERE debtor_customer_id = creditor_customer_id"""
+
+CHECK_LEG_COUNT_SQL = """
+SELECT transaction_id, count(*) AS leg_count FROM stg_transaction_legs GROUP BY 1 HAVING count(*) <> 2"""
+
+CHECK_LEDGER_BALANCE_SQL = """
 SELECT DISTINCT transaction_id, total_debit, total_credit, is_balanced FROM stg_transaction_legs
-WHERE abs(total_debit - total_credit) > 0.01 OR NOT is_balanced""")
-    out["check_net_amount"] = (["fact_transaction_details"], """
+WHERE abs(total_debit - total_credit) > 0.01 OR NOT is_balanced"""
+
+CHECK_NET_AMOUNT_SQL = """
 SELECT transaction_id, net_transaction_amount, calculated_net,
        CAST(net_transaction_amount - calculated_net AS DECIMAL(38,9)) AS difference
 FROM (SELECT transaction_id, net_transaction_amount,
              CAST(transaction_amount - refund_amount - fee_amount AS DECIMAL(38,9)) AS calculated_net
       FROM fact_transaction_details)
-WHERE abs(net_transaction_amount - calculated_net) > 0.01""")
-    out["check_completeness"] = (sorted({a for a, _, _ in Q.COMPLETENESS} | {b for _, b, _ in Q.COMPLETENESS}),
-                                 _union_all([
-        f"SELECT '{up}' AS model, CAST({k} AS VARCHAR) AS missing_id FROM {up} "
-        f"WHERE {k} NOT IN (SELECT {k} FROM {down} WHERE {k} IS NOT NULL)" for up, down, k in Q.COMPLETENESS]))
-    positive = [f"SELECT '{m}' AS model, {k} AS row_id, CAST(amount AS DECIMAL(38,9)) AS amount FROM {m} "
-                f"WHERE amount <= 0" for m, k in Q.MONEY_TABLES]
-    positive.append("SELECT 'stg_transaction_legs' AS model, concat_ws('|', transaction_id, direction, currency) "
-                    "AS row_id, CAST(amount AS DECIMAL(38,9)) AS amount FROM stg_transaction_legs WHERE amount <= 0")
-    out["check_positive_amounts"] = (sorted({m for m, _ in Q.MONEY_TABLES} | {"stg_transaction_legs"}),
-                                     _union_all(positive))
-    from paylake.sources.schemas import CDC_TABLES, NATURAL_KEYS
-    out["check_duplicate_rate"] = ([], _union_all([
-        f"SELECT 'raw_{e}' AS table_name, count(*) AS rows, count(DISTINCT {NATURAL_KEYS[e]}) AS distinct_keys, "
-        f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 1.0 - CAST(count(DISTINCT {NATURAL_KEYS[e]}) AS DOUBLE) / "
-        f"CAST(count(*) AS DOUBLE) END AS duplicate_rate, "
-        f"CASE WHEN count(*) = 0 THEN false ELSE 1.0 - CAST(count(DISTINCT {NATURAL_KEYS[e]}) AS DOUBLE) / "
-        f"CAST(count(*) AS DOUBLE) > 0.05 END AS exceeds_threshold FROM raw_{e}" for e in CDC_TABLES]))
-    build_models = ["stg_customers", "stg_payment_methods", "stg_transactions", "stg_transaction_legs",
-                    "stg_refunds", "stg_disputes", "stg_fees", "stg_mandates", "stg_payouts", "dim_customers",
-                    "dim_payment_methods", "dim_date", "fact_transactions", "fact_transaction_details",
-                    "fact_payouts", "mart_transaction_metrics", "mart_customer_metrics",
-                    "mart_refund_dispute_metrics", "mart_fee_metrics", "mart_payout_metrics"]
-    out["warehouse_build"] = (build_models, _union_all(
-        [f"SELECT '{m}' AS model, count(*) AS row_count FROM {m}" for m in build_models]
-        + ["SELECT 'kpi_summary' AS model, CAST(count(*) > 0 AS BIGINT) AS row_count FROM mart_transaction_metrics"]))
-    report = []
-    for m, cols in Q.REQUIRED_COLUMNS.items():
-        report += [f"SELECT 'not_null__{m}__{c}' AS check_name, '{m}' AS model, "
-                   f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {m}" for c in cols]
-    report += [f"SELECT 'unique__{m}__{c}', '{m}', count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL "
-               f"GROUP BY {c} HAVING count(*) > 1)" for m, c in Q.UNIQUE_KEYS]
-    report += [f"SELECT 'accepted_values__{m}__{c}', '{m}', count(DISTINCT CAST({c} AS VARCHAR)) FROM {m} "
-               f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(v) for v in vals)})"
-               for (m, c), vals in V.ACCEPTED_VALUES.items()]
-    report += [f"SELECT 'relationships__{ch}__{c}', '{ch}', count(*) FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN "
-               f"(SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)" for ch, c, p, pc in Q.RELATIONSHIPS]
-    report += [f"SELECT 'forbidden_value__{m}__{c}', '{m}', count(*) FILTER (WHERE {c} = '{v}') FROM {m}"
-               for m, c, v in V.FORBIDDEN_VALUES]
-    report.append("SELECT 'self_transfer__stg_transactions__debtor_customer_id', 'stg_transactions', count(*) "
-                  "FROM stg_transactions WHERE debtor_customer_id = creditor_customer_id")
-    out["quality_report"] = (build_models, "SELECT check_name, model, failures, CASE WHEN failures = 0 THEN 'pass' "
-                             "ELSE 'error' END AS status FROM (\n" + _union_all(report) + "\n)")
-    return out
-
-
-QUERIES.update(_check_queries())
-
+WHERE abs(net_transaction_amount - calculated_net) > 0.01"""
+
+CHECK_COMPLETENESS_SQL = _union_all([
+    f"SELECT '{up}' AS model, CAST({k} AS VARCHAR) AS missing_id FROM {up} "
+    f"WHERE {k} NOT IN (SELECT {k} FROM {down} WHERE {k} IS NOT NULL)" for up, down, k in Q.COMPLETENESS])
+
+CHECK_POSITIVE_AMOUNTS_SQL = _union_all(
+    [f"SELECT '{m}' AS model, {k} AS row_id, CAST(amount AS DECIMAL(38,9)) AS amount FROM {m} WHERE amount <= 0"
+     for m, k in Q.MONEY_TABLES]
+    + ["SELECT 'stg_transaction_legs' AS model, concat_ws('|', transaction_id, direction, currency) AS row_id, "
+       "CAST(amount AS DECIMAL(38,9)) AS amount FROM stg_transaction_legs WHERE amount <= 0"])
+
+
+def _rate(e: str) -> str:
+    key = NATURAL_KEYS[e]
+    return f"1.0 - CAST(count(DISTINCT {key}) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
+
+
+CHECK_DUPLICATE_RATE_SQL = _union_all([
+    f"SELECT 'raw_{e}' AS table_name, count(*) AS rows, count(DISTINCT {NATURAL_KEYS[e]}) AS distinct_keys, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE {_rate(e)} END AS duplicate_rate, "
+    f"CASE WHEN count(*) = 0 THEN false ELSE {_rate(e)} > 0.05 END AS exceeds_threshold FROM raw_{e}"
+    for e in CDC_TABLES])
+
+# Models written by the build, in build order (the KPI row is counted from the daily mart).
+BUILD_MODELS = ["stg_customers", "stg_payment_methods", "stg_transactions", "stg_transaction_legs", "stg_refunds",
+                "stg_disputes", "stg_fees", "stg_mandates", "stg_payouts", "dim_customers", "dim_payment_methods",
+                "dim_date", "fact_transactions", "fact_transaction_details", "fact_payouts",
+                "mart_transaction_metrics", "mart_customer_metrics", "mart_refund_dispute_metrics",
+                "mart_fee_metrics", "mart_payout_metrics"]
+
+WAREHOUSE_BUILD_SQL = _union_all(
+    [f"SELECT '{m}' AS model, count(*) AS row_count FROM {m}" for m in BUILD_MODELS]
+    + ["SELECT 'kpi_summary' AS model, CAST(count(*) > 0 AS BIGINT) AS row_count FROM mart_transaction_metrics"])
+
+QUALITY_REPORT_SQL = (
+    "SELECT check_name, model, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status FROM (\n"
+    + _union_all(
+        [f"SELECT 'not_null__{m}__{c}' AS check_name, '{m}' AS model, count(*) FILTER (WHERE {c} IS NULL) "
+         f"AS failures FROM {m}" for m, cols in Q.REQUIRED_COLUMNS.items() for c in cols]
+        + [f"SELECT 'unique__{m}__{c}', '{m}', count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL "
+           f"GROUP BY {c} HAVING count(*) > 1)" for m, c in Q.UNIQUE_KEYS]
+        + [f"SELECT 'accepted_values__{m}__{c}', '{m}', count(DISTINCT CAST({c} AS VARCHAR)) FROM {m} "
+           f"WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({_not_in(vals)})"
+           for (m, c), vals in V.ACCEPTED_VALUES.items()]
+        + [f"SELECT 'relationships__{ch}__{c}', '{ch}', count(*) FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN "
+           f"(SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)" for ch, c, p, pc in Q.RELATIONSHIPS]
+        + [f"SELECT 'forbidden_value__{m}__{c}', '{m}', count(*) FILTER (WHERE {c} = '{v}') FROM {m}"
+           for m, c, v in V.FORBIDDEN_VALUES]
+        + ["SELECT 'self_transfer__stg_transactions__debtor_customer_id', 'stg_transactions', count(*) "
+           "FROM stg_transactions WHERE debtor_customer_id = creditor_customer_id"])
+    + "\n)")
 
 QUERIES.update({
-    "customer_list": (["stg_customers"], "SELECT * FROM stg_customers ORDER BY created_at DESC NULLS LAST"),
-    "methods_by_customer": (["stg_payment_methods"], """
+    "check_not_null": (sorted(Q.REQUIRED_COLUMNS), CHECK_NOT_NULL_SQL),
+    "check_unique_keys": (sorted({m for m, _ in Q.UNIQUE_KEYS}), CHECK_UNIQUE_KEYS_SQL),
+    "check_accepted_values": (sorted({m for m, _ in V.ACCEPTED_VALUES}), CHECK_ACCEPTED_VALUES_SQL),
+    "check_relationships": (sorted({r[0] for r in Q.RELATIONSHIPS} | {r[2] for r in Q.RELATIONSHIPS}),
+                            CHECK_RELATIONSHIPS_SQL),
+    "check_forbidden_values": (sorted({m for m, _, _ in V.FORBIDDEN_VALUES}), CHECK_FORBIDDEN_VALUES_SQL),
+    "check_self_transfer": (["stg_transactions"], CHECK_SELF_TRANSFER_SQL),
+    "check_leg_count": (["stg_transaction_legs"], CHECK_LEG_COUNT_SQL),
+    "check_ledger_balance": (["stg_transaction_legs"], CHECK_LEDGER_BALANCE_SQL),
+    "check_net_amount": (["fact_transaction_details"], CHECK_NET_AMOUNT_SQL),
+    "check_completeness": (sorted({a for a, _, _ in Q.COMPLETENESS} | {b for _, b, _ in Q.COMPLETENESS}),
+                           CHECK_COMPLETENESS_SQL),
+    "check_positive_amounts": (sorted({m for m, _ in Q.MONEY_TABLES} | {"stg_transaction_legs"}),
+                               CHECK_POSITIVE_AMOUNTS_SQL),
+    "check_duplicate_rate": ([], CHECK_DUPLICATE_RATE_SQL),
+    "warehouse_build": (BUILD_MODELS, WAREHOUSE_BUILD_SQL),
+    "quality_report": (BUILD_MODELS, QUALITY_REPORT_SQL),
+})
+
+
+CUSTOMER_LIST_SQL = "SELECT * FROM stg_customers ORDER BY created_at DESC NULLS LAST"
+
+METHODS_BY_CUSTOMER_SQL = """
 SELECT customer_id, payment_method_id, method_type, is_default, created_at FROM stg_payment_methods
-ORDER BY customer_id, created_at"""),
-    "transaction_list": (["stg_transactions"], """
+ORDER BY customer_id, created_at"""
+
+TRANSACTION_LIST_SQL = """
 SELECT transaction_id, debtor_customer_id, creditor_customer_id, amount, currency, status, created_at
-FROM stg_transactions ORDER BY created_at DESC NULLS LAST"""),
-    "refund_list": (["stg_refunds"], """
+FROM stg_transactions ORDER BY created_at DESC NULLS LAST"""
+
+REFUND_LIST_SQL = """
 SELECT refund_id, original_transaction_id, amount, currency, reason, status, created_at FROM stg_refunds
-ORDER BY created_at DESC NULLS LAST"""),
-    "dispute_list": (["stg_disputes"], """
+ORDER BY created_at DESC NULLS LAST"""
+
+DISPUTE_LIST_SQL = """
 SELECT dispute_id, transaction_id, amount, currency, reason, status, created_at FROM stg_disputes
-ORDER BY created_at DESC NULLS LAST"""),
-    "fee_list": (["stg_fees"], "SELECT * FROM stg_fees ORDER BY created_at DESC NULLS LAST"),
-    "customer_dimension_list": (["dim_customers"], "SELECT * FROM dim_customers ORDER BY created_at DESC NULLS LAST"),
-    "default_methods_dim": (["dim_payment_methods"], """
-SELECT customer_id, payment_method_id, method_type FROM dim_payment_methods WHERE is_default"""),
-    "transaction_detail_list": (["fact_transaction_details"], """
+ORDER BY created_at DESC NULLS LAST"""
+
+FEE_LIST_SQL = "SELECT * FROM stg_fees ORDER BY created_at DESC NULLS LAST"
+
+CUSTOMER_DIMENSION_LIST_SQL = "SELECT * FROM dim_customers ORDER BY created_at DESC NULLS LAST"
+
+DEFAULT_METHODS_DIM_SQL = """
+SELECT customer_id, payment_method_id, method_type FROM dim_payment_methods WHERE is_default"""
+
+TRANSACTION_DETAIL_LIST_SQL = """
 SELECT transaction_id, transaction_amount, refund_amount, dispute_amount, fee_amount, refund_count, dispute_count,
        fee_count, net_transaction_amount
-FROM fact_transaction_details ORDER BY transaction_id"""),
+FROM fact_transaction_details ORDER BY transaction_id"""
+
+QUERIES.update({
+    "customer_list": (["stg_customers"], CUSTOMER_LIST_SQL),
+    "methods_by_customer": (["stg_payment_methods"], METHODS_BY_CUSTOMER_SQL),
+    "transaction_list": (["stg_transactions"], TRANSACTION_LIST_SQL),
+    "refund_list": (["stg_refunds"], REFUND_LIST_SQL),
+    "dispute_list": (["stg_disputes"], DISPUTE_LIST_SQL),
+    "fee_list": (["stg_fees"], FEE_LIST_SQL),
+    "customer_dimension_list": (["dim_customers"], CUSTOMER_DIMENSION_LIST_SQL),
+    "default_methods_dim": (["dim_payment_methods"], DEFAULT_METHODS_DIM_SQL),
+    "transaction_detail_list": (["fact_transaction_details"], TRANSACTION_DETAIL_LIST_SQL),
 })
 
 
-MODELS["kpi_summary"] = (["mart_transaction_metrics", "mart_customer_metrics", "mart_refund_dispute_metrics",
-                          "mart_fee_metrics", "mart_payout_metrics"], f"""
+KPI_SUMMARY_SQL = f"""
 SELECT l.transaction_count, l.completed_transaction_count, l.failed_transaction_count, l.pending_transaction_count,
        l.total_transaction_amount, l.avg_transaction_amount, l.transaction_success_rate, l.transaction_failure_rate,
        c.total_customers, c.active_customers_30d, c.active_customers_90d, c.kyc_verified_customers,
@@ -813,15 +965,21 @@ FROM (SELECT * FROM mart_transaction_metrics ORDER BY calendar_date DESC NULLS L
              {_avg9('customer_lifetime_value')} AS avg_customer_lifetime_value
       FROM mart_customer_metrics) c,
      mart_refund_dispute_metrics r, mart_fee_metrics f, mart_payout_metrics p
-""")
+"""
+MODELS["kpi_summary"] = (["mart_transaction_metrics", "mart_customer_metrics", "mart_refund_dispute_metrics",
+                          "mart_fee_metrics", "mart_payout_metrics"], KPI_SUMMARY_SQL)
 
 
-QUERIES.update({
-    "ledger_currency_exposure": (["stg_transaction_legs"], """
+LEDGER_CURRENCY_EXPOSURE_SQL = """
 SELECT currency, direction, count(DISTINCT transaction_id) AS transaction_count, count(*) AS ledger_rows,
        CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount
-FROM stg_transaction_legs GROUP BY currency, direction ORDER BY currency NULLS FIRST, direction"""),
-    "mandates_by_status": (["stg_mandates"], """
+FROM stg_transaction_legs GROUP BY currency, direction ORDER BY currency NULLS FIRST, direction"""
+
+MANDATES_BY_STATUS_SQL = """
 SELECT status, count(*) AS mandate_count, count(DISTINCT customer_id) AS customer_count
-FROM stg_mandates GROUP BY status ORDER BY mandate_count DESC"""),
+FROM stg_mandates GROUP BY status ORDER BY mandate_count DESC"""
+
+QUERIES.update({
+    "ledger_currency_exposure": (["stg_transaction_legs"], LEDGER_CURRENCY_EXPOSURE_SQL),
+    "mandates_by_status": (["stg_mandates"], MANDATES_BY_STATUS_SQL),
 })
