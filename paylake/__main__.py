@@ -3,6 +3,7 @@
     python -m paylake build   --raw RAW --target OUT [--as-of 2026-02-01T00:00:00Z]
     python -m paylake quality --raw RAW --target OUT [--as-of ...] [--existing]
     python -m paylake query NAME --raw RAW [--output PATH [--overwrite]] [--show 20] [--as-of ...]
+    python -m paylake sql "SELECT ... FROM fact_transactions ..." (--raw RAW | --target OUT) [--as-of ...]
     python -m paylake list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
@@ -41,6 +42,13 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--output", default=None, help="write the result as Parquet here")
     q.add_argument("--overwrite", action="store_true", help="replace an existing --output")
     q.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    sql = sub.add_parser("sql", help="run Spark SQL over the models, registered as views")
+    sql.add_argument("statement")
+    source = sql.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help="build the models lazily from these raw tables")
+    source.add_argument("--target", help="read the models of an existing build")
+    sql.add_argument("--as-of", default=None)
+    sql.add_argument("--show", type=int, default=20)
     sub.add_parser("list")
     args = parser.parse_args(argv)
 
@@ -56,6 +64,15 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "build":
         jobs.warehouse_build(spark, args.raw, as_of=args.as_of, target=args.target).show(50, truncate=False)
+    elif args.command == "sql":
+        from paylake.plans.warehouse import Warehouse
+
+        if args.raw:
+            wh = jobs.warehouse(spark, args.raw, as_of=args.as_of)
+        else:
+            wh = Warehouse.from_build(spark, args.target, as_of=args.as_of)
+        wh.register_views()
+        spark.sql(args.statement).show(args.show, truncate=False)
     elif args.command == "quality":
         if args.existing:
             report = jobs.quality_report_for_build(spark, args.target)

@@ -135,6 +135,16 @@ class Warehouse:
             self._overrides[name] = df
         return df
 
+    def register_views(self, names: Collection[str] | None = None) -> list[str]:
+        """Expose the models (all by default) to ``spark.sql`` as temporary views of the same names.
+
+        Views are lazy: a SQL query builds only the models it reads, and
+        models shared by several views are built once per query plan.
+        """
+        names = list(names or MODELS)
+        sinks.register_views({name: self.table(name) for name in names})
+        return names
+
     def use_table(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` (for example the table just written) from now on."""
         self._overrides[name] = df
