@@ -59,7 +59,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def release_scratch() -> None:
-    """Delete the scratch folders made by this process (best effort, through Hadoop's file system)."""
+    """Delete the scratch folders made by this process (best effort).
+
+    PySpark has no file-system API, so the deletion goes through Hadoop's
+    ``FileSystem`` in the session's JVM, which reaches any storage the
+    cluster writes to.
+    """
     while _SCRATCH:
         spark, path = _SCRATCH.pop()
         try:
