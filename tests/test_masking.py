@@ -48,3 +48,43 @@ def test_equal_inputs_give_equal_masks(spark):
     df = spark.createDataFrame([("bob@example.com",), ("bob@example.com",), ("bea@example.com",)], "e string")
     masks = [r[0] for r in df.select(mask_email(F.col("e"))).collect()]
     assert masks[0] == masks[1] == masks[2] == "b***@example.com"
+
+
+def python_mask_email(email):
+    """The masking rule written out in plain Python."""
+    if email is None:
+        return None
+    at = email.rfind("@")
+    domain = email[at:] if at >= 0 else ""
+    local = email[: len(email) - len(domain)]
+    first = local[:1]
+    masked = first + "***" + domain
+    return first + "****" + domain if masked == email else masked
+
+
+def python_mask_phone(phone):
+    if phone is None:
+        return None
+    digits_left = sum(ch.isdigit() for ch in phone)
+    out = []
+    for ch in phone:
+        if ch.isdigit():
+            out.append("*" if digits_left > 4 else ch)
+            digits_left -= 1
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def test_mask_contacts_matches_plain_python_over_the_sample(spark):
+    from paylake import jobs
+
+    from .conftest import AS_OF, data_dir
+
+    masked = {r["customer_id"]: (r["email_masked"], r["phone_masked"])
+              for r in jobs.mask_contacts(spark, data_dir("sf0.01"), as_of=AS_OF).collect()}
+    source = jobs.dim_customers(spark, data_dir("sf0.01"), as_of=AS_OF).select("customer_id", "email",
+                                                                                 "phone_number").collect()
+    assert len(masked) == len(source) > 0
+    for r in source:
+        assert masked[r["customer_id"]] == (python_mask_email(r["email"]), python_mask_phone(r["phone_number"]))
