@@ -84,16 +84,18 @@ def start_transactions_stream(
 ):
     """Start the query that maintains staged transactions.
 
-    ``source_dir`` is the landing folder; files matching ``file_glob`` are
-    read in arrival order. ``customers`` are the staged customers. In
+    ``source_dir`` is the landing folder and ``file_glob`` names the table in
+    it: a single file, a folder of part files, or files landed one by one
+    (``raw_transactions-0001.parquet``...); every file under a match is read,
+    in arrival order. ``customers`` are the staged customers. In
     ``complete`` mode the default sink rewrites ``output_path``; in
     ``update`` mode each batch holds only the keys whose kept copy changed
     and ``sink`` must merge them (see :func:`staged_changes`).
     """
-    reader = spark.readStream.schema(raw_schema("transactions")).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(raw_schema("transactions"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
+    raw = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     if sink is None:
         if output_mode != "complete":
             raise ValueError("update mode needs a merging sink")

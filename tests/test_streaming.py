@@ -121,3 +121,21 @@ def test_stop_mid_feed_and_resume(spark, tmp_path):
     batch = warehouse(spark, customers=customers, transactions=sum(waves, [])).stg_transactions
     assert final == sorted(map(tuple, batch.select(COLS).collect()), key=str)
     assert partial < len(final) == 4
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
+    from paylake import jobs
+    from paylake.sources.raw import read_raw
+    from paylake.streaming.transactions import transactions_stream_staging
+
+    from .conftest import data_dir
+
+    location = str(tmp_path / "raw")
+    for entity in ("customers", "transactions"):
+        read_raw(spark, data_dir("sf0.001"), entity).repartition(3).write.parquet(
+            f"{location}/raw_{entity}.parquet")
+    streamed = transactions_stream_staging(spark, location, output_path=str(tmp_path / "out"),
+                                           checkpoint_path=str(tmp_path / "ck"))
+    batch = jobs.stg_transactions(spark, location)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    assert streamed.count() > 0
