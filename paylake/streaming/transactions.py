@@ -76,7 +76,7 @@ def start_transactions_stream(
     customers: DataFrame,
     output_path: str,
     checkpoint_path: str,
-    file_glob: str = "raw_transactions*.parquet",
+    file_glob: str = "raw_transactions{,-*}.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     output_mode: str = "complete",
