@@ -134,6 +134,8 @@ def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
     for entity in ("customers", "transactions"):
         read_raw(spark, data_dir("sf0.001"), entity).repartition(3).write.parquet(
             f"{location}/raw_{entity}.parquet")
+    # a made-up stale copy next to the table must not be read
+    read_raw(spark, data_dir("sf0.01"), "transactions").write.parquet(f"{location}/raw_transactions_old.parquet")
     streamed = transactions_stream_staging(spark, location, output_path=str(tmp_path / "out"),
                                            checkpoint_path=str(tmp_path / "ck"))
     batch = jobs.stg_transactions(spark, location)
