@@ -539,13 +539,18 @@ def quality_report_for_build(spark: SparkSession, target: str) -> DataFrame:
 
 
 def customer_envelope_unpack(spark: SparkSession, location: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed customer rows from the raw JSON envelopes; unreadable payloads go to a quarantine table."""
-    from paylake.sources.envelope import unpack_envelopes
+    """Typed customer rows from the raw JSON envelopes; unreadable payloads go to a quarantine table.
+
+    The envelopes are deduplicated and parsed once, into a narrow scratch
+    table from which both the quarantine and the returned rows are read.
+    """
+    from paylake.sources.envelope import quarantined, readable_customers, unpack_all
     from paylake.sources.raw import read_envelopes
 
-    customers, quarantine = unpack_envelopes(read_envelopes(spark, location))
-    sinks.write_table(quarantine, quarantine_path or sinks.run_folder(spark, "envelope_quarantine", location))
-    return customers
+    unpacked = unpack_all(read_envelopes(spark, location))
+    stored = sinks.write_and_reload(spark, unpacked, f"{sinks.scratch_folder(spark, 'envelopes')}/unpacked")
+    sinks.write_table(quarantined(stored), quarantine_path or sinks.run_folder(spark, "envelope_quarantine", location))
+    return readable_customers(stored)
 
 
 def mask_contacts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:

@@ -45,28 +45,44 @@ def parse_payload(envelopes: DataFrame) -> DataFrame:
     return parsed.withColumn("_readable", F.coalesce(is_object, F.lit(False)))
 
 
-def unpack_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(customers, quarantine): typed customer rows, and unreadable payloads with their raw id.
+def unpack_all(envelopes: DataFrame) -> DataFrame:
+    """Every distinct envelope once: typed fields, ``_readable``, and the raw text of unreadable ones only.
 
     Repeats of a delivery (same ``_airbyte_raw_id``) collapse to one row.
+    Parsing happens once here; :func:`readable_customers` and
+    :func:`quarantined` split the result.
     """
     distinct = envelopes.dropDuplicates(["_airbyte_raw_id"])
     parsed = parse_payload(distinct)
     v = F.col("_payload")
-    readable = parsed.where(F.col("_readable"))
-    customers = readable.select(
+    readable = F.col("_readable")
+    return parsed.select(
         "_airbyte_raw_id",
         "_airbyte_extracted_at",
-        *[_typed(v, path, ["STRING"], "string").alias(name) for name, path in TEXT_FIELDS.items()
-          if name in ("customer_id", "customer_type", "email", "phone_number", "kyc_status")],
-        *[_typed(v, path, ["STRING"], "string").alias(name) for name, path in TEXT_FIELDS.items()
-          if name in ("address_line1", "city", "country")],
-        _typed(v, "$.risk_profile.score", INTEGER_TYPES, "bigint").alias("risk_score"),
-        *[F.try_to_timestamp(_typed(v, path, ["STRING"], "string")).alias(name) for name, path in TIME_FIELDS.items()],
+        *[F.when(readable, _typed(v, path, ["STRING"], "string")).alias(name) for name, path in TEXT_FIELDS.items()],
+        F.when(readable, _typed(v, "$.risk_profile.score", INTEGER_TYPES, "bigint")).alias("risk_score"),
+        *[F.when(readable, F.try_to_timestamp(_typed(v, path, ["STRING"], "string"))).alias(name)
+          for name, path in TIME_FIELDS.items()],
+        readable.alias("_readable"),
+        F.when(~readable, F.col("_airbyte_data")).alias("_unreadable_data"),
     )
-    quarantine = parsed.where(~F.col("_readable")).select("_airbyte_raw_id", "_airbyte_extracted_at",
-                                                          "_airbyte_data")
-    return customers.select(*UNPACKED_COLUMNS), quarantine
+
+
+def readable_customers(unpacked: DataFrame) -> DataFrame:
+    """Typed customer rows of the envelopes whose payload is a JSON object."""
+    return unpacked.where(F.col("_readable")).select(*UNPACKED_COLUMNS)
+
+
+def quarantined(unpacked: DataFrame) -> DataFrame:
+    """Unreadable envelopes (NULL, empty, truncated or not an object) with their raw id."""
+    return unpacked.where(~F.col("_readable")).select(
+        "_airbyte_raw_id", "_airbyte_extracted_at", F.col("_unreadable_data").alias("_airbyte_data"))
+
+
+def unpack_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(customers, quarantine): typed customer rows, and unreadable payloads with their raw id."""
+    unpacked = unpack_all(envelopes)
+    return readable_customers(unpacked), quarantined(unpacked)
 
 
 def _text(path: str, name: str) -> str:
