@@ -224,11 +224,13 @@ def mart_payout_metrics(payouts_fact: DataFrame, customers_dim: DataFrame) -> Da
         F.max("_days").alias("max_days_to_execute"),
         F.min("_days").alias("min_days_to_execute"),
     )
-    found = payouts_fact.join(
+    # Count per recipient first (partial aggregation absorbs a hot recipient), then keep recipients found
+    # in the dimension: one row per recipient meets the customer keys, not one per payout.
+    per_recipient = payouts_fact.groupBy("recipient_customer_key").agg(F.count(F.lit(1)).alias("_payouts"))
+    per_customer = per_recipient.join(
         customers_dim.select(F.col("customer_key").alias("recipient_customer_key")), "recipient_customer_key",
         "left_semi",
     )
-    per_customer = found.groupBy("recipient_customer_key").agg(F.count(F.lit(1)).alias("_payouts"))
     customers = per_customer.agg(
         F.count(F.lit(1)).alias("customers_with_payouts"), F.avg("_payouts").alias("avg_payouts_per_customer")
     )
