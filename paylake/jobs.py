@@ -572,3 +572,15 @@ def mandates_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -
     """Staged mandates per status, with the number of customers holding them."""
     wh = warehouse(spark, location, as_of)
     return reports.mandates_by_status(wh.table("stg_mandates"))
+
+
+def refund_reason_breakdown(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Refund count, amount and share per reason."""
+    wh = warehouse(spark, location, as_of)
+    return marts.refund_reason_breakdown(wh.table("stg_refunds"))
+
+
+def payout_delay_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Days from scheduled to executed per payout status."""
+    wh = warehouse(spark, location, as_of)
+    return marts.payout_delay_by_status(wh.table("fact_payouts"))

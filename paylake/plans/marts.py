@@ -285,6 +285,40 @@ def dispute_reason_breakdown(disputes: DataFrame) -> DataFrame:
     )
 
 
+def refund_reason_breakdown(refunds: DataFrame) -> DataFrame:
+    """Refund count, amount and share of all refunds per exact reason text (NULL reasons left out)."""
+    per_reason = refunds.where(F.col("reason").isNotNull()).groupBy(F.col("reason").alias("refund_reason")).agg(
+        F.count(F.lit(1)).alias("refund_count"), money_sum("amount").alias("refund_amount")
+    )
+    total = refunds.agg(F.count(F.lit(1)).alias("_all"))
+    return (
+        per_reason.crossJoin(total)
+        .select("refund_reason", "refund_count", "refund_amount",
+                pct("refund_count", "_all").alias("reason_percentage"))
+        .orderBy(F.col("refund_count").desc(), F.col("refund_reason"))
+    )
+
+
+def payout_delay_by_status(payouts_fact: DataFrame) -> DataFrame:
+    """Per payout status: payouts, how many have both dates, and the average (2 places), min and max days
+    from the scheduled to the executed UTC date."""
+    days = F.datediff(utc_date("executed_at"), utc_date("scheduled_at")).cast("long")
+    per_status = payouts_fact.withColumn("_days", days).groupBy("payout_status").agg(
+        F.count(F.lit(1)).alias("payout_count"),
+        F.count("_days").alias("timed_payouts"),
+        F.sum("_days").alias("_days_sum"),
+        F.min("_days").alias("min_days_to_execute"),
+        F.max("_days").alias("max_days_to_execute"),
+    )
+    avg_days = F.try_divide(F.col("_days_sum").cast("decimal(20,0)"),
+                            F.when(F.col("timed_payouts") > 0, F.col("timed_payouts")).cast("decimal(20,0)"))
+    return per_status.select(
+        "payout_status", "payout_count", "timed_payouts",
+        F.round(avg_days, 2).cast("double").alias("avg_days_to_execute"),
+        "min_days_to_execute", "max_days_to_execute",
+    ).orderBy(F.col("payout_count").desc(), "payout_status")
+
+
 def kpi_summary(
     daily: DataFrame,
     customer_metrics: DataFrame,

@@ -983,3 +983,22 @@ QUERIES.update({
     "ledger_currency_exposure": (["stg_transaction_legs"], LEDGER_CURRENCY_EXPOSURE_SQL),
     "mandates_by_status": (["stg_mandates"], MANDATES_BY_STATUS_SQL),
 })
+
+
+REFUND_REASON_BREAKDOWN_SQL = f"""
+SELECT reason AS refund_reason, count(*) AS refund_count, CAST(sum(amount) AS DECIMAL(38,9)) AS refund_amount,
+       {_pct('count(*)', '(SELECT count(*) FROM stg_refunds)')} AS reason_percentage
+FROM stg_refunds WHERE reason IS NOT NULL GROUP BY reason ORDER BY refund_count DESC
+"""
+
+PAYOUT_DELAY_BY_STATUS_SQL = f"""
+SELECT payout_status, count(*) AS payout_count, count({_DAYS}) AS timed_payouts,
+       {_round2_div(f'sum({_DAYS})', f'count({_DAYS})', decimal=False)} AS avg_days_to_execute,
+       CAST(min({_DAYS}) AS BIGINT) AS min_days_to_execute, CAST(max({_DAYS}) AS BIGINT) AS max_days_to_execute
+FROM fact_payouts GROUP BY payout_status ORDER BY payout_count DESC
+"""
+
+QUERIES.update({
+    "refund_reason_breakdown": (["stg_refunds"], REFUND_REASON_BREAKDOWN_SQL),
+    "payout_delay_by_status": (["fact_payouts"], PAYOUT_DELAY_BY_STATUS_SQL),
+})
