@@ -584,3 +584,10 @@ def payout_delay_by_status(spark: SparkSession, location: str, as_of: AsOf = Non
     """Days from scheduled to executed per payout status."""
     wh = warehouse(spark, location, as_of)
     return marts.payout_delay_by_status(wh.table("fact_payouts"))
+
+
+def mandate_coverage(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Per customer type, the share of customers with an active mandate on their default method."""
+    wh = warehouse(spark, location, as_of)
+    return reports.mandate_coverage(wh.table("stg_customers"), wh.table("stg_payment_methods"),
+                                    wh.table("stg_mandates"))

@@ -1002,3 +1002,21 @@ QUERIES.update({
     "refund_reason_breakdown": (["stg_refunds"], REFUND_REASON_BREAKDOWN_SQL),
     "payout_delay_by_status": (["fact_payouts"], PAYOUT_DELAY_BY_STATUS_SQL),
 })
+
+
+MANDATE_COVERAGE_SQL = f"""
+SELECT customer_type, customer_count, covered_customers,
+       {_pct('covered_customers', 'customer_count')} AS coverage_percent
+FROM (
+  SELECT c.customer_type, count(*) AS customer_count, count(v.customer_id) AS covered_customers
+  FROM stg_customers c
+  LEFT JOIN (SELECT DISTINCT m.customer_id FROM stg_mandates m
+             JOIN stg_payment_methods p ON m.payment_method_id = p.payment_method_id AND m.customer_id = p.customer_id
+             WHERE m.status = 'ACTIVE' AND p.is_default) v ON c.customer_id = v.customer_id
+  GROUP BY c.customer_type
+) ORDER BY customer_count DESC
+"""
+
+QUERIES.update({
+    "mandate_coverage": (["stg_customers", "stg_payment_methods", "stg_mandates"], MANDATE_COVERAGE_SQL),
+})

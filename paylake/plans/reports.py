@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.columns import MONEY_TOTAL, exact_avg, money_difference, money_sum
+from paylake.functions.columns import MONEY_TOTAL, exact_avg, money_difference, money_sum, pct
 from paylake.operators.joins import left_lookup
 
 # ---------------------------------------------------------------- helpers
@@ -183,6 +183,29 @@ def mandates_by_status(mandates: DataFrame) -> DataFrame:
     ).orderBy(F.col("mandate_count").desc(), "status")
 
 
+def mandate_coverage(customers: DataFrame, methods: DataFrame, mandates: DataFrame) -> DataFrame:
+    """Per customer type: customers, and how many hold an active mandate on their own default method.
+
+    Covered customers are found once (active mandates meeting default
+    methods by method and owner, then deduplicated) before they meet the
+    customers, so a customer with many mandates counts once.
+    """
+    defaults = methods.where(F.col("is_default")).select(
+        F.col("payment_method_id").alias("_pm"), F.col("customer_id").alias("_owner"))
+    active = mandates.where(F.col("status") == "ACTIVE").select("customer_id", "payment_method_id")
+    covered = active.join(
+        defaults, (active["payment_method_id"] == defaults["_pm"]) & (active["customer_id"] == defaults["_owner"]),
+        "left_semi",
+    ).select("customer_id").distinct().withColumn("_covered", F.lit(True))
+    flagged = customers.select("customer_id", "customer_type").join(covered, "customer_id", "left")
+    per_type = flagged.groupBy("customer_type").agg(
+        F.count(F.lit(1)).alias("customer_count"), F.count_if(F.col("_covered")).alias("covered_customers"))
+    return per_type.select(
+        "customer_type", "customer_count", "covered_customers",
+        pct("covered_customers", "customer_count").alias("coverage_percent"),
+    ).orderBy(F.col("customer_count").desc(), "customer_type")
+
+
 # ---------------------------------------------------------------- refunds, disputes, fees
 
 
