@@ -246,3 +246,30 @@ def test_profile_recency_is_ninety_days_before_as_of(spark):
         customer("c3", updated_at=None), customer("c4", updated_at=at("2026-06-01T00:00:00Z"))])
     assert rows(wh.dim_customers, "customer_id", "is_active") == [
         ("c1", True), ("c2", False), ("c3", False), ("c4", True)]
+
+
+def test_mandate_coverage_counts_active_mandates_on_own_default_methods(spark):
+    methods = [
+        {"payment_method_id": "pm1", "customer_id": "c1", "method_type": "card", "is_default": True,
+         "created_at": ts(1)},
+        {"payment_method_id": "pm2", "customer_id": "c2", "method_type": "card", "is_default": False,
+         "created_at": ts(1)},
+        {"payment_method_id": "pm3", "customer_id": "c3", "method_type": "card", "is_default": True,
+         "created_at": ts(1)},
+        {"payment_method_id": "pm4", "customer_id": "c4", "method_type": "card", "is_default": True,
+         "created_at": ts(1)},
+    ]
+    mandates = [
+        {"mandate_id": "m1", "customer_id": "c1", "payment_method_id": "pm1", "status": "active", "created_at": ts(2)},
+        {"mandate_id": "m2", "customer_id": "c1", "payment_method_id": "pm1", "status": "ENABLED",
+         "created_at": ts(2)},
+        {"mandate_id": "m3", "customer_id": "c2", "payment_method_id": "pm2", "status": "active", "created_at": ts(2)},
+        {"mandate_id": "m4", "customer_id": "c3", "payment_method_id": "pm3", "status": "expired",
+         "created_at": ts(2)},
+        {"mandate_id": "m5", "customer_id": "c4", "payment_method_id": "pm1", "status": "active", "created_at": ts(2)},
+    ]
+    wh = warehouse(spark, customers=[customer(f"c{i}") for i in range(1, 6)], payment_methods=methods,
+                   mandates=mandates)
+    got = reports.mandate_coverage(wh.stg_customers, wh.stg_payment_methods, wh.stg_mandates).collect()
+    assert [(r["customer_type"], r["customer_count"], r["covered_customers"], r["coverage_percent"]) for r in got] == [
+        ("individual", 5, 1, 20.0)]
