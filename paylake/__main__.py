@@ -18,6 +18,7 @@ import sys
 
 
 def query_names() -> list[str]:
+    """Names of the queries that take raw tables, as the 'list' command prints them."""
     from paylake import jobs
 
     skip = {"warehouse", "build_target", "quality_report_for_build"}
@@ -26,6 +27,7 @@ def query_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="python -m paylake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("build", "quality"):

@@ -18,6 +18,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -82,6 +83,7 @@ def exact_avg(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column) -> Column:
+    """Exact decimal sum as decimal(38,9); NULL over no values."""
     return F.sum(col_of(c)).cast(MONEY_TOTAL)
 
 
@@ -120,15 +122,18 @@ def to_as_of(as_of: datetime | str | None) -> datetime:
 
 
 def as_of_micros(as_of: datetime) -> int:
+    """Microseconds since the Unix epoch of an aware instant."""
     delta = as_of - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
 def as_of_timestamp(as_of: datetime) -> Column:
+    """The as-of instant as a timestamp literal."""
     return F.timestamp_micros(F.lit(as_of_micros(as_of)))
 
 
 def as_of_date(as_of: datetime) -> date:
+    """The UTC calendar date of the as-of instant."""
     return as_of.astimezone(timezone.utc).date()
 
 

@@ -16,6 +16,7 @@ from paylake.functions.columns import col_of
 
 
 def mask_email(email: str | Column) -> Column:
+    """First character of the local part, then ``***``, then everything from the last ``@`` on."""
     e = col_of(email)
     domain = F.when(F.instr(e, "@") > 0, F.concat(F.lit("@"), F.substring_index(e, "@", -1))).otherwise(F.lit(""))
     has_local = F.length(e) > F.length(domain)

@@ -312,11 +312,13 @@ def calendar_year(dim_date: DataFrame, year: int = 2025) -> DataFrame:
 
 
 def calendar_weekdays(dim_date: DataFrame) -> DataFrame:
+    """The calendar's Monday-to-Friday days."""
     return dim_date.where(~F.col("is_weekend")).select("date_key", "calendar_date", "day_name").orderBy(
         "calendar_date")
 
 
 def calendar_weekends(dim_date: DataFrame) -> DataFrame:
+    """The calendar's Saturdays and Sundays."""
     return dim_date.where(F.col("is_weekend")).select("date_key", "calendar_date", "day_name").orderBy(
         "calendar_date")
 

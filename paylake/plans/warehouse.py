@@ -113,6 +113,7 @@ class Warehouse:
         return wh
 
     def raw(self, entity: str) -> DataFrame:
+        """The raw DataFrame of one CDC entity."""
         return self._raw[entity]()
 
     def table(self, name: str) -> DataFrame:
@@ -256,6 +257,7 @@ class Warehouse:
 
 
 def audit_column(name: str) -> str:
+    """Name of the build stamp column of a model: ``staged_at`` on staging tables, else ``loaded_at``."""
     return "staged_at" if name.startswith("stg_") else "loaded_at"
 
 

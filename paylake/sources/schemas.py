@@ -48,6 +48,7 @@ def raw_schema(entity: str) -> StructType:
 
 
 def envelope_schema() -> StructType:
+    """StructType of the raw customer JSON envelopes."""
     return StructType.fromDDL(ENVELOPE_DDL)
 
 
