@@ -12,9 +12,10 @@ sets (intersection over union) is at least 0.75.
    with a probability equal to the similarity.
 3. Classes that agree on any of 32 bands of four places are candidates. At a
    similarity of 0.75 two classes miss each other with a probability of 0.000005.
-4. In each band bucket all classes are compared with one centre, on full sets.
-   Only buckets that still hold several components compare their other pairs,
-   each across two components, so large groups of copies need no pair of all.
+4. In each band bucket all classes are compared with one centre, on full sets,
+   then those still apart with another. Classes of buckets that still hold several
+   components are compared pair by pair, across components only and where they
+   share one of their rarest shingles, as any two similar sets do.
 
 Defined results for odd input: a NULL, empty or wordless text has no shingles,
 links with nothing and is its own component; repeated rows share a class;
@@ -24,11 +25,11 @@ an empty table gives an empty result. Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -40,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 PLACES = 128
 BAND_PLACES = 4
+#: Centres tried in a bucket after the first one, before its other pairs are compared.
+MORE_CENTRES = 1
 _VALUE_BITS = np.uint64(34)
 
 
@@ -134,24 +137,63 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["set_key", "shingles"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        shared, total = [], []
         for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= MIN_SIMILARITY_PERCENT * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            shared.append(len(np.intersect1d(x, y, assume_unique=True)))
+            total.append(len(x) + len(y) - shared[-1])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
+                                          pa.array(total, pa.int64())], names=["a", "b", "shared", "total"])
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    # The smaller set must have at least the share of the larger one that the similarity asks for.
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sizes of the intersection and the union of the full sets of each pair (``a``, ``b``)."""
     return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(100 * F.least(F.length("x"), F.length("y"))
-                   >= MIN_SIMILARITY_PERCENT * F.greatest(F.length("x"), F.length("y")))
-            .select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(_similarities, "a long, b long, shared long, total long"))
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where(100 * F.col("shared") >= MIN_SIMILARITY_PERCENT * F.col("total")).select("a", "b")
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
+        size = np.array([len(x) for x in sets], np.int64)
+        row = pa.array(np.repeat(np.arange(len(sets)), size))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("set_key").take(row), batch.column("root").take(row), pa.array(size).take(row),
+             pa.array(np.concatenate([np.zeros(0, np.int64), *sets]))], names=["set_key", "root", "size", "shingle"])
+
+
+def _rare_shingle_pairs(classes: DataFrame, sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Every pair of ``classes`` (``set_key``, ``root``) with different roots that can be similar enough.
+
+    Order both sets from rare to frequent shingles. The first one they share has at most as many shingles after it
+    in either set as they still have to share, so it stands early in both: within the first seventh for sets of
+    one size. Passages that many documents quote are frequent, so they pair nothing by themselves.
+    """
+    each = stored(sets.join(classes, "set_key").select("set_key", "root", "shingles")
+                  .mapInArrow(_single_shingles, "set_key long, root long, size long, shingle long"), "shingles")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("set_key")
+    # Shingles that only one class has come first; they are counted, not kept.
+    place = F.row_number().over(own.orderBy("n", "shingle")) + F.col("size") - F.count("*").over(own)
+    least_shared = F.ceil(F.col("size") * MIN_SIMILARITY_PERCENT / 100)
+    rare = stored(each.join(shared, "shingle").withColumn("place", place)
+                  .where(F.col("place") <= F.col("size") - least_shared + 1).select("shingle", "set_key", "root", "size", "place"), "rare")
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rare = rare.join(mixed.select("shingle"), "shingle", "left_semi")
+    other = rare.select("shingle", F.col("set_key").alias("b"), F.col("root").alias("b_root"),
+                        F.col("size").alias("b_size"), F.col("place").alias("b_place"))
+    # The similarity is shared / (size + b_size - shared).
+    share = F.ceil((F.col("size") + F.col("b_size")) * MIN_SIMILARITY_PERCENT / (100 + MIN_SIMILARITY_PERCENT) - 1e-6)
+    return (rare.withColumnRenamed("set_key", "a").join(other, "shingle").where("a < b AND root <> b_root")
+            .where((F.col("size") - F.col("place") + 1 >= share) & (F.col("b_size") - F.col("b_place") + 1 >= share))
+            .select("a", "b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -170,8 +212,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     placed = classes.select("set_key", "first_id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = stored(placed.join(shared.drop("n"), "bucket"), "members")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(placed.join(sizes, "bucket"), "members")
 
     # A class is fetched through one document that shows it; NULL ids are as good as any.
     wanted = members.select(F.col("first_id").alias("doc_id")).distinct()
@@ -180,21 +222,38 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                   .join(members.select("set_key").distinct(), "set_key", "left_semi")
                   .dropDuplicates(["set_key"]), "sets")
 
+    # The original of edited copies meets more of them than they meet each other, so it makes the best centre.
+    met = members.groupBy("set_key").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "set_key").groupBy("bucket").agg(
+        F.max(F.struct("met", "set_key")).getField("set_key").alias("centre"))
+    members = stored(members.select("bucket", "set_key").join(centres, "bucket"), "centred")
     stars = members.where("set_key <> centre").select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = stored(_verify(stars, sets), "links")
+    compared = stored(_compare(stars, sets), "compared")
+    links = _links(compared)
     roots = connected_components(links)
 
-    # Pairs across components, in buckets that hold more than one.
-    rooted = (members.select("bucket", "set_key", "centre").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-              .select("bucket", "set_key", "centre", F.coalesce("root", "set_key").alias("root")))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = stored(rooted.join(mixed.select("bucket"), "bucket", "left_semi"), "open")
-    other = open_.select("bucket", F.col("set_key").alias("b"), F.col("root").alias("other_root"))
-    across = (open_.withColumnRenamed("set_key", "a").join(other, "bucket")
-              .where("a < b AND root <> other_root AND a <> centre").select("a", "b").distinct())
-    more = stored(_verify(across, sets), "more-links")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    def still_mixed() -> DataFrame:
+        """The members of buckets that hold several components, with their roots."""
+        rooted = (members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+                  .withColumn("root", F.coalesce("root", "set_key")))
+        mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        return rooted.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
+
+    # Other centres join most components that the first one left apart.
+    for turn in range(MORE_CENTRES):
+        rest = stored(still_mixed(), "mixed")
+        centre = rest.groupBy("bucket").agg(F.max(F.struct(
+            F.xxhash64("set_key", F.lit(turn)), F.col("set_key").alias("a"), F.col("root").alias("a_root"))).alias("c"))
+        pairs = rest.join(centre.select("bucket", "c.a", "c.a_root"), "bucket").where("root <> a_root")
+        found = stored(_links(_compare(pairs.select("a", F.col("set_key").alias("b")).distinct(), sets)), "links")
+        links = links.unionByName(found)
+        roots = connected_components(links)
+
+    # What is still apart is compared pair by pair across components, where a rare shingle allows a link.
+    rest = still_mixed().select("set_key", "root").distinct()
+    found = stored(_links(_compare(_rare_shingle_pairs(rest, sets, stored), sets)), "links")
+    if not found.isEmpty():
+        roots = connected_components(links.unionByName(found))
 
     named = (classes.select("set_key", "first_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
              .select("set_key", "first_id", F.coalesce("root", "set_key").alias("component_root")))
