@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import mixing, quality_rules, weak_labels
+from paylake.llm.decontamination import drop_contaminated, find_items
+from paylake.llm.main_text import extract_main_text
 from paylake.llm.near_duplicates import near_duplicate_groups
+from paylake.llm.repeated_passages import find_repeats, remove_repeats
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -43,3 +46,22 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     groups = near_duplicate_groups(table(spark, location, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a hash of what stays."""
+    return find_repeats(table(spark, location, "documents")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("_kept")).cast("long").alias("n_removed"),
+        F.size("_removed").cast("long").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Every document that holds a benchmark item, exact or edited, with the item and the alignment's score."""
+    return find_items(table(spark, location, "documents"), table(spark, location, "benchmark"))
+
+
+def main_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    return extract_main_text(table(spark, location, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
