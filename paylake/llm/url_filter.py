@@ -69,20 +69,22 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank of several kinds at once: ``kind``, ``host``, ``score``.
+    """Trust and distrust by links: ``kind``, ``host`` and ``score``.
 
-    ``links`` has ``kind``, ``source``, ``target`` and ``n``; ``seeds`` has ``kind`` and ``host``.
+    ``links`` comes from :func:`host_links`; ``seeds`` has ``kind`` (trust or distrust) and ``host``. A link carries
+    the share it has of its source's links, forwards for trust and back for distrust.
     """
     spark = links.sparkSession
-    total = links.groupBy("kind", "source").agg(F.sum("n").alias("total"))
-    edges = write_and_reload(spark, links.join(total, ["kind", "source"]).select(
-        "kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("total")).alias("share")),
-        scratch_folder(spark, "host-links"))
-    count = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = write_and_reload(spark, seeds.join(F.broadcast(count), "kind").select(
-        "kind", "host", (1 / F.col("seeds")).alias("score")), scratch_folder(spark, "host-seeds"))
-    home = start.withColumn("score", F.col("score") * (1 - DAMPING))
-    scores = start
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = links.join(total, "source").withColumn("share", F.col("n") / F.col("total"))
+    edges = write_and_reload(
+        spark, shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "share").unionByName(
+            shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
+                          F.col("source").alias("target"), "share")), scratch_folder(spark, "host-links"))
+    # A blocked host is distrusted fully; a trusted one starts with what a random reader returns to it.
+    home = write_and_reload(spark, seeds.select("kind", "host", F.when(F.col("kind") == "trust", 1 - DAMPING)
+                                                .otherwise(1.0).alias("score")), scratch_folder(spark, "host-seeds"))
+    scores = home
     for turn in range(rounds):
         moved = edges.join(scores, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
@@ -95,21 +97,19 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
 def judge_hosts(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``host`` and its trust and distrust, for the hosts that links or rules reach."""
     links = host_links(pages)
-    both = links.withColumn("kind", F.lit("trust")).unionByName(links.select(
-        F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n"))
     hosts = (pages.select(url_host(F.col("url")).alias("host")).where("host <> ''")
              .union(links.select("target")).distinct())
 
     def named(verdict: str, whole: bool) -> Column:
         """Hosts that a rule of this verdict names; with ``whole``, only rules for all paths."""
-        names = [text.partition("/")[0] for v, text in rules if v == verdict and (not whole or text.endswith("/")
-                                                                               and text.count("/") == 1)]
+        names = [text.partition("/")[0] for v, text in rules
+                 if v == verdict and not (whole and text.partition("/")[2])]
         return reduce(Column.__or__, (_on_host(F.col("host"), name) for name in names), F.lit(False))
 
     # A rule for one section says little about the host; only rules for whole hosts spread distrust.
     kind = F.when(named("block", True), "distrust").when(named("allow", False), "trust")
     seeds = hosts.withColumn("kind", kind).where("kind IS NOT NULL")
-    return spread(both, seeds).groupBy("host").agg(
+    return spread(links, seeds).groupBy("host").agg(
         *(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
 
 
