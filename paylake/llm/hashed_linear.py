@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from paylake.llm.text_arrays import (Prefix, grams, is_space, lower_ascii, pieces, row_of, row_sums, text_slices)
+from paylake.llm.text_arrays import Prefix, grams, is_space, lower_ascii, pieces, row_of, row_sums, text_slices
 
 WIDTH = 1 << 16
 _SHIFT = np.uint64(48)

@@ -14,8 +14,9 @@ Neighbouring strings share an anchor and form its surroundings.
    per distinct anchor: its surroundings and the smallest document with them.
 2. Entries meet by anchor. If all surroundings agree, the smallest document
    settles all their strings at once. This covers the inside of every repeat.
-3. Where surroundings differ, at the edges of repeats, the blocks send the
-   single strings instead, again one entry per distinct string and block.
+3. Where surroundings differ, at the edges of repeats or in common phrases, the
+   strings are halved: each holds 15 more bytes before or after the anchor, which
+   tells common phrases apart. What still differs is compared string by string.
 
 A passage that very many documents share costs one entry per block, not one
 per document. Strings are compared by 64-bit hashes.
@@ -41,12 +42,18 @@ LENGTH = 50
 ANCHOR_BYTES = 20
 #: Runs of ANCHOR_BYTES in a string of LENGTH bytes.
 _RUNS = LENGTH - ANCHOR_BYTES + 1
+#: Every string holds this many more bytes on one side of its anchor.
+_SIDE = (LENGTH - ANCHOR_BYTES) // 2
+#: Anchors, anchors with one side, single strings.
+LEVELS = 3
+#: Texts are handled together up to about this many bytes, few enough for the processor's cache.
+_SLICE_BYTES = 1 << 18
 #: Documents are dealt into blocks of about this many bytes of text.
 BLOCK_BYTES = 16 << 20
 _PLACE_BITS = 23
 _NO_ID = np.iinfo(np.int64).max
 _ENTRIES = "_shard int, _from int, keys binary, surroundings binary, ids binary"
-_ANSWERS = "_block int, strings boolean, keys binary, ids binary, differ binary"
+_ANSWERS = "_block int, level int, keys binary, ids binary, differ binary"
 
 
 def _smallest_run(hashes: np.ndarray) -> np.ndarray:
@@ -62,7 +69,7 @@ def _smallest_run(hashes: np.ndarray) -> np.ndarray:
 
 
 def anchors(prefix: Prefix, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The anchors of the rows between ``bounds``: (anchor hash, hash of its surroundings, first and last string, row)."""
+    """The anchors of the rows between ``bounds``: (first string, last string, place of the anchor, row)."""
     hashes, out = prefix.windows(ANCHOR_BYTES), []
     starts = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
     row = np.repeat(np.arange(len(starts)), starts)
@@ -75,123 +82,142 @@ def anchors(prefix: Prefix, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
             continue
         place = _smallest_run(hashes[begin : begin + step + _RUNS - 1])[string[low:high] - begin] + begin
         new = np.flatnonzero(np.diff(place, prepend=-1))
-        first, last = string[low:high][new], string[low:high][np.append(new[1:], high - low) - 1]
-        at = place[new]
-        around = mix(prefix.ranges(first, last + LENGTH) + (at - first).astype(np.uint64)) >> np.uint64(32)
-        out.append((hashes[at], around.astype(np.uint32), first, last, row[low:high][new]))
-    if not out:
-        none = np.zeros(0, np.int64)
-        return none.view(np.uint64), none.astype(np.uint32), none, none, none
-    return tuple(np.concatenate(part) for part in zip(*out))
+        last = string[low:high][np.append(new[1:], high - low) - 1]
+        out.append((string[low:high][new], last, place[new], row[low:high][new]))
+    return tuple(np.concatenate(part) for part in zip((np.zeros(0, np.int64),) * 4, *out))
 
 
 def _merge(keys: np.ndarray, around: np.ndarray, ids: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One entry per key: (key, surroundings, smallest id, whether surroundings differ, number of entries)."""
+    """One entry per key, and which entry each input belongs to.
+
+    An entry has its key, surroundings, smallest id, whether surroundings differ, and the number of inputs.
+    """
     order = np.argsort(keys, kind="stable")
     keys, around, ids, differ = keys[order], around[order], ids[order], differ[order]
-    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    entry = np.empty(len(keys), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
     if not len(first):
-        return keys, around, ids, differ, np.zeros(0, np.int64)
+        return keys, around, ids, differ, entry, entry
     mixed = np.logical_or.reduceat(differ, first) | (
         np.minimum.reduceat(around, first) != np.maximum.reduceat(around, first))
-    return keys[first], around[first], np.minimum.reduceat(ids, first), mixed, np.diff(np.append(first, len(keys)))
+    return (keys[first], around[first], np.minimum.reduceat(ids, first), mixed, np.diff(np.append(first, len(keys))), entry)
 
 
 class _Block:
-    """The texts of one block with their anchors and, given the answers to its entries, the strings to remove."""
+    """The texts of one block and, level by level, the ranges of strings that are not settled yet."""
 
-    def __init__(self, texts: pa.Table):
-        self.texts = texts
+    def __init__(self, texts: pa.Table, answers: pa.Table | None = None, levels: int = 0):
+        """``levels`` is how many levels ``answers`` settles."""
         ids = texts.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
-        self.slices, parts, at = [], [], 0
+        self.slices, self.open, at = [], [], 0
         for chunk in texts.column("text").chunks:
-            for first, last, data, bounds in text_slices(chunk):
-                self.slices.append((data, bounds, ids[at + first : at + last]))
-                parts.append(anchors(Prefix(data), bounds))
+            for first, last, data, bounds in text_slices(chunk, _SLICE_BYTES):
+                prefix = Prefix(data)
+                low, high, place, row = anchors(prefix, bounds)
+                own = ids[at + first : at + last]
+                self.slices.append((data, bounds, []))
+                self.open.append(self._ranges(prefix, low, high, place, place, place + ANCHOR_BYTES, own[row]))
             at += len(chunk)
-        self.parts = parts
-        self.found = _merge(*self._all([(p[0], p[1], s[2][p[4]]) for p, s in zip(parts, self.slices)]))
+        self._gather()
+        for level in range(levels):
+            self._settle(answers, level)
 
     @staticmethod
-    def _all(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    def _ranges(prefix: Prefix, low: np.ndarray, high: np.ndarray, place: np.ndarray, begin: np.ndarray, end: np.ndarray,
+                ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ranges of strings, with the hash of the bytes that all of them hold, and one of all bytes around."""
+        around = mix(prefix.ranges(low, high + LENGTH) + (begin - low).astype(np.uint64)) >> np.uint64(33)
+        return prefix.ranges(begin, end), around.astype(np.uint32), ids, low, high, place
+
+    def _gather(self) -> None:
         kinds = (np.uint64, np.uint32, np.int64)
-        keys, around, ids = (np.concatenate([np.zeros(0, kind), *(p[k] for p in parts)]) for k, kind in enumerate(kinds))
-        return keys, around, ids, np.zeros(len(keys), bool)
+        keys, around, ids = (np.concatenate([np.zeros(0, kind), *(part[k] for part in self.open)])
+                             for k, kind in enumerate(kinds))
+        *self.found, self.entry = _merge(keys, around, ids, np.zeros(len(keys), bool))
 
-    def settle(self, answers: pa.Table) -> None:
-        """Take in the answers about anchors, then collect the single strings of those that differ."""
+    def _settle(self, answers: pa.Table, level: int) -> None:
+        """Take in the answers of a level: note what to remove, and go on with the ranges whose surroundings differ."""
         keys, _, first, differ, _ = self.found
-        _overwrite(keys, first, differ, answers, False)
-        self.strings, strings = [], []
-        for (data, _, ids), (anchor, _, low, high, row) in zip(self.slices, self.parts):
-            open_ = np.flatnonzero(differ[np.searchsorted(keys, anchor)])
-            count = high[open_] - low[open_] + 1
-            start = np.arange(count.sum()) + np.repeat(low[open_] - np.cumsum(count) + count, count)
-            own = np.repeat(ids[row[open_]], count)
-            key = Prefix(data).ranges(start, start + LENGTH) if len(start) else np.zeros(0, np.uint64)
-            self.strings.append((start, own, key))
-            strings.append((key, np.zeros(len(key), np.uint32), own))
-        self.single = _merge(*self._all(strings))
-
-    def covered(self, answers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for about, key, ids, mixed in zip(*(answers.column(n).to_pylist() for n in ("level", "keys", "ids", "differ"))):
+            if about == level:
+                at = np.searchsorted(keys, np.frombuffer(key, np.uint64))
+                first[at], differ[at] = np.frombuffer(ids, np.int64), np.frombuffer(mixed, bool)
+        begin = 0
+        for number, ((data, _, gone), (_, _, ids, low, high, place)) in enumerate(zip(self.slices, self.open)):
+            entry = self.entry[begin : begin + len(ids)]
+            begin += len(ids)
+            again = ~differ[entry] & (first[entry] < ids)
+            gone.append((low[again], high[again]))
+            rest = np.flatnonzero(differ[entry])
+            low, high, place, ids = low[rest], high[rest], place[rest], ids[rest]
+            prefix = Prefix(data if len(rest) else data[:0])
+            if level == 0:
+                before, after = low <= place - _SIDE, high > place - _SIDE
+                left = self._ranges(prefix, low[before], np.minimum(high, place - _SIDE)[before], place[before],
+                                    place[before] - _SIDE, place[before] + ANCHOR_BYTES, ids[before])
+                right = self._ranges(prefix, np.maximum(low, place - _SIDE + 1)[after], high[after], place[after],
+                                     place[after], place[after] + ANCHOR_BYTES + _SIDE, ids[after])
+                self.open[number] = tuple(np.concatenate(pair) for pair in zip(left, right))
+            else:
+                count = high - low + 1
+                start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                self.open[number] = self._ranges(prefix, start, start, start, start, start + LENGTH, np.repeat(ids, count))
+        self._gather()
+
+    def removed(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each run of texts: (bytes, bounds, which bytes to remove)."""
-        keys, _, first, differ, _ = self.found
-        string_keys, _, string_first, string_differ, _ = self.single
-        _overwrite(string_keys, string_first, string_differ, answers, True)
-        for (data, bounds, ids), (anchor, _, low, high, row), (start, own, key) in zip(
-                self.slices, self.parts, self.strings):
-            at = np.searchsorted(keys, anchor)
-            whole = ~differ[at] & (first[at] < ids[row])
-            single = string_first[np.searchsorted(string_keys, key)] < own
-            begin = np.concatenate([low[whole], start[single]])
-            end = np.concatenate([high[whole], start[single]]) + LENGTH
-            depth = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+        for data, bounds, gone in self.slices:
+            depth = np.bincount(np.concatenate([low for low, _ in gone]), minlength=len(data) + 1)
+            depth -= np.bincount(np.concatenate([high for _, high in gone]) + LENGTH, minlength=len(data) + 1)
             yield data, bounds, np.cumsum(depth)[: len(data)] > 0
 
 
-def _overwrite(keys: np.ndarray, ids: np.ndarray, differ: np.ndarray, answers: pa.Table, strings: bool) -> None:
-    for about, key, first, mixed in zip(*(answers.column(n).to_pylist() for n in ("strings", "keys", "ids", "differ"))):
-        if about == strings:
-            at = np.searchsorted(keys, np.frombuffer(key, np.uint64))
-            ids[at], differ[at] = np.frombuffer(first, np.int64), np.frombuffer(mixed, bool)
-
-
-def _entries(block: int, merged: tuple[np.ndarray, ...], shards: int) -> pa.Table:
-    """A block's entries by shard; surroundings that differ within the block are marked by an own flag bit."""
-    keys, around, ids, differ, _ = merged
+def _entries(block: _Block, number: int, shards: int) -> pa.Table:
+    """A block's entries by shard, packed: a top bit marks surroundings that differ, ids take the bytes they need."""
+    keys, around, ids, differ, _ = block.found
     shard = (keys % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    packed = around.astype(np.uint64) | (differ.astype(np.uint64) << np.uint64(32))
+    around = around | (differ.astype(np.uint32) << np.uint32(31))
+    size = 8 if len(ids) and ids.min() < 0 else max(1, (int(ids.max(initial=0)).bit_length() + 8) // 8)
+    ids = ids.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size]
     used = np.flatnonzero(np.diff(cuts))
     part = [order[cuts[s] : cuts[s + 1]] for s in used]
-    # Five bytes hold the surroundings and the flag.
     return pa.table({
-        "_shard": pa.array(used, pa.int32()), "_from": pa.array([block] * len(used), pa.int32()),
-        "keys": pa.array([keys[p].tobytes() for p in part], pa.binary()),
-        "surroundings": pa.array([packed[p].view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for p in part], pa.binary()),
-        "ids": pa.array([ids[p].tobytes() for p in part], pa.binary())})
+        "_shard": pa.array(used, pa.int32()), "_from": pa.array([number] * len(used), pa.int32()),
+        **{name: pa.array([values[p].tobytes() for p in part], pa.binary())
+           for name, values in (("keys", keys), ("surroundings", around), ("ids", ids))}})
+
+
+def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
+    out = np.zeros((count, 8), np.uint8)
+    given = np.frombuffer(packed, np.uint8).reshape(count, -1)
+    out[:, : given.shape[1]] = given
+    return out.view("<i8").ravel()
 
 
-def _answer(strings: bool):
+def _answer(level: int):
     def answer(entries: pa.Table) -> pa.Table:
         """What blocks can't know by themselves: the smallest id over all blocks, and whether surroundings differ."""
         keys = [np.frombuffer(x, np.uint64) for x in entries.column("keys").to_pylist()]
-        packed = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint8).reshape(-1, 5)
-        ids = np.frombuffer(b"".join(entries.column("ids").to_pylist()), np.int64)
-        around = np.ascontiguousarray(packed[:, :4]).view(np.uint32).ravel()
-        merged, _, first, differ, count = _merge(np.concatenate(keys), around, ids, packed[:, 4] > 0)
-        rows = []
+        around = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint32)
+        ids = np.concatenate([_unpack_ids(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
+        _, _, first, differ, count, entry = _merge(np.concatenate(keys), around & np.uint32((1 << 31) - 1), ids, around >> 31 > 0)
+        rows, begin = [], 0
         for block, own in zip(entries.column("_from").to_pylist(), keys):
-            at = np.searchsorted(merged, own)
+            at = entry[begin : begin + len(own)]
+            begin += len(own)
             shared = count[at] > 1
             if shared.any():
                 at = at[shared]
-                rows.append((block, strings, own[shared].tobytes(), first[at].tobytes(), differ[at].tobytes()))
+                rows.append((block, level, own[shared].tobytes(), first[at].tobytes(), differ[at].tobytes()))
         columns = list(zip(*rows)) or [[]] * 5
-        kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
-                        names=["_block", "strings", "keys", "ids", "differ"])
+                        names=["_block", "level", "keys", "ids", "differ"])
 
     return answer
 
@@ -204,19 +230,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("_kept", BinaryType()),
                          StructField("_removed", ArrayType(ArrayType(LongType())))])
 
-    def anchor_entries(texts: pa.Table) -> pa.Table:
-        return _entries(texts.column("_block")[0].as_py(), _Block(texts).found, blocks)
+    def first_entries(texts: pa.Table) -> pa.Table:
+        return _entries(_Block(texts), texts.column("_block")[0].as_py(), blocks)
 
-    def string_entries(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(texts)
-        block.settle(answers)
-        return _entries(texts.column("_block")[0].as_py(), block.single, blocks)
+    def further_entries(levels: int):
+        return lambda texts, answers: _entries(_Block(texts, answers, levels), texts.column("_block")[0].as_py(), blocks)
 
     def remaining(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(texts)
-        block.settle(answers)
+        block = _Block(texts, answers, LEVELS)
         kept, removed = [], []
-        for data, bounds, gone in block.covered(answers):
+        for data, bounds, gone in block.removed():
             edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
             cut = bounds[1:-1][(gone[np.minimum(bounds[1:-1], len(gone) - 1)]) & (bounds[1:-1] > 0)
                                & (bounds[1:-1] < len(gone))] if len(gone) else bounds[:0]
@@ -233,12 +256,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         return (out.append_column("_kept", pa.array(kept, pa.binary()))
                 .append_column("_removed", pa.array(removed, pa.list_(pa.list_(pa.int64())))))
 
-    # All three steps read the same exchange of the dealt documents.
+    # All steps read the same exchange of the dealt documents.
     by_block = dealt.groupBy("_block")
-    answers = by_block.applyInArrow(anchor_entries, _ENTRIES).groupBy("_shard").applyInArrow(_answer(False), _ANSWERS)
-    strings = (by_block.cogroup(answers.groupBy("_block")).applyInArrow(string_entries, _ENTRIES)
-               .groupBy("_shard").applyInArrow(_answer(True), _ANSWERS))
-    return by_block.cogroup(answers.unionByName(strings).groupBy("_block")).applyInArrow(remaining, schema)
+    answers = by_block.applyInArrow(first_entries, _ENTRIES).groupBy("_shard").applyInArrow(_answer(0), _ANSWERS)
+    for level in range(1, LEVELS):
+        entries = by_block.cogroup(answers.groupBy("_block")).applyInArrow(further_entries(level), _ENTRIES)
+        answers = answers.unionByName(entries.groupBy("_shard").applyInArrow(_answer(level), _ANSWERS))
+    return by_block.cogroup(answers.groupBy("_block")).applyInArrow(remaining, schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -59,9 +59,9 @@ class Prefix:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
     def windows(self, size: int) -> np.ndarray:
-        """The hash of every window of ``size`` bytes."""
+        """The hash of every window of ``size`` bytes, before its bits are spread with :func:`mix`."""
         n = max(0, len(self.sums) - size)
-        return mix((self.sums[size:] - self.sums[:n]) * self.down[:n])
+        return (self.sums[size:] - self.sums[:n]) * self.down[:n]
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
