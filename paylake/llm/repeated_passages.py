@@ -7,7 +7,7 @@ documents.
 Comparing all suffixes would move fifty times the corpus. As in induced suffix
 sorting, only suffixes at local minima are compared directly, and the rest
 follow from them: every 50-byte string is represented by the smallest hashed
-run of 20 bytes inside it, its anchor, so equal strings have equal anchors.
+run of 16 bytes inside it, its anchor, so equal strings have equal anchors.
 Neighbouring strings share an anchor and form its surroundings.
 
 1. Documents are dealt into blocks of bounded size. Each block sends one entry
@@ -15,11 +15,12 @@ Neighbouring strings share an anchor and form its surroundings.
 2. Entries meet by anchor. If all surroundings agree, the smallest document
    settles all their strings at once. This covers the inside of every repeat.
 3. Where surroundings differ, at the edges of repeats or in common phrases, the
-   strings are halved: each holds 15 more bytes before or after the anchor, which
+   strings are halved: each holds 17 more bytes before or after the anchor, which
    tells common phrases apart. What still differs is compared string by string.
 
 A passage that very many documents share costs one entry per block, not one
-per document. Strings are compared by 64-bit hashes.
+per document. Single strings are compared by 64-bit hashes; before that 48 bits
+suffice, as unequal surroundings only send an anchor on to the next level.
 
 Defined results for odd input: a NULL or empty text has no bytes; documents
 with equal ids never remove each other's text; a NULL id counts as larger than
@@ -39,13 +40,15 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from paylake.llm.text_arrays import Prefix, mix, row_of, text_slices
 
 LENGTH = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 16
 #: Runs of ANCHOR_BYTES in a string of LENGTH bytes.
 _RUNS = LENGTH - ANCHOR_BYTES + 1
 #: Every string holds this many more bytes on one side of its anchor.
 _SIDE = (LENGTH - ANCHOR_BYTES) // 2
 #: Anchors, anchors with one side, single strings.
 LEVELS = 3
+#: Bytes of a key at each level.
+_KEY_BYTES = (6, 6, 8)
 #: Texts are handled together up to about this many bytes, few enough for the processor's cache.
 _SLICE_BYTES = 1 << 18
 #: Documents are dealt into blocks of about this many bytes of text.
@@ -121,7 +124,7 @@ class _Block:
                 self.slices.append((data, bounds, []))
                 self.open.append(self._ranges(prefix, low, high, place, place, place + ANCHOR_BYTES, own[row]))
             at += len(chunk)
-        self._gather()
+        self._gather(0)
         for level in range(levels):
             self._settle(answers, level)
 
@@ -132,10 +135,15 @@ class _Block:
         around = mix(prefix.ranges(low, high + LENGTH) + (begin - low).astype(np.uint64)) >> np.uint64(33)
         return prefix.ranges(begin, end), around.astype(np.uint32), ids, low, high, place
 
-    def _gather(self) -> None:
+    def _gather(self, level: int) -> None:
         kinds = (np.uint64, np.uint32, np.int64)
         keys, around, ids = (np.concatenate([np.zeros(0, kind), *(part[k] for part in self.open)])
                              for k, kind in enumerate(kinds))
+        if level < LEVELS - 1:
+            keys &= np.uint64((1 << 8 * _KEY_BYTES[level]) - 1)
+        else:
+            around[:] = 0
+        self.level = level
         *self.found, self.entry = _merge(keys, around, ids, np.zeros(len(keys), bool))
 
     def _settle(self, answers: pa.Table, level: int) -> None:
@@ -143,8 +151,8 @@ class _Block:
         keys, _, first, differ, _ = self.found
         for about, key, ids, mixed in zip(*(answers.column(n).to_pylist() for n in ("level", "keys", "ids", "differ"))):
             if about == level:
-                at = np.searchsorted(keys, np.frombuffer(key, np.uint64))
-                first[at], differ[at] = np.frombuffer(ids, np.int64), np.frombuffer(mixed, bool)
+                at = np.searchsorted(keys, _unpack(key, len(mixed)).view(np.uint64))
+                first[at], differ[at] = _unpack(ids, len(mixed)), np.frombuffer(mixed, bool)
         begin = 0
         for number, ((data, _, gone), (_, _, ids, low, high, place)) in enumerate(zip(self.slices, self.open)):
             entry = self.entry[begin : begin + len(ids)]
@@ -165,7 +173,7 @@ class _Block:
                 count = high - low + 1
                 start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
                 self.open[number] = self._ranges(prefix, start, start, start, start, start + LENGTH, np.repeat(ids, count))
-        self._gather()
+        self._gather(level + 1)
 
     def removed(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each run of texts: (bytes, bounds, which bytes to remove)."""
@@ -175,36 +183,45 @@ class _Block:
             yield data, bounds, np.cumsum(depth)[: len(data)] > 0
 
 
+def _pack(values: np.ndarray, size: int = 0) -> np.ndarray:
+    """The low bytes of 64-bit numbers: ``size`` of them, or as many as the largest needs with its sign."""
+    if not size:
+        size = 8 if len(values) and values.min() < 0 else (int(values.max(initial=0)).bit_length() + 8) // 8
+    return values.view(np.uint8).reshape(-1, 8)[:, :size]
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    out = np.zeros((count, 8), np.uint8)
+    given = np.frombuffer(packed, np.uint8).reshape(count, -1)
+    out[:, : given.shape[1]] = given
+    return out.view(np.int64).ravel()
+
+
 def _entries(block: _Block, number: int, shards: int) -> pa.Table:
-    """A block's entries by shard, packed: a top bit marks surroundings that differ, ids take the bytes they need."""
+    """A block's entries by shard; the top bit of the surroundings marks those that differ within the block."""
     keys, around, ids, differ, _ = block.found
     shard = (keys % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     around = around | (differ.astype(np.uint32) << np.uint32(31))
-    size = 8 if len(ids) and ids.min() < 0 else max(1, (int(ids.max(initial=0)).bit_length() + 8) // 8)
-    ids = ids.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size]
     used = np.flatnonzero(np.diff(cuts))
     part = [order[cuts[s] : cuts[s + 1]] for s in used]
+    columns = {"keys": _pack(keys, _KEY_BYTES[block.level]), "surroundings": around, "ids": _pack(ids)}
+    if block.level == LEVELS - 1:
+        columns["surroundings"] = around[:0]
     return pa.table({
         "_shard": pa.array(used, pa.int32()), "_from": pa.array([number] * len(used), pa.int32()),
-        **{name: pa.array([values[p].tobytes() for p in part], pa.binary())
-           for name, values in (("keys", keys), ("surroundings", around), ("ids", ids))}})
-
-
-def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
-    out = np.zeros((count, 8), np.uint8)
-    given = np.frombuffer(packed, np.uint8).reshape(count, -1)
-    out[:, : given.shape[1]] = given
-    return out.view("<i8").ravel()
+        **{name: pa.array([values[p].tobytes() if len(values) else b"" for p in part], pa.binary())
+           for name, values in columns.items()}})
 
 
 def _answer(level: int):
     def answer(entries: pa.Table) -> pa.Table:
         """What blocks can't know by themselves: the smallest id over all blocks, and whether surroundings differ."""
-        keys = [np.frombuffer(x, np.uint64) for x in entries.column("keys").to_pylist()]
+        keys = [_unpack(x, len(x) // _KEY_BYTES[level]).view(np.uint64) for x in entries.column("keys").to_pylist()]
+        ids = np.concatenate([_unpack(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
         around = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint32)
-        ids = np.concatenate([_unpack_ids(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
+        around = around if len(around) else np.zeros(len(ids), np.uint32)
         _, _, first, differ, count, entry = _merge(np.concatenate(keys), around & np.uint32((1 << 31) - 1), ids, around >> 31 > 0)
         rows, begin = [], 0
         for block, own in zip(entries.column("_from").to_pylist(), keys):
@@ -213,7 +230,8 @@ def _answer(level: int):
             shared = count[at] > 1
             if shared.any():
                 at = at[shared]
-                rows.append((block, level, own[shared].tobytes(), first[at].tobytes(), differ[at].tobytes()))
+                rows.append((block, level, _pack(own[shared], _KEY_BYTES[level]).tobytes(), _pack(first[at]).tobytes(),
+                             differ[at].tobytes()))
         columns = list(zip(*rows)) or [[]] * 5
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
