@@ -9,12 +9,15 @@ and no dictionary.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paylake.llm.text_arrays import Prefix, grams, is_space, lower_ascii, pieces, row_of, row_sums, text_slices
+from paylake.llm.text_arrays import Prefix, grams, is_space, lower_ascii, mix, pieces, row_of, row_sums, text_slices
 
 WIDTH = 1 << 16
 _SHIFT = np.uint64(48)
@@ -84,30 +87,64 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _flat(numbers: list[np.ndarray], shares: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, weight number and share of every feature."""
+    return (np.repeat(np.arange(len(numbers)), [len(x) for x in numbers]), np.concatenate(numbers).astype(np.int64),
+            np.concatenate(shares).astype(np.float64))
+
+
 def fit(numbers: list[np.ndarray], shares: list[np.ndarray], target: np.ndarray, steps: int = 60,
         calibration_share: int = 5) -> HashedLinearModel:
     """Fit the regression to ``target`` (0 to 1), calibrated on every ``calibration_share``-th row, held out for that.
 
     Rows are used in the given order, so the same rows give the same model.
     """
-    held = np.arange(len(target)) % calibration_share == 0
-    row = np.repeat(np.arange(len(target)), [len(x) for x in numbers])
-    column, value = np.concatenate(numbers).astype(np.int64), np.concatenate(shares).astype(np.float64)
-    train = ~held[row]
-    r, c, v = row[train], column[train], value[train]
+    train = np.arange(len(target)) % calibration_share != 0
+    if not train.any():
+        train = ~train
+    goal = target[train]
+    r, c, v = _flat(*([x for x, used in zip(part, train) if used] for part in (numbers, shares)))
     weights, constant = np.zeros(2 * WIDTH), 0.0
     mean, square, learning = np.zeros(2 * WIDTH + 1), np.zeros(2 * WIDTH + 1), 0.3
     for step in range(1, steps + 1):
-        score = np.bincount(r, v * weights[c], len(target)) + constant
-        error = np.where(held, 0.0, _sigmoid(score) - target) / max(1, (~held).sum())
+        error = (_sigmoid(np.bincount(r, v * weights[c], len(goal)) + constant) - goal) / len(goal)
         slope = np.append(np.bincount(c, v * error[r], 2 * WIDTH) + 1e-7 * weights, error.sum())
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         change = learning * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights -= change[:-1]
         constant -= change[-1]
-    score = (np.bincount(row, value * weights[column], len(target)) + constant)[held]
-    return HashedLinearModel(weights.astype(np.float32), constant, *_calibrate(score, target[held]))
+    score = np.array([share @ weights[number] for number, share, used in zip(numbers, shares, train) if not used])
+    return HashedLinearModel(weights.astype(np.float32), constant, *_calibrate(score + constant, target[~train]))
+
+
+def fit_documents(rows: DataFrame, max_rows: int) -> HashedLinearModel | None:
+    """Fit the regression to texts (``doc_id``, ``text``) with a ``target``, or None unless two targets differ.
+
+    The caller bounds the number of ids by ``max_rows``; the bound holds for repeated ids too. The features of these
+    rows fit into one task, which trains the model, so that only its weights reach the driver.
+    """
+    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, shares = features(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("target"), pa.array(numbers, pa.list_(pa.int32())),
+                 pa.array(shares, pa.list_(pa.float32()))], names=["doc_id", "target", "numbers", "shares"])
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(int(mix(np.array([i], np.int64).view(np.uint64))[0]), len(n), t, n.values.to_numpy(), s.values.to_numpy())
+                 for batch in batches for i, t, n, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                                            batch.column(2), batch.column(3))]
+        found = sorted(found, key=lambda row: row[:3])[:max_rows]
+        if len({row[2] for row in found}) > 1:
+            model = fit([row[3] for row in found], [row[4] for row in found], np.array([row[2] for row in found], float))
+            yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "constant": float(model.constant),
+                                               "slope": model.slope, "shift": model.shift}])
+
+    model = (rows.select(F.col("doc_id").cast("long"), F.col("target").cast("double"), "text")
+             .mapInArrow(featurised, "doc_id long, target double, numbers array<int>, shares array<float>")
+             .repartition(1).mapInArrow(trained, "weights binary, constant double, slope double, shift double").collect())
+    return HashedLinearModel(np.frombuffer(model[0]["weights"], np.float32), *model[0][1:]) if model else None
 
 
 def _calibrate(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,25 +86,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # At most max_rows small rows, so every task can hold them.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, shares = hashed_linear.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("quality").cast(pa.int32()),
-                 pa.array(numbers, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["doc_id", "quality", "numbers", "shares"])
-
-    table: pd.DataFrame = rows.mapInArrow(
-        featurised, "doc_id long, quality int, numbers array<int>, shares array<float>").toPandas()
-    table["size"] = table["numbers"].map(len)
-    # Repeated ids are possible in the documents; the bound holds for them too.
-    table = table.sort_values(["doc_id", "size"]).head(max_rows)
-    if table["quality"].nunique() < 2:
-        return None
-    order = np.argsort(mix(table["doc_id"].to_numpy().astype(np.uint64)), kind="stable")
-    table = table.iloc[order]
-    return hashed_linear.fit(list(table["numbers"]), list(table["shares"]), table["quality"].to_numpy(float))
+    return hashed_linear.fit_documents(rows.withColumnRenamed("quality", "target"), max_rows)
 
 
 def quality_verdicts(docs: DataFrame, model: HashedLinearModel | None) -> DataFrame:

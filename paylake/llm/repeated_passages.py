@@ -217,20 +217,21 @@ def _entries(block: _Block, number: int, shards: int) -> pa.Table:
 
 def _answer(level: int):
     def answer(entries: pa.Table) -> pa.Table:
-        """What blocks can't know by themselves: the smallest id over all blocks, and whether surroundings differ."""
+        """What a block did not know: a smaller id in another block, or surroundings that differ."""
         keys = [_unpack(x, len(x) // _KEY_BYTES[level]).view(np.uint64) for x in entries.column("keys").to_pylist()]
         ids = np.concatenate([_unpack(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
         around = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint32)
         around = around if len(around) else np.zeros(len(ids), np.uint32)
-        _, _, first, differ, count, entry = _merge(np.concatenate(keys), around & np.uint32((1 << 31) - 1), ids, around >> 31 > 0)
+        marked = around >> 31 > 0
+        _, _, first, differ, _, entry = _merge(np.concatenate(keys), around & np.uint32((1 << 31) - 1), ids, marked)
         rows, begin = [], 0
         for block, own in zip(entries.column("_from").to_pylist(), keys):
             at = entry[begin : begin + len(own)]
             begin += len(own)
-            shared = count[at] > 1
-            if shared.any():
-                at = at[shared]
-                rows.append((block, level, _pack(own[shared], _KEY_BYTES[level]).tobytes(), _pack(first[at]).tobytes(),
+            told = (first[at] != ids[begin - len(own) : begin]) | (differ[at] != marked[begin - len(own) : begin])
+            if told.any():
+                at = at[told]
+                rows.append((block, level, _pack(own[told], _KEY_BYTES[level]).tobytes(), _pack(first[at]).tobytes(),
                              differ[at].tobytes()))
         columns = list(zip(*rows)) or [[]] * 5
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())

@@ -36,7 +36,7 @@ HEURISTICS = {
     "separators_per_word": (0.2, None),
     "repeated_word_share": (0.3, None),
     "familiar_word_share": (0.7, None),
-    "odd_byte_share": (0.2, None),
+    "odd_byte_share": (0.2, 0.07),
 }
 #: The scorer is fitted on at most this many texts, those with the smallest hash of their id.
 MAX_TRAINING_ROWS = 3_000
@@ -121,27 +121,19 @@ def train_vote_model(docs: DataFrame) -> VoteModel:
 
 
 def train_scorer(docs: DataFrame, model: VoteModel, max_rows: int = MAX_TRAINING_ROWS) -> hashed_linear.HashedLinearModel | None:
-    """Fit the hashed n-gram scorer to the vote model's probabilities, or None if there are no documents."""
+    """Fit the hashed n-gram scorer to the vote model's probabilities, or None unless these differ."""
     chosen = (docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
-    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, shares = hashed_linear.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(model.good_probability(votes(batch.column("text")))),
-                 pa.array(numbers, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["doc_id", "good", "numbers", "shares"])
+            good = pa.array(model.good_probability(votes(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), good],
+                                             names=["doc_id", "text", "target"])
 
     # At most max_rows ids, so every task can hold them.
-    table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .mapInArrow(featurised, "doc_id long, good double, numbers array<int>, shares array<float>").toPandas())
-    if table.empty:
-        return None
-    table["size"] = table["numbers"].map(len)
-    table = table.sort_values(["doc_id", "size", "good"]).head(max_rows)
-    table = table.iloc[np.argsort(mix(table["doc_id"].to_numpy().astype(np.uint64)), kind="stable")]
-    return hashed_linear.fit(list(table["numbers"]), list(table["shares"]), table["good"].to_numpy(float))
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    return hashed_linear.fit_documents(rows.mapInArrow(voted, "doc_id long, text string, target double"), max_rows)
 
 
 def classify(docs: DataFrame) -> DataFrame:
