@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.llm.carried import carrying
+
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEEDS = 16
@@ -86,6 +88,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
             .drop("_key", "_name", "_seed_name", "_seed", "_whole", "_part"))
 
 
+@carrying("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
     plan = mixing_plan(docs, weights).where("_copies > 0")

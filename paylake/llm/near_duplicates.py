@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from paylake.llm.carried import carrying
 from paylake.llm.components import connected_components
 from paylake.llm.text_arrays import Prefix, grams, is_space, lower_ascii, mix, pieces, row_of, text_slices
 from paylake.sources.sinks import scratch_folder, write_and_reload
@@ -264,6 +265,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("smallest_id")).alias("component_id")))
 
 
+@carrying("doc_id", "text")
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates of a kept one, with all their columns.
 

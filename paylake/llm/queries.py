@@ -50,7 +50,7 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a hash of what stays."""
-    return find_repeats(table(spark, location, "documents")).select(
+    return find_repeats(table(spark, location, "documents").select("doc_id", "text")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("_kept")).cast("long").alias("n_removed"),
         F.size("_removed").cast("long").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))

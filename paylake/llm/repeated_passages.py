@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from paylake.llm.carried import carrying
 from paylake.llm.text_arrays import Prefix, mix, row_of, text_slices
 
 LENGTH = 50
@@ -242,7 +243,7 @@ def _answer(level: int):
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with ``_kept`` (binary, the bytes that stay) and ``_removed`` (start and end of each removed run)."""
+    """The documents (``doc_id``, ``text``) with ``_kept`` (binary, the bytes that stay) and ``_removed`` (start and end of each removed run)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
@@ -284,6 +285,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     return by_block.cogroup(answers.groupBy("_block")).applyInArrow(remaining, schema)
 
 
+@carrying("doc_id", "text")
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their texts; a character cut in part goes whole."""
     names = docs.columns
