@@ -62,13 +62,13 @@ def sunday_week(d: str | Column) -> Column:
 def pct(a: str | Column, b: str | Column) -> Column:
     """round(a / b * 100, 2) as a double, halves away from zero, NULL when b is 0 or NULL.
 
-    The division runs in decimal arithmetic so the rounding is exact rather than
-    a rounding of a binary fraction. Money operands are narrowed to
-    decimal(28,9) first, which keeps ten or more digits of the quotient.
+    Hundredths of a percent are counted in whole numbers, so the quotient is
+    rounded once: the integer part of (20000 * |a| + |b|) / (2 * |b|).
     """
     a_dec, b_dec = col_of(a).cast(MONEY), col_of(b).cast(MONEY)
-    ratio = F.try_divide(a_dec, F.when(b_dec != 0, b_dec))  # decimal(38,10)
-    return (F.round(ratio, 4) * F.lit(100)).cast("double")
+    top, bottom = F.abs(a_dec), F.abs(F.when(b_dec != 0, b_dec))
+    hundredths = F.call_function("div", top * F.lit(20000) + bottom, bottom * F.lit(2))
+    return (F.signum(a_dec) * F.signum(b_dec) * hundredths / F.lit(100)).cast("double")
 
 
 def exact_avg(c: str | Column) -> Column:

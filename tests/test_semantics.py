@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from paylake.functions.columns import pct
 from paylake.functions.columns import surrogate_key
 from paylake.plans import quality, reports
 from paylake.plans.star import dim_date
@@ -273,3 +274,10 @@ def test_mandate_coverage_counts_active_mandates_on_own_default_methods(spark):
     got = reports.mandate_coverage(wh.stg_customers, wh.stg_payment_methods, wh.stg_mandates).collect()
     assert [(r["customer_type"], r["customer_count"], r["covered_customers"], r["coverage_percent"]) for r in got] == [
         ("individual", 5, 1, 20.0)]
+
+
+def test_percentages_are_rounded_once(spark):
+    rows = [(Decimal("50"), Decimal("1000001")), (Decimal("1234499.9999"), Decimal("10000000")),
+            (Decimal("-1"), Decimal("8")), (Decimal("1"), Decimal("0")), (None, Decimal("1")), (Decimal("0"), Decimal("3"))]
+    df = spark.createDataFrame(rows, "a decimal(38,9), b decimal(38,9)")
+    assert [r[0] for r in df.select(pct("a", "b")).collect()] == [0.0, 12.34, -12.5, None, None, 0.0]
