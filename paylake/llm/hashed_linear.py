@@ -148,16 +148,25 @@ def fit_documents(rows: DataFrame, max_rows: int) -> HashedLinearModel | None:
 
 
 def _calibrate(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve from scores to observed shares (Newton's method, slightly damped)."""
+    """Slope and shift of a logistic curve from scores to observed shares (Newton's method)."""
     good, bad = target.sum(), (1 - target).sum()
     if not good or not bad:
         return 1.0, 0.0
     # Targets are drawn in by one pseudo-row of each class, which keeps the curve finite for separable scores.
     aim = target * (good + 1) / (good + 2) + (1 - target) / (bad + 2)
-    x, line = np.stack([score, np.ones_like(score)], 1), np.array([1.0, 0.0])
-    for _ in range(30):
+    scale = max(float(np.abs(score).max()), 1e-6)
+    x, line = np.stack([score / scale, np.ones_like(score)], 1), np.array([1.0, 0.0])
+
+    def loss(at: np.ndarray) -> float:
+        z = x @ at
+        return float((np.logaddexp(0, z) - aim * z).sum() + 5e-4 * at @ at)
+
+    for _ in range(50):
         p = _sigmoid(x @ line)
-        slope = x.T @ (p - aim) + 1e-3 * (line - [1.0, 0.0])
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        line = line - np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(line[0]), float(line[1])
+        change = np.linalg.solve(curve, x.T @ (p - aim) + 1e-3 * line)
+        # A full step can overshoot where the curve is flat.
+        while loss(line - change) > loss(line) and np.abs(change).max() > 1e-9:
+            change = change / 2
+        line = line - change
+    return float(line[0] / scale), float(line[1])
