@@ -4,20 +4,25 @@ Each takes ``(spark, location)``, where ``location`` is the folder holding the
 raw Parquet tables (``raw_customers.parquet``...), and returns a DataFrame.
 The final query runs only when the caller acts on the DataFrame; staged
 tables that the query reads along several paths are written once to the
-session's shared folder first (see ``PARENTS`` below). Models that depend on
+session's shared folder first (see ``PARENTS`` below). The staging, dimension,
+fact and mart functions write their table there as a full refresh and return the
+stored table; the next call for the same location replaces it, so keep results
+of your own elsewhere. Models that depend on
 the clock take ``as_of`` (default: ``spark.paylake.asOf`` if set, else the
 time of the call).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import marts, quality, reports
+from paylake.plans import marts, quality, reports, staging
 from paylake.plans.warehouse import SHARED_STAGING, Warehouse, build_warehouse
 from paylake.sources import sinks
+from paylake.sources.raw import read_raw
 
 AsOf = datetime | str | None
 
@@ -42,57 +47,57 @@ def warehouse(spark: SparkSession, location: str, as_of: AsOf = None,
 
 def stg_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One clean row per customer id: test types dropped, KYC status standardised."""
-    return warehouse(spark, location, as_of, materialize=()).table("stg_customers")
+    return warehouse(spark, location, as_of, materialize=()).store("stg_customers", location)
 
 
 def stg_payment_methods(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One clean row per payment method of a staged customer, method type normalised."""
-    return warehouse(spark, location, as_of).table("stg_payment_methods")
+    return warehouse(spark, location, as_of).store("stg_payment_methods", location)
 
 
 def stg_transactions(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One valid payment per transaction id between two distinct staged customers."""
-    return warehouse(spark, location, as_of).table("stg_transactions")
+    return warehouse(spark, location, as_of).store("stg_transactions", location)
 
 
 def stg_transaction_legs(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """The rebuilt double-entry ledger: one row per transaction, direction and currency."""
-    return warehouse(spark, location, as_of, materialize=()).table("stg_transaction_legs")
+    return warehouse(spark, location, as_of, materialize=()).store("stg_transaction_legs", location)
 
 
 def stg_refunds(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One refund per id, of a staged transaction, with a positive or unknown amount."""
-    return warehouse(spark, location, as_of).table("stg_refunds")
+    return warehouse(spark, location, as_of).store("stg_refunds", location)
 
 
 def stg_disputes(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One dispute per id, of a staged transaction, without test disputes."""
-    return warehouse(spark, location, as_of).table("stg_disputes")
+    return warehouse(spark, location, as_of).store("stg_disputes", location)
 
 
 def stg_fees(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One fee per id, of a staged transaction, without test fees; fee type upper-cased."""
-    return warehouse(spark, location, as_of).table("stg_fees")
+    return warehouse(spark, location, as_of).store("stg_fees", location)
 
 
 def stg_mandates(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One mandate per id, of a staged customer, with a standard status."""
-    return warehouse(spark, location, as_of).table("stg_mandates")
+    return warehouse(spark, location, as_of).store("stg_mandates", location)
 
 
 def stg_payouts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One payout per id, to a staged customer, with a positive or unknown amount."""
-    return warehouse(spark, location, as_of).table("stg_payouts")
+    return warehouse(spark, location, as_of).store("stg_payouts", location)
 
 
 def dim_customers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Customer dimension with surrogate key, KYC flag and profile-recency flag."""
-    return warehouse(spark, location, as_of, materialize=()).table("dim_customers")
+    return warehouse(spark, location, as_of, materialize=()).store("dim_customers", location)
 
 
 def dim_payment_methods(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payment-method dimension with surrogate key and the owner's key."""
-    return warehouse(spark, location, as_of).table("dim_payment_methods")
+    return warehouse(spark, location, as_of).store("dim_payment_methods", location)
 
 
 def dim_date_from_data(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -102,42 +107,42 @@ def dim_date_from_data(spark: SparkSession, location: str, as_of: AsOf = None) -
 
 def fact_transactions(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transaction fact with date, party and payment-method keys."""
-    return warehouse(spark, location, as_of).table("fact_transactions")
+    return warehouse(spark, location, as_of).store("fact_transactions", location)
 
 
 def fact_transaction_details(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-transaction refund, dispute and fee totals and the net amount."""
-    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("fact_transaction_details")
+    return warehouse(spark, location, as_of).store("fact_transaction_details", location)
 
 
 def fact_payouts(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Payout fact with payout, creation-date and recipient keys."""
-    return warehouse(spark, location, as_of).table("fact_payouts")
+    return warehouse(spark, location, as_of).store("fact_payouts", location)
 
 
 def mart_transaction_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Daily transaction volume, outcome counts and rates."""
-    return warehouse(spark, location, as_of).table("mart_transaction_metrics")
+    return warehouse(spark, location, as_of).store("mart_transaction_metrics", location)
 
 
 def mart_customer_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Per-customer lifetime value, payment counts and recency as debtor."""
-    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_customer_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).store("mart_customer_metrics", location)
 
 
 def mart_refund_dispute_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One row of refund and dispute totals and risk rates."""
-    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_refund_dispute_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).store("mart_refund_dispute_metrics", location)
 
 
 def mart_fee_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One row of fee revenue by type and fee margin."""
-    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).table("mart_fee_metrics")
+    return warehouse(spark, location, as_of, materialize=WITH_CHILDREN).store("mart_fee_metrics", location)
 
 
 def mart_payout_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """One row of payout counts, amounts, success rates and execution delay."""
-    return warehouse(spark, location, as_of).table("mart_payout_metrics")
+    return warehouse(spark, location, as_of).store("mart_payout_metrics", location)
 
 
 def kpi_summary(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -153,8 +158,8 @@ def customer_payout_frequency(spark: SparkSession, location: str, as_of: AsOf =
 
 def fees_per_transaction(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Total fees charged on each transaction."""
-    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return marts.fees_per_transaction(wh.table("fact_transactions"), wh.table("stg_fees"))
+    wh = warehouse(spark, location, as_of)
+    return marts.fees_per_transaction(wh.transaction_facts(), wh.transaction_children("fees"))
 
 
 def fee_type_breakdown(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -347,7 +352,7 @@ def transactions_in_context(spark: SparkSession, location: str, as_of: AsOf = No
 def volume_by_date(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Daily transaction count and amount by calendar date."""
     wh = warehouse(spark, location, as_of)
-    return reports.volume_by_date(wh.table("fact_transactions"), wh.table("dim_date"))
+    return reports.volume_by_date(wh.transaction_facts(), wh.table("dim_date"))
 
 
 def volume_by_method(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -359,7 +364,7 @@ def volume_by_method(spark: SparkSession, location: str, as_of: AsOf = None) ->
 def volume_by_customer(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Amount sent per debtor through the star schema."""
     wh = warehouse(spark, location, as_of)
-    return reports.volume_by_customer(wh.table("fact_transactions"), wh.table("dim_customers"))
+    return reports.volume_by_customer(wh.transaction_facts(), wh.table("dim_customers"))
 
 
 def transaction_detail_list(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -419,7 +424,7 @@ def payouts_by_status(spark: SparkSession, location: str, as_of: AsOf = None) ->
 def monthly_revenue(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Monthly gross revenue, refunds, fees and net revenue."""
     wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
-    return reports.monthly_revenue(wh.table("fact_transaction_details"), wh.table("fact_transactions"),
+    return reports.monthly_revenue(wh.table("fact_transaction_details"), wh.transaction_facts(),
                                    wh.table("dim_date"))
 
 
@@ -432,7 +437,7 @@ def customer_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None)
 def transaction_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Headline statistics of the transaction fact."""
     wh = warehouse(spark, location, as_of)
-    return reports.transaction_key_metrics(wh.table("fact_transactions"))
+    return reports.transaction_key_metrics(wh.transaction_facts())
 
 
 def method_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
@@ -444,7 +449,7 @@ def method_key_metrics(spark: SparkSession, location: str, as_of: AsOf = None) -
 def customer_activity(spark: SparkSession, location: str, as_of: AsOf = None, fanout: bool = False) -> DataFrame:
     """Per customer: payments sent and payouts received, with true totals (or the fan-out form)."""
     wh = warehouse(spark, location, as_of)
-    return reports.customer_activity(wh.table("dim_customers"), wh.table("fact_transactions"),
+    return reports.customer_activity(wh.table("dim_customers"), wh.transaction_facts(),
                                      wh.table("fact_payouts"), fanout=fanout)
 
 
@@ -453,6 +458,18 @@ def check_not_null(spark: SparkSession, location: str, as_of: AsOf = None) -> Da
     return quality.check_not_null(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
+def check_star_not_null(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """NULL counts of the columns that dimensions and facts must fill."""
+    return quality.check_star_not_null(warehouse(spark, location, as_of, materialize=EVERYTHING))
+
+
+def row_count_summary(spark: SparkSession, location: str, as_of: AsOf = None,
+                      expected: Mapping[str, int] = quality.SAMPLE_ROW_COUNTS) -> DataFrame:
+    """Row count of each staged, dimension and fact table beside the count expected of it."""
+    wh = warehouse(spark, location, as_of, materialize=EVERYTHING)
+    return quality.row_count_summary({name: wh.table(name) for name in quality.SAMPLE_ROW_COUNTS}, expected)
+
+
 def check_unique_keys(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Key values seen more than once in staged, dimension and fact tables."""
     return quality.check_unique_keys(warehouse(spark, location, as_of, materialize=EVERYTHING))
@@ -513,21 +530,21 @@ def check_column_types(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_column_types(spark, location)
 
 
-def build_target(spark: SparkSession, location: str, wh: Warehouse) -> str:
-    """Default output folder of a build: under the session's shared folder, keyed by input and as-of time."""
-    return sinks.run_folder(spark, "warehouse", location, wh.as_of.isoformat())
+def build_target(spark: SparkSession, location: str) -> str:
+    """Default output folder of a build: under the session's shared folder, one per input, replaced by each build."""
+    return sinks.run_folder(spark, "warehouse", location)
 
 
 def warehouse_build(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
     """Full-refresh build of all 21 models into ``target``; returns (model, row_count) per written table."""
     wh = warehouse(spark, location, as_of, materialize=())
-    return build_warehouse(wh, target or build_target(spark, location, wh))
+    return build_warehouse(wh, target or build_target(spark, location))
 
 
 def quality_report(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
     """Build the warehouse, run the declared suite, store failing rows per check and report pass or error."""
     wh = warehouse(spark, location, as_of, materialize=())
-    target = target or build_target(spark, location, wh)
+    target = target or build_target(spark, location)
     build_warehouse(wh, target)
     return quality.quality_report(wh, f"{target}/_check_failures")
 
@@ -574,6 +591,13 @@ def mandates_by_status(spark: SparkSession, location: str, as_of: AsOf = None) -
     return reports.mandates_by_status(wh.table("stg_mandates"))
 
 
+def mandate_expiry_outlook(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Mandates per status and age, with how many have expired or soon will, to plan renewals."""
+    wh = warehouse(spark, location, as_of)
+    terms = staging.mandate_terms(read_raw(spark, location, "mandate_terms"))
+    return reports.mandate_expiry_outlook(wh.table("stg_mandates"), terms, wh.as_of)
+
+
 def refund_reason_breakdown(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Refund count, amount and share per reason."""
     wh = warehouse(spark, location, as_of)

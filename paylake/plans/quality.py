@@ -36,6 +36,27 @@ REQUIRED_COLUMNS = {
     "stg_payouts": ["payout_id", "recipient_customer_id", "amount", "currency", "created_at"],
 }
 
+STAR_REQUIRED_COLUMNS = {
+    "dim_customers": ["customer_key", "customer_id", "customer_type", "kyc_status", "is_kyc_verified", "is_active",
+                      "created_at"],
+    "dim_payment_methods": ["payment_method_key", "payment_method_id", "method_type", "is_default", "created_at"],
+    "dim_date": ["date_key", "calendar_date", "year", "month", "day", "quarter", "week", "day_of_week", "is_weekend",
+                 "day_name", "month_name", "year_month"],
+    "fact_transactions": ["transaction_key", "transaction_id", "date_key", "transaction_amount", "currency",
+                          "transaction_status", "created_at"],
+    "fact_transaction_details": ["transaction_key", "transaction_id", "transaction_amount", "net_transaction_amount"],
+    "fact_payouts": ["payout_key", "payout_id", "date_key", "payout_amount", "currency", "payout_status",
+                     "created_at"],
+}
+
+# Rows of each table in the sample data set that the row counts are compared with by default.
+SAMPLE_ROW_COUNTS = {
+    "stg_customers": 34, "stg_payment_methods": 21, "stg_transactions": 21, "stg_transaction_legs": 42,
+    "stg_refunds": 12, "stg_disputes": 12, "stg_fees": 21, "stg_mandates": 21, "stg_payouts": 21,
+    "dim_customers": 34, "dim_payment_methods": 21, "fact_transactions": 21, "fact_transaction_details": 21,
+    "fact_payouts": 21,
+}
+
 UNIQUE_KEYS = [
     ("stg_customers", "customer_id"), ("stg_payment_methods", "payment_method_id"),
     ("stg_transactions", "transaction_id"), ("stg_refunds", "refund_id"), ("stg_disputes", "dispute_id"),
@@ -95,6 +116,12 @@ def check_not_null(wh: Warehouse) -> DataFrame:
     return _union([checks.null_counts(wh.table(m), m, cols) for m, cols in REQUIRED_COLUMNS.items()])
 
 
+def check_star_not_null(wh: Warehouse) -> DataFrame:
+    """NULL counts of every required dimension and fact column, zeros included."""
+    tables = {m: wh.transaction_facts() if m == "fact_transactions" else wh.table(m) for m in STAR_REQUIRED_COLUMNS}
+    return _union([checks.null_counts(tables[m], m, cols) for m, cols in STAR_REQUIRED_COLUMNS.items()])
+
+
 def check_unique_keys(wh: Warehouse) -> DataFrame:
     """Key values seen more than once in staged, dimension and fact tables."""
     return checks.duplicate_keys_many([(wh.table(m), m, c) for m, c in UNIQUE_KEYS])

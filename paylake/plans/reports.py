@@ -9,10 +9,21 @@ and happens last.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.columns import MONEY_TOTAL, exact_avg, money_difference, money_sum, pct
+from paylake.functions.columns import (
+    MONEY_TOTAL,
+    as_of_date,
+    as_of_timestamp,
+    exact_avg,
+    money_difference,
+    money_sum,
+    pct,
+    utc_date,
+)
 from paylake.operators.joins import left_lookup
 
 # ---------------------------------------------------------------- helpers
@@ -332,7 +343,8 @@ def transactions_in_context(
     """Transactions with calendar date, party ids and method type resolved through the star."""
     debtors = customers_dim.select(F.col("customer_key").alias("_dk"), F.col("customer_id").alias("debtor_id"))
     creditors = customers_dim.select(F.col("customer_key").alias("_ck"), F.col("customer_id").alias("creditor_id"))
-    with_method = left_lookup(facts, methods_dim, "payment_method_key", "payment_method_key", ["method_type"])
+    with_method = left_lookup(facts, methods_dim, "payment_method_key", "payment_method_key", ["method_type"],
+                              row_key="transaction_id")
     joined = (
         with_method.join(_calendar(dim_date, "calendar_date"), "date_key", "left")
         .join(debtors, with_method["debtor_customer_key"] == debtors["_dk"], "left")
@@ -546,3 +558,27 @@ def method_key_metrics(methods_dim: DataFrame) -> DataFrame:
         F.count_distinct("customer_key").alias("customers_with_methods"),
         F.count_if(F.col("is_default")).alias("default_methods"),
     )
+
+
+def mandate_expiry_outlook(mandates: DataFrame, terms: DataFrame, as_of: datetime) -> DataFrame:
+    """Mandates per status and age in calendar months, with how many have expired or soon will.
+
+    A mandate expires when the latest of its terms does; terms without an end
+    don't count. Mandates that no term ends are counted as having no expiry.
+    """
+    expiry = terms.where(F.col("expires_at").isNotNull()).groupBy("mandate_id").agg(
+        F.max("expires_at").alias("expires_at"))
+    created, now, ends = utc_date("created_at"), as_of_timestamp(as_of), F.col("expires_at")
+    today = as_of_date(as_of)
+    age = F.lit(12 * today.year + today.month) - (12 * F.year(created) + F.month(created))
+
+    def due_within(days: int) -> Column:
+        return F.count_if(ends.between(now, as_of_timestamp(as_of + timedelta(days=days))))
+
+    return mandates.join(expiry, "mandate_id", "left").groupBy("status", age.cast("long").alias("age_months")).agg(
+        F.count(F.lit(1)).alias("mandate_count"),
+        F.count_if(ends < now).alias("expired_count"),
+        due_within(30).alias("due_30d_count"),
+        due_within(90).alias("due_90d_count"),
+        F.count_if(ends.isNull()).alias("no_expiry_count"),
+    )

@@ -98,32 +98,35 @@ def clean_transactions(first: DataFrame, customers: DataFrame) -> DataFrame:
     return both.select(*STG_COLUMNS["stg_transactions"])
 
 
-def stg_refunds(raw_refunds: DataFrame, transactions: DataFrame) -> DataFrame:
+def _of_transactions(children: DataFrame, transactions: DataFrame | None, fk: str) -> DataFrame:
+    """Children of staged transactions, or all of them where ``transactions`` is not given."""
+    return children if transactions is None else require_parent(children, transactions, fk, "transaction_id")
+
+
+def stg_refunds(raw_refunds: DataFrame, transactions: DataFrame | None = None) -> DataFrame:
     """Refunds of staged transactions with a positive (or unknown) amount."""
     first = _first_live(raw_refunds, "refund_id", STG_COLUMNS["stg_refunds"])
     mapped = first.withColumn("status", standardize("status", V.REFUND_STATUS, V.UNKNOWN))
     valid = reject_invalid(mapped, _non_positive())
-    return require_parent(valid, transactions, "original_transaction_id", "transaction_id").select(
-        *STG_COLUMNS["stg_refunds"]
-    )
+    return _of_transactions(valid, transactions, "original_transaction_id").select(*STG_COLUMNS["stg_refunds"])
 
 
-def stg_disputes(raw_disputes: DataFrame, transactions: DataFrame) -> DataFrame:
+def stg_disputes(raw_disputes: DataFrame, transactions: DataFrame | None = None) -> DataFrame:
     """Disputes of staged transactions, without test disputes (reason containing ``test``)."""
     first = _first_live(raw_disputes, "dispute_id", STG_COLUMNS["stg_disputes"])
     kept = drop_test_rows(first, "reason", contains=V.TEST_MARKER)
     mapped = kept.withColumn("status", standardize("status", V.DISPUTE_STATUS, V.UNKNOWN))
     valid = reject_invalid(mapped, _non_positive())
-    return require_parent(valid, transactions, "transaction_id", "transaction_id").select(*STG_COLUMNS["stg_disputes"])
+    return _of_transactions(valid, transactions, "transaction_id").select(*STG_COLUMNS["stg_disputes"])
 
 
-def stg_fees(raw_fees: DataFrame, transactions: DataFrame) -> DataFrame:
+def stg_fees(raw_fees: DataFrame, transactions: DataFrame | None = None) -> DataFrame:
     """Fees of staged transactions, without test fees; the fee type is upper-cased untrimmed."""
     first = _first_live(raw_fees, "fee_id", STG_COLUMNS["stg_fees"])
     kept = drop_test_rows(first, "fee_type", contains=V.TEST_MARKER)
     mapped = kept.withColumn("fee_type", F.upper("fee_type"))
     valid = reject_invalid(mapped, _non_positive())
-    return require_parent(valid, transactions, "transaction_id", "transaction_id").select(*STG_COLUMNS["stg_fees"])
+    return _of_transactions(valid, transactions, "transaction_id").select(*STG_COLUMNS["stg_fees"])
 
 
 def stg_mandates(raw_mandates: DataFrame, customers: DataFrame) -> DataFrame:
@@ -133,6 +136,12 @@ def stg_mandates(raw_mandates: DataFrame, customers: DataFrame) -> DataFrame:
     return require_parent(mapped, customers, "customer_id", "customer_id").select(*STG_COLUMNS["stg_mandates"])
 
 
+def mandate_terms(raw_terms: DataFrame) -> DataFrame:
+    """One row per term: a period for which a mandate was granted."""
+    return _first_live(raw_terms, "term_id", ["term_id", "mandate_id", "expires_at", "created_at"]).select(
+        "term_id", "mandate_id", "expires_at")
+
+
 def stg_payouts(raw_payouts: DataFrame, customers: DataFrame) -> DataFrame:
     """Payouts to staged customers with a positive (or unknown) amount."""
     first = _first_live(raw_payouts, "payout_id", STG_COLUMNS["stg_payouts"])

@@ -71,17 +71,23 @@ def dim_date_from_data(transactions: DataFrame) -> DataFrame:
     return with_calendar_columns(spine_between(bounds, "first_day", "last_day"))
 
 
-def fact_transactions(transactions: DataFrame, payment_methods_dim: DataFrame) -> DataFrame:
-    """Transaction fact with date key, both party keys and the looked-up payment method key."""
-    joined = left_lookup(transactions, payment_methods_dim, "payment_method_id", "payment_method_id",
-                         ["payment_method_key"])
-    return joined.select(
+def fact_transactions(transactions: DataFrame, payment_methods_dim: DataFrame | None = None) -> DataFrame:
+    """Transaction fact with date key, both party keys and the looked-up payment method key.
+
+    Without the dimension there is no lookup and no ``payment_method_key``.
+    """
+    method_key = []
+    if payment_methods_dim is not None:
+        method_key = ["payment_method_key"]
+        transactions = left_lookup(transactions, payment_methods_dim, "payment_method_id", "payment_method_id",
+                                   method_key, row_key="transaction_id")
+    return transactions.select(
         surrogate_key("transaction_id").alias("transaction_key"),
         "transaction_id",
         date_key(utc_date("created_at")).alias("date_key"),
         surrogate_key("debtor_customer_id").alias("debtor_customer_key"),
         surrogate_key("creditor_customer_id").alias("creditor_customer_key"),
-        "payment_method_key",
+        *method_key,
         F.col("amount").alias("transaction_amount"),
         "currency",
         F.col("status").alias("transaction_status"),

@@ -136,6 +136,37 @@ class Warehouse:
             self._overrides[name] = df
         return df
 
+    def store(self, name: str, location: str) -> DataFrame:
+        """Write a model as a full-refresh table and return the stored table.
+
+        The table lies under the session's shared folder, one per model and
+        ``location``. The next call replaces it, so other queries never read it.
+        """
+        return sinks.write_and_reload(self.spark, self.table(name),
+                                      f"{sinks.run_folder(self.spark, 'models', location)}/{name}")
+
+    def transaction_facts(self) -> DataFrame:
+        """The transaction fact for models that don't use its payment-method key.
+
+        The stored fact if there is one; else it is computed without that
+        column, which spares a lookup of every transaction.
+        """
+        if "fact_transactions" in self._overrides:
+            return self._overrides["fact_transactions"]
+        return star.fact_transactions(self.table("stg_transactions"))
+
+    def transaction_children(self, entity: str) -> DataFrame:
+        """Clean refunds, disputes or fees for a left join from the transaction fact.
+
+        That join drops children of unknown transactions anyway. Unless the
+        staged table is stored, they are therefore not checked here, so that
+        sums per transaction are partly made before the first shuffle by transaction.
+        """
+        name = f"stg_{entity}"
+        if name in self._overrides:
+            return self._overrides[name]
+        return getattr(staging, name)(self.raw(entity))
+
     def register_views(self, names: Collection[str] | None = None) -> list[str]:
         """Expose the models (all by default) to ``spark.sql`` as temporary views of the same names.
 
@@ -213,8 +244,8 @@ class Warehouse:
     @cached_property
     def fact_transaction_details(self) -> DataFrame:
         return star.fact_transaction_details(
-            self.table("fact_transactions"), self.table("stg_refunds"), self.table("stg_disputes"),
-            self.table("stg_fees"),
+            self.transaction_facts(), self.transaction_children("refunds"), self.transaction_children("disputes"),
+            self.transaction_children("fees"),
         )
 
     @cached_property
@@ -225,23 +256,23 @@ class Warehouse:
 
     @cached_property
     def mart_transaction_metrics(self) -> DataFrame:
-        return marts.mart_transaction_metrics(self.table("fact_transactions"), self.table("dim_date"))
+        return marts.mart_transaction_metrics(self.transaction_facts(), self.table("dim_date"))
 
     @cached_property
     def mart_customer_metrics(self) -> DataFrame:
         return marts.mart_customer_metrics(
-            self.table("dim_customers"), self.table("fact_transactions"), self.table("fact_transaction_details"),
+            self.table("dim_customers"), self.transaction_facts(), self.table("fact_transaction_details"),
             self.table("dim_date"), self.as_of,
         )
 
     @cached_property
     def mart_refund_dispute_metrics(self) -> DataFrame:
         return marts.mart_refund_dispute_metrics(
-            self.table("fact_transactions"), self.table("stg_refunds"), self.table("stg_disputes"))
+            self.transaction_facts(), self.table("stg_refunds"), self.table("stg_disputes"))
 
     @cached_property
     def mart_fee_metrics(self) -> DataFrame:
-        return marts.mart_fee_metrics(self.table("fact_transactions"), self.table("stg_fees"))
+        return marts.mart_fee_metrics(self.transaction_facts(), self.table("stg_fees"))
 
     @cached_property
     def mart_payout_metrics(self) -> DataFrame:

@@ -24,6 +24,7 @@ TEXT_FIELDS = {
     "country": "$.address.country",
 }
 TIME_FIELDS = {"created_at": "$.created_at", "updated_at": "$.updated_at"}
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 UNPACKED_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "customer_id", "customer_type", "email",
@@ -31,6 +32,13 @@ UNPACKED_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "customer_id", "
                     "updated_at"]
 
 
+def _utc_time(text: Column) -> Column:
+    """A full ISO date-time as an instant, read as UTC if it has no offset; NULL for any other text."""
+    with_offset = text.rlike(f"{ISO_DATE_TIME}(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$")
+    return F.try_to_timestamp(
+        F.when(with_offset, text).when(text.rlike(f"{ISO_DATE_TIME}$"), F.concat(text, F.lit("Z"))))
+
+
 def _typed(v: Column, path: str, json_types: list[str], target: str) -> Column:
     """The value at ``path`` cast to ``target`` when its JSON type is one of ``json_types``, else NULL."""
     node = F.variant_get(v, path, "variant")
@@ -61,7 +69,7 @@ def unpack_all(envelopes: DataFrame) -> DataFrame:
         "_airbyte_extracted_at",
         *[F.when(readable, _typed(v, path, ["STRING"], "string")).alias(name) for name, path in TEXT_FIELDS.items()],
         F.when(readable, _typed(v, "$.risk_profile.score", INTEGER_TYPES, "bigint")).alias("risk_score"),
-        *[F.when(readable, F.try_to_timestamp(_typed(v, path, ["STRING"], "string"))).alias(name)
+        *[F.when(readable, _utc_time(_typed(v, path, ["STRING"], "string"))).alias(name)
           for name, path in TIME_FIELDS.items()],
         readable.alias("_readable"),
         F.when(~readable, F.col("_airbyte_data")).alias("_unreadable_data"),

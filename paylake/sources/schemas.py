@@ -28,6 +28,8 @@ RAW_DDL = {
     "created_at timestamp",
     "mandates": "mandate_id string, customer_id string, payment_method_id string, reference string, "
     "status string, created_at timestamp, updated_at timestamp",
+    "mandate_terms": "term_id string, mandate_id string, starts_at timestamp, expires_at timestamp, "
+    "created_at timestamp",
     "payouts": "payout_id string, recipient_customer_id string, amount decimal(28,9), currency string, "
     "status string, scheduled_at timestamp, executed_at timestamp, created_at timestamp",
 }
@@ -39,7 +41,8 @@ ENVELOPE_DDL = (
     "_airbyte_raw_id string, _airbyte_extracted_at timestamp, _airbyte_loaded_at timestamp, _airbyte_data string"
 )
 
-CDC_TABLES = list(RAW_DDL)
+# The tables that the warehouse is built from. Mandate terms only serve a report.
+CDC_TABLES = [name for name in RAW_DDL if name != "mandate_terms"]
 
 
 def raw_schema(entity: str) -> StructType:

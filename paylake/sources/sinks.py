@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,12 +18,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def require_shared(folder: str, master: str) -> str:
+    """``folder``, unless it lies on one machine's disk while ``master`` runs tasks on others."""
+    if folder.startswith("file:") and not re.match(r"local(\[|$)", master):
+        raise ValueError(f"{folder} is local to each machine: set spark.checkpoint.dir to a folder that all executors share")
+    return folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder for this session.
 
     ``spark.checkpoint.dir`` names it on a cluster (also when it was set on
     the SparkContext); without it the session's warehouse folder
-    (``spark.sql.warehouse.dir``) is used, which is shared storage as well.
+    (``spark.sql.warehouse.dir``) is used. That is a local folder by default,
+    which only a session on a single machine may use.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -33,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
         checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return require_shared(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), spark.conf.get("spark.master", "local"))
 
 
 def run_folder(spark: SparkSession, purpose: str, *parts: str) -> str:

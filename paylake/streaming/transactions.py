@@ -33,7 +33,7 @@ ORDER_FIELDS = ["created_at", "_airbyte_extracted_at", "_airbyte_raw_id"]
 # checkpoint and output folders. Bump it when either changes: a resumed query
 # only rewrites its table when new rows arrive, so new rules need a fresh
 # checkpoint (which replays the feed) rather than an old one.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def first_copy_per_key(raw_stream: DataFrame) -> DataFrame:
@@ -116,12 +116,16 @@ def transactions_stream_staging(spark: SparkSession, location: str, output_path:
     Raw transactions are read as a stream from ``location`` and customers as
     a whole table. By default the table and its checkpoint live under the
     session's shared folder, keyed by ``location``, so a later call resumes
-    from the checkpoint and only reads files that arrived since.
+    from the checkpoint and only reads files that arrived since. The stream
+    keeps the first copies beside the table; every call checks them against the
+    customers as they are now, also when no transaction arrived.
     """
     base = sinks.run_folder(spark, "transactions_stream", location, STATE_VERSION)
     output_path = output_path or f"{base}/stg_transactions"
     checkpoint_path = checkpoint_path or f"{base}/_checkpoint"
     customers = stg_customers(read_raw(spark, location, "customers"))
-    query = start_transactions_stream(spark, location, customers, output_path, checkpoint_path)
+    copies_path = f"{output_path.rstrip('/')}_first_copies"
+    query = start_transactions_stream(spark, location, customers, output_path, checkpoint_path,
+                                      sink=lambda batch, _: sinks.write_table(batch, copies_path))
     query.awaitTermination()
-    return spark.read.parquet(output_path).select(*STG_COLUMNS["stg_transactions"])
+    return sinks.write_and_reload(spark, clean_transactions(spark.read.parquet(copies_path), customers), output_path)

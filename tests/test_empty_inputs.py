@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 from paylake import jobs
-from paylake.sources.schemas import CDC_TABLES, envelope_schema, raw_schema, table_name
+from paylake.sources.schemas import RAW_DDL, envelope_schema, raw_schema, table_name
 
 from .conftest import AS_OF
 
@@ -13,7 +13,7 @@ SKIP = {"warehouse", "build_target", "quality_report_for_build"}
 
 
 def empty_location(spark, folder):
-    for e in CDC_TABLES:
+    for e in RAW_DDL:
         spark.createDataFrame([], raw_schema(e)).write.parquet(f"{folder}/{table_name(e)}.parquet")
     spark.createDataFrame([], envelope_schema()).write.parquet(f"{folder}/raw_customer_envelopes.parquet")
     return folder

@@ -56,3 +56,17 @@ def test_matches_reference_sql(spark, folder):
     df = jobs.customer_envelope_unpack(spark, data_dir(folder), quarantine_path=str(spark.conf.get(
         "spark.sql.warehouse.dir")) + f"/quarantine-{folder}")
     assert assert_same(df, con, CUSTOMER_ENVELOPE_UNPACK_SQL) > 0
+
+
+def test_times_without_an_offset_are_utc_in_any_session(spark):
+    texts = {"2025-08-10T01:20:04Z": 1754788804, "2025-08-10T01:20:04": 1754788804, "2025-08-10T03:20:04+02:00": 1754788804,
+             "12:30": None, "2025-08-10": None}
+    rows = [(t, None, None, '{"created_at": "' + t + '"}') for t in texts]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        customers, _ = unpack_envelopes(spark.createDataFrame(rows, StructType.fromDDL(ENVELOPE_DDL)))
+        got = {r[0]: r[1] for r in customers.selectExpr("_airbyte_raw_id", "unix_seconds(created_at)").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == texts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paylake import jobs
+from paylake.plans.warehouse import MODELS, Warehouse
 
 from .conftest import AS_OF, data_dir
 
@@ -13,13 +14,20 @@ JOBS = ["stg_transactions", "stg_transaction_legs", "fact_transaction_details",
         "kpi_summary", "transactions_in_context", "customer_activity", "check_relationships", "mask_contacts"]
 
 
+def planned(spark, name):
+    """A model as it is computed, or else the query of that name."""
+    if name in MODELS:
+        return Warehouse.from_location(spark, data_dir("sf0.01"), as_of=AS_OF).table(name)
+    return getattr(jobs, name)(spark, data_dir("sf0.01"), as_of=AS_OF)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_and_no_cartesian_product(spark, name):
-    text = plan(getattr(jobs, name)(spark, data_dir("sf0.01"), as_of=AS_OF))
+    text = plan(planned(spark, name))
     assert not any(node in text for node in PYTHON_NODES)
     assert "CartesianProduct" not in text
 
@@ -31,12 +39,12 @@ def formatted(spark, df) -> str:
 
 @pytest.mark.parametrize("name", ["stg_transactions", "stg_transaction_legs", "stg_customers"])
 def test_keep_first_limits_groups_before_the_shuffle(spark, name):
-    text = formatted(spark, getattr(jobs, name)(spark, data_dir("sf0.01")))
+    text = formatted(spark, planned(spark, name))
     assert "WindowGroupLimit" in text and ", Partial" in text
 
 
 def test_delete_filter_and_pruning_reach_the_scan(spark):
-    formatted_plan = formatted(spark, jobs.stg_customers(spark, data_dir("sf0.01")))
+    formatted_plan = formatted(spark, planned(spark, "stg_customers"))
     assert "PushedFilters: [IsNull(_ab_cdc_deleted_at)]" in formatted_plan
     assert "address" not in formatted_plan.split("ReadSchema:")[1].split("\n")[0]
 
@@ -78,17 +86,28 @@ def static_planning(spark):
 
 
 def test_ledger_uses_two_shuffles(spark, static_planning):
-    text = static_plan(spark, jobs.stg_transaction_legs(spark, data_dir("sf0.01")))
+    text = static_plan(spark, planned(spark, "stg_transaction_legs"))
     assert text.count("Exchange hashpartitioning") == 2
 
 
-def test_details_shuffle_the_fact_once_and_join_children_in_place(spark, static_planning):
-    from paylake.plans.warehouse import Warehouse
-
-    wh = Warehouse.from_location(spark, data_dir("sf0.01"), as_of=AS_OF)
-    text = static_plan(spark, wh.fact_transaction_details)
+def test_details_sum_children_before_their_shuffle(spark, static_planning):
+    text = static_plan(spark, planned(spark, "fact_transaction_details"))
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line and "LeftOuter" in line
              and "transaction_id" in line]
     assert len(joins) == 3
-    # refunds are shuffled once, for their parent check; the aggregation and the join reuse that partitioning
-    assert text.count("Exchange hashpartitioning(original_transaction_id") == 1
+    # each child has a partial sum below its shuffle by transaction, so one hot transaction sends a row per task
+    assert text.count("partial_sum(amount") == 3
+    # only the two parties of a transaction are checked
+    assert text.count("LeftSemi") == 2
+
+
+@pytest.mark.parametrize("name", ["fact_transaction_details", "mart_transaction_metrics", "mart_customer_metrics",
+                                  "mart_refund_dispute_metrics", "mart_fee_metrics", "kpi_summary", "volume_by_date",
+                                  "volume_by_customer", "transaction_key_metrics", "customer_activity",
+                                  "monthly_revenue", "net_transaction_impact", "fees_per_transaction"])
+def test_payment_methods_are_read_only_where_needed(spark, name):
+    assert "raw_payment_methods" not in " ".join(planned(spark, name).inputFiles())
+
+
+def test_daily_metrics_do_not_read_long_texts(spark):
+    assert "reference" not in formatted(spark, planned(spark, "mart_transaction_metrics")).replace("references", "")

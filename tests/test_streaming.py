@@ -141,3 +141,24 @@ def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
     batch = jobs.stg_transactions(spark, location)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert streamed.count() > 0
+
+
+def test_customers_removed_later_take_their_transactions_along(spark, tmp_path):
+    from paylake import jobs
+    from paylake.sources.raw import read_raw
+    from paylake.streaming.transactions import transactions_stream_staging
+
+    from .conftest import data_dir
+
+    location = str(tmp_path / "raw")
+    read_raw(spark, data_dir("sf0.001"), "transactions").write.parquet(f"{location}/raw_transactions.parquet")
+    customers = read_raw(spark, data_dir("sf0.001"), "customers")
+    counts = []
+    for kept in ("true", "hash(customer_id) % 2 = 0"):
+        customers.where(kept).write.mode("overwrite").parquet(f"{location}/raw_customers.parquet")
+        streamed = transactions_stream_staging(spark, location, output_path=str(tmp_path / "out"),
+                                               checkpoint_path=str(tmp_path / "ck"))
+        batch = jobs.stg_transactions(spark, location)
+        assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+        counts.append(streamed.count())
+    assert 0 < counts[1] < counts[0]
