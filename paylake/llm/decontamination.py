@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.text_arrays import Prefix, grams, lower_ascii, pieces, row_of, text_slices
+from paylake.llm.text_arrays import LETTER, Prefix, grams, lower_ascii, pieces, row_of, text_slices
 
 SEED_WORDS = 3
 #: This share of an item's seeds, the rarest ones, starts comparisons.
@@ -38,13 +38,11 @@ MIN_SCORE = 0.5
 BLOCK_BYTES = 4 << 20
 #: Alignments are computed together up to this many words of documents.
 _ALIGNED_WORDS = 1 << 20
-_LETTER = np.ones(256, bool)
-_LETTER[:128] = [chr(i).isalnum() for i in range(128)]
 
 
 def plain_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of each row, without case and punctuation, and their bounds by row."""
-    start, end, words = pieces(_LETTER[data], bounds)
+    start, end, words = pieces(LETTER[data], bounds)
     return Prefix(lower_ascii(data)).ranges(start, end), words
 
 

@@ -1,18 +1,21 @@
-"""Quality rules: fixed limits on word statistics, then a calibrated classifier of the whole text.
+"""Quality rules: fixed limits on word statistics, then a calibrated classifier of the whole text and one of toxic words.
 
 The classifier is a logistic regression over hashed word and byte n-grams,
 trained on rows labelled good (1) or bad (0). It reads each text in Arrow
-batches and compares the probability of being good with a fixed threshold.
+batches and compares the probability of being good with a fixed threshold. Good
+prose can be toxic, so a second model judges that by single words; a text has to
+pass both.
 
 Defined results for odd input: a NULL or empty text has no words and fails the
 base rules; rows are judged one by one, so repeated rows and repeated or NULL
-ids get a verdict each; without labelled rows of both kinds only the base rules
-decide. Columns other than the named ones are neither read nor required.
+ids get a verdict each; a model without labelled rows of both kinds rejects
+nothing. Columns other than the named ones are neither read nor required.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from paylake.llm import hashed_linear
 from paylake.llm.hashed_linear import HashedLinearModel
 from paylake.llm.text_arrays import (Prefix, grams, is_space, mix, pieces, row_of, row_sums, text_slices)
+from paylake.llm.toxic_words import ToxicWords, train_toxic_words
 
 #: A text needs at least this many words.
 MIN_WORDS = 20
@@ -30,7 +34,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: A text passes with at least this calibrated probability of being good.
 MIN_GOOD_PROBABILITY = 0.5
-#: The classifier is fitted on at most this many labelled rows, those with the smallest hash of their id.
+#: A text with at least this probability of being toxic is rejected.
+MIN_TOXIC_PROBABILITY = 0.5
+#: Each model is fitted on at most this many labelled rows, those with the smallest hash of their id.
 MAX_TRAINING_ROWS = 3_000
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -39,6 +45,14 @@ VERDICT_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines lo
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """What was learned from labels; a part is None if there were no labels of both kinds for it."""
+
+    good: HashedLinearModel | None
+    toxic: ToxicWords | None
+
+
 def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     """Word and line statistics of each text; see STATISTICS."""
     out = {name: np.zeros(len(column), np.int64) for name in STATISTICS}
@@ -67,29 +81,32 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
-def _judge(column: pa.Array, model: HashedLinearModel | None) -> dict[str, np.ndarray]:
+def _judge(column: pa.Array, model: QualityModel | None) -> dict[str, np.ndarray]:
     out = text_statistics(column)
     out["base_failed"] = (out["n_words"] < MIN_WORDS) | (
         100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"])
-    out["good_probability"] = model.probabilities(column) if model else np.ones(len(column))
+    out["good_probability"] = model.good.probabilities(column) if model and model.good else np.ones(len(column))
     out["kept"] = ~out["base_failed"] & (out["good_probability"] >= MIN_GOOD_PROBABILITY)
+    if model and model.toxic:
+        out["kept"] &= model.toxic.probabilities(column) < MIN_TOXIC_PROBABILITY
     return out
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> HashedLinearModel | None:
-    """Fit the classifier on labelled documents (``doc_id``, ``quality``), or None without rows of both kinds.
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
+    """Fit the models on labelled documents (``doc_id``, ``quality`` and, if there is such a column, ``toxic``).
 
-    An id labelled more than once counts as bad if any of its labels says so.
+    An id labelled more than once counts as bad, or toxic, if any of its labels says so.
     """
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # At most max_rows small rows, so every task can hold them.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return hashed_linear.fit_documents(rows.withColumnRenamed("quality", "target"), max_rows)
+    good = hashed_linear.fit_documents(rows.withColumnRenamed("quality", "target"), max_rows)
+    return QualityModel(good, train_toxic_words(docs, labels, max_rows) if "toxic" in labels.columns else None)
 
 
-def quality_verdicts(docs: DataFrame, model: HashedLinearModel | None) -> DataFrame:
+def quality_verdicts(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Statistics and verdict per document: ``doc_id`` and the columns of VERDICT_SCHEMA."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +119,7 @@ def quality_verdicts(docs: DataFrame, model: HashedLinearModel | None) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judged, f"doc_id long, {VERDICT_SCHEMA}")
 
 
-def keep_good(docs: DataFrame, model: HashedLinearModel | None) -> DataFrame:
+def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """The documents that pass, with all their columns."""
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

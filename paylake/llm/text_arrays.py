@@ -20,6 +20,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Bytes of letters and digits; every byte outside ASCII counts as one.
+LETTER = np.ones(256, bool)
+LETTER[:128] = [chr(i).isalnum() for i in range(128)]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 

@@ -69,6 +69,20 @@ def test_classifiers_tell_shouting_from_prose(spark):
         assert right >= 95
 
 
+def test_toxic_texts_are_rejected_however_good_their_prose(spark):
+    # Made-up labelled texts: every fourth one holds a single insult, in any case and with punctuation.
+    rows = []
+    for i in range(400):
+        words = prose(i, 150).split()
+        if i % 4 == 0:
+            words[i % 150] = ("wretch,", "Wretches", "ÂNE!", "âne")[i // 4 % 4]
+        rows.append((i, " ".join(words), 1, int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    model = quality_rules.train_quality_model(table.where("doc_id < 300").select("doc_id", "text"), table.drop("text"))
+    kept = {r.doc_id for r in quality_rules.keep_good(table.where("doc_id >= 300"), model).collect()}
+    assert kept == {i for i in range(300, 400) if i % 4}
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs):
     rows = [(i if i is not None else 10**9, t) for i, t, *_ in odd_rows()]
     sets = []
