@@ -4,7 +4,8 @@ A rule names a host with all its subdomains and the beginning of a path; the
 longest fitting rule decides. Elsewhere the links between hosts decide: trust
 flows from hosts with allowed pages along their links, as in personalised
 PageRank, and distrust flows from blocked hosts back to those that link to them.
-A host is blocked if its distrust outweighs its trust.
+Both flow until they have settled. A host is blocked if its distrust outweighs
+its trust.
 
 Defined results for odd input: a NULL url, or one without ``://``, has an empty
 host and path, fits no rule and is allowed, as is every host that neither flow
@@ -29,7 +30,10 @@ RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
-ROUNDS = 10
+#: Scores have settled when the rounds between two stored results change none of them by more than this share.
+TOLERANCE = 1e-5
+#: Scores are stored every so many rounds, which keeps the plan short.
+STORED_ROUNDS = 5
 #: Share of a score that follows links; the rest returns to the seeds.
 DAMPING = 0.85
 #: A host is blocked if at least this share of its trust and distrust is distrust.
@@ -68,11 +72,12 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Trust and distrust by links: ``kind``, ``host`` and ``score``.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Trust and distrust by links, once settled: ``kind``, ``host`` and ``score``.
 
     ``links`` comes from :func:`host_links`; ``seeds`` has ``kind`` (trust or distrust) and ``host``. A link carries
-    the share it has of its source's links, forwards for trust and back for distrust.
+    the share it has of its source's links, forwards for trust and back for distrust. The change is measured relative
+    to each score, since verdicts compare the scores of one host; so distant hosts with small scores settle too.
     """
     spark = links.sparkSession
     total = links.groupBy("source").agg(F.sum("n").alias("total"))
@@ -84,13 +89,20 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     # A blocked host is distrusted fully; a trusted one starts with what a random reader returns to it.
     home = write_and_reload(spark, seeds.select("kind", "host", F.when(F.col("kind") == "trust", 1 - DAMPING)
                                                 .otherwise(1.0).alias("score")), scratch_folder(spark, "host-seeds"))
-    scores = home
-    for turn in range(rounds):
-        moved = edges.join(scores, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        scores = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if turn % 5 == 4 or turn == rounds - 1:  # keeps the plan short
-            scores = write_and_reload(spark, scores, scratch_folder(spark, "host-scores"))
+    scores, change = home, 1.0
+    while change > tolerance:
+        stored = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        for turn in range(STORED_ROUNDS):
+            moved = edges.join(scores, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+            parts, sums = moved.unionByName(home), [F.sum("score").alias("score")]
+            if turn == STORED_ROUNDS - 1:
+                parts = parts.withColumn("before", F.lit(0.0)).unionByName(stored)
+                sums.append(F.sum("before").alias("before"))
+            scores = parts.groupBy("kind", "host").agg(*sums)
+        scores = write_and_reload(spark, scores, scratch_folder(spark, "host-scores"))
+        change = scores.where("score > 0").agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0] or 0.0
+        scores = scores.drop("before")
     return scores
 
 

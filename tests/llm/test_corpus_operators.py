@@ -165,6 +165,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()} == {1: "block", 2: "allow"}
 
 
+def test_distrust_reaches_hosts_at_any_distance(spark):
+    hosts = [f"h{k}.com" for k in range(25)] + ["bad.net"]
+    pages = spark.createDataFrame([(k, f"http://{a}/", f'<a href="http://{b}/">more</a>') for k, (a, b) in
+                                   enumerate(zip(hosts, hosts[1:]))], "page_id long, url string, html string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert {r.verdict for r in got.values()} == {"block"}
+    assert got[0].distrust == pytest.approx(0.85**25)
+
+
 def test_main_text_keeps_the_article_and_drops_repeated_blocks(spark):
     page = ('<nav>menu</nav><div class="cookie-notice">we use</div><article><h1>Title &amp; more</h1><p>One\n two<br>three'
             '<p>Four</article><div id="comments"><p>nice</p></div><footer>end</footer>')
