@@ -7,7 +7,7 @@
    or added one takes half a point. The score is the share of the points that
    an exact copy would get.
 
-Words are compared in lower case (A-Z only) and without ASCII punctuation. The
+Words are compared in lower case, in any script, and without ASCII punctuation. The
 items are worked off in blocks of bounded size, each against all documents.
 
 Defined results for odd input: NULL, empty and very short items (under three
@@ -24,10 +24,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.text_arrays import LETTER, Prefix, grams, lower_ascii, pieces, row_of, text_slices
+from paylake.llm.text_arrays import LETTER, Prefix, grams, pieces, row_of, text_slices
 
 SEED_WORDS = 3
 #: This share of an item's seeds, the rarest ones, starts comparisons.
@@ -41,9 +42,9 @@ _ALIGNED_WORDS = 1 << 20
 
 
 def plain_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words of each row, without case and punctuation, and their bounds by row."""
+    """The hashes of the words of each row of lower-case text, without punctuation, and their bounds by row."""
     start, end, words = pieces(LETTER[data], bounds)
-    return Prefix(lower_ascii(data)).ranges(start, end), words
+    return Prefix(data).ranges(start, end), words
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class ItemIndex:
     @staticmethod
     def build(ids: list[int | None], texts: list[str]) -> ItemIndex:
         words, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-        for _, _, data, rows in text_slices(pa.array(texts, pa.large_string())):
+        for _, _, data, rows in text_slices(pc.utf8_lower(pa.array(texts, pa.large_string()))):
             found, cuts = plain_words(data, rows)
             words.append(found)
             bounds.append(cuts[1:] + bounds[-1][-1])
@@ -100,7 +101,7 @@ def _seed_counts(docs: DataFrame, index: ItemIndex) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(distinct), np.int64)
         for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column(0)):
+            for _, _, data, bounds in text_slices(pc.utf8_lower(batch.column(0))):
                 found, _, cuts = grams(*plain_words(data, bounds), SEED_WORDS)
                 at = np.minimum(np.searchsorted(distinct, found), len(distinct) - 1)
                 hit = distinct[at] == found
@@ -175,7 +176,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     def search(index: ItemIndex) -> DataFrame:
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, last, data, bounds in text_slices(batch.column("text")):
+                for first, last, data, bounds in text_slices(pc.utf8_lower(batch.column("text"))):
                     row, item, score = _matches(index, *plain_words(data, bounds))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(pa.array(row + first)),
@@ -195,7 +196,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                for first, _, data, bounds in text_slices(batch.column("text")):
+                for first, _, data, bounds in text_slices(pc.utf8_lower(batch.column("text"))):
                     keep[first + _matches(index, *plain_words(data, bounds))[0]] = False
                 yield batch.filter(pa.array(keep))
 

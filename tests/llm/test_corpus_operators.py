@@ -132,6 +132,13 @@ def test_edited_benchmark_items_are_found_and_clean_texts_left(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 4, 5}
 
 
+def test_benchmark_items_are_found_in_capitals_of_any_script(spark):
+    item = "été déjà ñandú größe über cœur élan señor привет мир"
+    docs = spark.createDataFrame([(1, f"{prose(55, 30)} {item.upper()}"), (2, prose(56, 30))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item.replace("größe", "grün"))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()] == [(1, 7)]
+
+
 def test_targets_stop_at_three_times_the_source():
     assert mixing.targets([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert mixing.targets([10, 500], [5, 2]) == [30.0, 480.0]
