@@ -1,12 +1,17 @@
 """Find benchmark items in documents, also where the copy was edited.
 
-1. Each item's runs of three words are counted over all documents. Its rarest
-   ones become seeds, so that common phrases start no comparison.
-2. Wherever a document holds a seed, the words around it are aligned with the
-   item by the Smith-Waterman method: a shared word adds 1, a changed, missing
+1. Pairs of words that are neighbours, or have one word between them, are the
+   seeds. A copy shares many of them with its item, in about the same order.
+2. Wherever a document holds enough seeds, the words around them are aligned with
+   the item by the Smith-Waterman method: a shared word adds 1, a changed, missing
    or added one takes half a point. The score is the share of the points that
    an exact copy would get.
 
+No copy is missed for lack of seeds. With m shared words and e edits, a score of
+at least s for an item of n words means e <= 2 (m - s n). So at most m - s n of the
+m - 1 steps from one shared word to the next hold two edits or more, and at least
+s n - 1 steps hold one or none. Each of those is a seed.
+
 Words are compared in lower case, in any script, and without ASCII punctuation. The
 items are worked off in blocks of bounded size, each against all documents.
 
@@ -28,11 +33,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.text_arrays import LETTER, Prefix, grams, pieces, row_of, text_slices
+from paylake.llm.text_arrays import LETTER, Prefix, mix, pieces, row_of, text_slices
 
-SEED_WORDS = 3
-#: This share of an item's seeds, the rarest ones, starts comparisons.
-SEED_SHARE = 0.75
+#: Shorter items match nothing.
+MIN_ITEM_WORDS = 3
 #: A document holds an item if its best alignment gets at least this share of the points.
 MIN_SCORE = 0.5
 #: Items are compared in blocks of at most this many bytes of text.
@@ -47,6 +51,16 @@ def plain_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return Prefix(data).ranges(start, end), words
 
 
+def seed_pairs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all seeds within rows of words, and where each begins."""
+    row, hashes, places = row_of(bounds), [], []
+    for distance in (1, 2):
+        place = np.flatnonzero(row[distance:] == row[:-distance])
+        hashes.append(mix(words[place] * np.uint64(3) + words[place + distance]))
+        places.append(place)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """A block of items: their words, and their seeds ordered by hash."""
@@ -66,20 +80,14 @@ class ItemIndex:
             words.append(found)
             bounds.append(cuts[1:] + bounds[-1][-1])
         words, bounds = np.concatenate(words), np.concatenate(bounds)
-        seeds, place, cuts = grams(words, bounds, SEED_WORDS)
-        item = row_of(cuts)
+        seeds, place = seed_pairs(words, bounds)
+        item = row_of(bounds)[place]
+        long = np.diff(bounds)[item] >= MIN_ITEM_WORDS
+        seeds, place, item = seeds[long], place[long], item[long]
         order = np.argsort(seeds, kind="stable")
         return ItemIndex(np.array([-1 if i is None else i for i in ids], np.int64), words, bounds, seeds[order],
                          item[order], (place - bounds[item])[order])
 
-    def rarest(self, counts: np.ndarray) -> ItemIndex:
-        """The index with the rarest seeds of each item only; ``counts`` has a number for each seed."""
-        order = np.lexsort((self.seeds, counts, self.seed_item))
-        item = self.seed_item[order]
-        rank = np.arange(len(item)) - np.searchsorted(item, item)
-        keep = np.sort(order[rank < np.ceil(SEED_SHARE * np.bincount(item, minlength=len(self.ids))[item])])
-        return ItemIndex(self.ids, self.words, self.bounds, self.seeds[keep], self.seed_item[keep], self.seed_place[keep])
-
 
 def _blocks(items: DataFrame) -> Iterator[ItemIndex]:
     ids, texts, size = [], [], 0
@@ -94,31 +102,6 @@ def _blocks(items: DataFrame) -> Iterator[ItemIndex]:
         yield ItemIndex.build(ids, texts)
 
 
-def _seed_counts(docs: DataFrame, index: ItemIndex) -> np.ndarray:
-    """In how many documents each seed occurs."""
-    distinct, number = np.unique(index.seeds, return_inverse=True)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for _, _, data, bounds in text_slices(pc.utf8_lower(batch.column(0))):
-                found, _, cuts = grams(*plain_words(data, bounds), SEED_WORDS)
-                at = np.minimum(np.searchsorted(distinct, found), len(distinct) - 1)
-                hit = distinct[at] == found
-                once = np.unique(row_of(cuts)[hit] * len(distinct) + at[hit])
-                total += np.bincount(once % len(distinct), minlength=len(distinct))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counts = np.zeros(len(distinct), np.int64)
-    if len(distinct):
-        # One row per seed of the block at most.
-        for row in docs.select("text").mapInArrow(counted, "seed long, n long").groupBy("seed").agg(
-                F.sum("n").alias("n")).collect():
-            counts[row["seed"]] = row["n"]
-    return counts[number]
-
-
 def align(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The Smith-Waterman score of an item's words with each row of ``texts`` (0 stands for no word)."""
     best = np.zeros(len(texts))
@@ -135,17 +118,25 @@ def align(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def _matches(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The items found in each row of words: (row, item number, score)."""
-    found, place, cuts = grams(words, bounds, SEED_WORDS)
-    low, high = np.searchsorted(index.seeds, found), np.searchsorted(index.seeds, found, "right")
-    hit = np.flatnonzero(high > low)
-    count = (high - low)[hit]
-    seed = np.arange(count.sum()) + np.repeat(low[hit] - np.cumsum(count) + count, count)
-    row, place = np.repeat(row_of(cuts)[hit], count), np.repeat(place[hit], count)
+    found, place = seed_pairs(words, bounds)
+    low = np.searchsorted(index.seeds, found)
+    hit = np.flatnonzero(np.append(index.seeds, np.uint64(0))[low] == found) if len(index.seeds) else low[:0]
+    low = low[hit]
+    count = np.searchsorted(index.seeds, found[hit], "right") - low
+    seed = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+    row, place = np.repeat(row_of(bounds)[place[hit]], count), np.repeat(place[hit], count)
     item = index.seed_item[seed]
     size = np.diff(index.bounds)[item]
     # Where the item would begin, in steps of its own length; one alignment covers a step and its neighbours.
     step = (place - bounds[row] - index.seed_place[seed] + size) // size
-    tries = np.unique(np.stack([item, row, step], 1), axis=0)
+    # Edits shift a copy by less than its item's length, so its seeds lie in two steps at most.
+    steps = int(step.max(initial=0)) + 2
+    key, count = np.unique((item * len(bounds) + row) * steps + step, return_counts=True)
+    after = np.append(np.where(np.diff(key) == 1, count[1:], 0), 0)[: len(key)]
+    before = np.append(0, np.where(np.diff(key) == 1, count[:-1], 0))[: len(key)]
+    item = key // steps // len(bounds)
+    key = key[count + np.maximum(before, after) >= MIN_SCORE * np.diff(index.bounds)[item] - 1]
+    tries = np.stack([key // steps // len(bounds), key // steps % len(bounds), key % steps], 1)
     rows, items, scores = [], [], []
     for number in np.unique(tries[:, 0]):
         own = tries[tries[:, 0] == number]
@@ -165,10 +156,6 @@ def _matches(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> tuple[n
     return np.concatenate(rows), np.concatenate(items), np.concatenate(scores)
 
 
-def _prepared(docs: DataFrame, items: DataFrame) -> list[ItemIndex]:
-    return [index.rarest(_seed_counts(docs, index)) for index in _blocks(items)]
-
-
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id`` and the best score."""
     schema = "doc_id long, item_id long, score double"
@@ -185,14 +172,14 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(searched, schema)
 
-    found = [search(index) for index in _prepared(docs, items)]
+    found = [search(index) for index in _blocks(items)]
     every = reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], schema))
     return every.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold none of the items, with all their columns."""
-    for index in _prepared(docs, items):
+    for index in _blocks(items):
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)

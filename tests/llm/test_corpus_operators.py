@@ -139,6 +139,17 @@ def test_benchmark_items_are_found_in_capitals_of_any_script(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()] == [(1, 7)]
 
 
+def test_every_copy_with_a_sufficient_score_is_found(spark):
+    # Edited copies, made up for the test: every third word changed, a word added after each one, the rest left out.
+    words = prose(57, 15).split()
+    copies = [[w if k % 3 != 1 else f"x{k}" for k, w in enumerate(words)], [x for k, w in enumerate(words) for x in (w, f"y{k}")],
+              words[:8]]
+    docs = spark.createDataFrame([(k, f"{prose(58 + k, 40)} {' '.join(c)} {prose(68 + k, 40)}") for k, c in enumerate(copies)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_items(docs, items).collect()) == [0, 1, 2]
+
+
 def test_targets_stop_at_three_times_the_source():
     assert mixing.targets([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert mixing.targets([10, 500], [5, 2]) == [30.0, 480.0]
