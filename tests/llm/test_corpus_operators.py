@@ -203,6 +203,18 @@ def test_main_text_keeps_the_article_and_drops_repeated_blocks(spark):
         (1, "Title & more\nOne two three\nFour"), (2, ""), (3, "First own text"), (4, "Second own text"), (4, "Second own text")]
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post has-sidebar">{}</article>', '<article class="comments-open">{}</article>',
+    '<article class="sidebar">{}</article>', '<div id="content-with-sidebar"><article>{}</article></div>',
+    '<div class="sidebar"><article>{}</article></div>', '<main><div class="share"><article>{}</article></div></main>',
+    '<div id="content-with-sidebar">{}</div>', '<article><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>',
+    '<article><header class="header"><h1>Title</h1></header><p>Text</p><div class="social-share">Send</div></article>',
+    '<div class="site-header">Shop</div><div>{}</div>', '<article>{}</article><div class="related-posts"><article>More</article></div>',
+    '<article>{}</article><ol><li class="comment"><article class="comment-body">Nice</article></li></ol>'])
+def test_class_names_leave_the_article_whole(page):
+    assert main_text.page_blocks(page.format("<h1>Title</h1><p>Text</p>"))[0] == ["Title", "Text"]
+
+
 def test_transcripts_come_back_as_turns(spark):
     # Made-up chat turns.
     known = spark.createDataFrame([("User: Hi?\nstill me\nAssistant: Hello", [2, 3, 4]), (None, None)],
