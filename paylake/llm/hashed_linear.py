@@ -121,9 +121,13 @@ def fit(numbers: list[np.ndarray], shares: list[np.ndarray], target: np.ndarray,
 def fit_documents(rows: DataFrame, max_rows: int) -> HashedLinearModel | None:
     """Fit the regression to texts (``doc_id``, ``text``) with a ``target``, or None unless two targets differ.
 
-    The caller bounds the number of ids by ``max_rows``; the bound holds for repeated ids too. The features of these
-    rows fit into one task, which trains the model, so that only its weights reach the driver.
+    The caller bounds the number of ids by ``max_rows``. One row of each id is used, however often it is repeated, so
+    the features fit into one task, which trains the model, and only its weights reach the driver.
     """
+    single = (rows.select(F.col("doc_id").cast("long"), F.col("target").cast("double"), "text").groupBy("doc_id")
+              .agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "target", "text")).alias("row"))
+              .select("doc_id", "row.target", "row.text"))
+
     def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers, shares = features(batch.column("text"))
@@ -141,8 +145,7 @@ def fit_documents(rows: DataFrame, max_rows: int) -> HashedLinearModel | None:
             yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "constant": float(model.constant),
                                                "slope": model.slope, "shift": model.shift}])
 
-    model = (rows.select(F.col("doc_id").cast("long"), F.col("target").cast("double"), "text")
-             .mapInArrow(featurised, "doc_id long, target double, numbers array<int>, shares array<float>")
+    model = (single.mapInArrow(featurised, "doc_id long, target double, numbers array<int>, shares array<float>")
              .repartition(1).mapInArrow(trained, "weights binary, constant double, slope double, shift double").collect())
     return HashedLinearModel(np.frombuffer(model[0]["weights"], np.float32), *model[0][1:]) if model else None
 

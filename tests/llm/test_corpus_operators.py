@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paylake.llm import decontamination, fixity, main_text, mixing, near_duplicates, quality_rules, repeated_passages
+from paylake.llm import decontamination, fixity, hashed_linear, main_text, mixing, near_duplicates, quality_rules, repeated_passages
 from paylake.llm import transcripts, url_filter, weak_labels
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +69,13 @@ def test_classifiers_tell_shouting_from_prose(spark):
         assert right >= 95
 
 
+def test_a_repeated_id_trains_once(spark):
+    rows = spark.createDataFrame([(i, prose(i, 20), float(i % 2)) for i in range(20)], "doc_id long, text string, target double")
+    repeated = rows.unionByName(rows.where("doc_id = 3").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("n"))
+    once, often = (hashed_linear.fit_documents(table, 100) for table in (rows, repeated))
+    assert (once.weights == often.weights).all() and once.constant == often.constant
+
+
 def test_toxic_texts_are_rejected_however_good_their_prose(spark):
     # Made-up labelled texts: every fourth one holds a single insult, in any case and with punctuation.
     rows = []
