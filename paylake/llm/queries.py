@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from paylake.llm import mixing, quality_rules, weak_labels
 from paylake.llm.decontamination import drop_contaminated, find_items
 from paylake.llm.main_text import extract_main_text
 from paylake.llm.near_duplicates import near_duplicate_groups
-from paylake.llm.repeated_passages import find_repeats, remove_repeats
+from paylake.llm.repeated_passages import find_repeats
+from paylake.llm.repeated_windows import remove_repeated_windows
+from paylake.llm.token_alignment import align_tokens
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -65,3 +69,26 @@ def main_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
     return extract_main_text(table(spark, location, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_windows(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of every document lie in passages that occur again anywhere, and a hash of what stays."""
+    found = remove_repeated_windows(table(spark, location, "documents").select("doc_id", "text"))
+    removed = F.aggregate("_repeats", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
+    return found.select("doc_id", F.col("_words").alias("n_words"), removed.alias("n_removed"),
+                        F.sha2(F.col("_kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how their tokens correspond.
+
+    ``tokenizers`` is the folder with the vocabulary files, by default that of the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_tokens(table(spark, location, "documents").select("doc_id", "text"),
+                         os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    alignment = F.col("_alignment")
+    return found.select(
+        "doc_id", F.col("_tokens_a").alias("n_a"), F.col("_tokens_b").alias("n_b"), F.col("_groups").alias("n_groups"),
+        F.col("_links").alias("n_links"), F.col("_best_links").alias("n_best"), F.col("_link_counts").alias("count_sum"),
+        F.when(alignment == "", "").otherwise(F.sha2(alignment.cast("binary"), 256)).alias("groups_sha256"))
