@@ -117,7 +117,10 @@ def _exchange(parts: DataFrame) -> DataFrame:
 
 def _to_the_top(parts: DataFrame, most: int) -> DataFrame:
     """Exchange until trees of up to ``most`` nodes have one left."""
+    spark = parts.sparkSession
     while most > 1:
+        # Stored, as a round reads its parts three times; unstored, the plan would triple with every round.
+        parts = write_and_reload(spark, parts, scratch_folder(spark, "manifest_rounds"))
         parts, most = _exchange(parts), -(-most // FANOUT)
     return parts
 
