@@ -12,7 +12,7 @@ interval without a cut is a group.
 
 Documents are dealt into blocks that one task can hold. Neither tokenizer lets a
 token run over a space that follows another character, so a text is split there
-and every different piece of a block is encoded once. Counts of id pairs are
+and every different piece of a block is encoded once. The ids are stored. Counts of id pairs are
 summed by Spark and joined back to the blocks that asked for them.
 
 Defined results for odd input: a text that is NULL or empty has no tokens, and
@@ -40,6 +40,7 @@ from paylake.sources.sinks import scratch_folder, write_and_reload
 
 #: Pieces that are encoded in one call.
 _RUN = 256
+_IDS = "ids_a binary, ids_b binary"
 _COUNTS = ("_tokens_a", "_tokens_b", "_groups", "_links", "_best_links", "_link_counts")
 
 
@@ -116,25 +117,20 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(found))
 
 
-def _encode(pieces: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, their lengths in bytes, and which pieces don't come back byte by byte; those count as one token."""
-    ids: list[np.ndarray] = [np.zeros(0, np.int64)]
-    lengths: list[np.ndarray] = [np.zeros(0, np.int64)]
-    failed = np.zeros(len(pieces), bool)
+def _encode(pieces: list[str], vocabulary: Vocabulary) -> np.ndarray:
+    """The ids of all pieces. Where piece ``k`` does not come back byte by byte, ``-1 - k`` stands for its tokens."""
+    ids: list[np.ndarray] = [np.zeros(0, np.int32)]
 
     def encode(first: int, last: int) -> None:
         text = "".join(pieces[first:last])
         own = vocabulary.encode(text)
         if b"".join(map(vocabulary.token_bytes.__getitem__, own)) == text.encode():
-            ids.append(np.array(own, np.int64))
-            lengths.append(vocabulary.lengths[ids[-1]])
+            ids.append(np.array(own, np.int32))
         elif last - first > 1:
             encode(first, (first + last) // 2)
             encode((first + last) // 2, last)
         else:
-            failed[first] = True
-            ids.append(np.zeros(1, np.int64))
-            lengths.append(np.array([len(text.encode())]))
+            ids.append(np.array([-1 - first], np.int32))
 
     first = 0
     while first < len(pieces):
@@ -144,7 +140,19 @@ def _encode(pieces: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
             last += 1
         encode(first, last)
         first = last
-    return np.concatenate(ids), np.concatenate(lengths), failed
+    return np.concatenate(ids)
+
+
+def _sized(ids: np.ndarray, piece_bytes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, their lengths in bytes, and which pieces did not come back; those count as one token."""
+    missing = ids < 0
+    lost = -1 - ids[missing]
+    failed = np.zeros(len(piece_bytes), bool)
+    failed[lost] = True
+    ids = np.where(missing, 0, ids).astype(np.int64)
+    size = vocabulary.lengths[ids]
+    size[missing] = piece_bytes[lost]
+    return ids, size, failed
 
 
 def _cut_texts(texts: pa.ChunkedArray) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -176,14 +184,26 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class _Aligned:
     """The different pieces of a block of texts, aligned."""
 
-    def __init__(self, texts: pa.ChunkedArray, a: Vocabulary, b: Vocabulary):
+    def __init__(self, texts: pa.ChunkedArray, a: Vocabulary, b: Vocabulary, ids: tuple[np.ndarray, np.ndarray] | None = None):
+        """``ids`` are those of an earlier object for the same texts, which saves encoding them again."""
         found, self.bounds = _cut_texts(texts)
         encoded = found.dictionary_encode()
-        self.piece_of = encoded.indices.to_numpy().astype(np.int64)
-        pieces = encoded.dictionary.to_pylist()
-        (self.a, size_a, failed_a), (self.b, size_b, failed_b) = _encode(pieces, a), _encode(pieces, b)
+        # Sorted, as a block's texts may come in another order the next time.
+        order = pc.sort_indices(encoded.dictionary)
+        pieces = encoded.dictionary.take(order)
+        rank = np.empty(len(order), np.int64)
+        rank[order.to_numpy()] = np.arange(len(order))
+        self.piece_of = rank[encoded.indices.to_numpy()]
+        del found, encoded
+        if ids is None:
+            listed = pieces.to_pylist()
+            ids = _encode(listed, a), _encode(listed, b)
+            del listed
+        self.ids = ids
+        piece_bytes = pc.binary_length(pieces).to_numpy()
+        (self.a, size_a, failed_a), (self.b, size_b, failed_b) = (_sized(own, piece_bytes, v) for own, v in zip(ids, (a, b)))
         self.end_a, self.end_b = np.cumsum(size_a), np.cumsum(size_b)
-        ends = np.cumsum(pc.binary_length(encoded.dictionary).to_numpy())
+        ends = np.cumsum(piece_bytes)
         cuts = shared_cuts(self.end_a, self.end_b)
         self.tokens_a, self.tokens_b, self.groups = (
             np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (self.end_a, self.end_b, cuts))
@@ -244,17 +264,21 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFram
     schema = StructType([*docs.schema.fields, *(StructField(name, LongType()) for name in _COUNTS),
                          StructField("_alignment", StringType())])
 
-    def aligned(texts: pa.Table) -> _Aligned:
-        return _Aligned(texts.column("text"), byte_level(bytes_file), sentence_pieces(pieces_file))
-
     def count(texts: pa.Table) -> pa.Table:
-        pairs, links = aligned(texts).pair_counts()
-        return pa.table({"_block": pa.array([texts.column("_block")[0].as_py()] * len(pairs), pa.int32()),
-                         "a": pa.array(pairs >> 32, pa.int32()), "b": pa.array(pairs & 0xFFFFFFFF, pa.int32()),
-                         "links": pa.array(links, pa.int64())})
+        block = _Aligned(texts.column("text"), byte_level(bytes_file), sentence_pieces(pieces_file))
+        pairs, links = block.pair_counts()
+        # The last row carries the ids of all pieces, so that no text is encoded twice.
+        ids = [pa.array([None] * len(pairs) + [own.tobytes()], pa.binary()) for own in block.ids]
+        return pa.table({"_block": pa.array([texts.column("_block")[0].as_py()] * (len(pairs) + 1), pa.int32()),
+                         "a": pa.array([*(pairs >> 32).tolist(), None], pa.int32()),
+                         "b": pa.array([*(pairs & 0xFFFFFFFF).tolist(), None], pa.int32()),
+                         "links": pa.array([*links.tolist(), None], pa.int64()), "ids_a": ids[0], "ids_b": ids[1]})
 
     def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = aligned(texts)
+        encoded = answers.filter(pc.is_valid(answers.column("ids_a")))
+        answers = answers.filter(pc.is_valid(answers.column("a")))
+        block = _Aligned(texts.column("text"), byte_level(bytes_file), sentence_pieces(pieces_file),
+                         tuple(np.frombuffer(encoded.column(name)[0].as_py(), np.int32) for name in ("ids_a", "ids_b")))
         known = answers.column("a").to_numpy().astype(np.int64) << 32 | answers.column("b").to_numpy()
         order = np.argsort(known)
         at = order[np.minimum(np.searchsorted(known[order], block.pairs), len(known) - 1)] if len(known) else None
@@ -268,9 +292,11 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFram
             out = out.append_column(name, pa.array(block.per_text(values), pa.int64()))
         return out.append_column("_alignment", pa.array(block.group_texts(), pa.binary()).cast(pa.string()))
 
-    counted = write_and_reload(spark, by_block.applyInArrow(count, "_block int, a int, b int, links long"),
+    counted = write_and_reload(spark, by_block.applyInArrow(count, f"_block int, a int, b int, links long, {_IDS}"),
                                scratch_folder(spark, "token_pairs"))
-    totals = counted.groupBy("a", "b").agg(F.sum("links").alias("total")).withColumn(
+    pairs = counted.where("a IS NOT NULL")
+    totals = pairs.groupBy("a", "b").agg(F.sum("links").alias("total")).withColumn(
         "best", (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("int"))
-    answers = counted.select("_block", "a", "b").join(totals, ["a", "b"])
+    answers = pairs.select("_block", "a", "b").join(totals, ["a", "b"]).unionByName(
+        counted.where("a IS NULL").select("_block", "ids_a", "ids_b"), allowMissingColumns=True)
     return by_block.cogroup(answers.groupBy("_block")).applyInArrow(judge, schema)
