@@ -1,6 +1,7 @@
-"""Command line: build the warehouse, run the quality suite, or run one query.
+"""Command line: build the warehouse or bring it up to date, run the quality suite, or run one query.
 
-    python -m paylake build   --raw RAW --target OUT [--as-of 2026-02-01T00:00:00Z]
+    python -m paylake build   --raw RAW --target OUT [--as-of 2026-02-01T00:00:00Z] [--refreshable]
+    python -m paylake refresh --raw RAW --stored OLD --target NEW [--as-of ...]
     python -m paylake quality --raw RAW --target OUT [--as-of ...] [--existing]
     python -m paylake query NAME --raw RAW [--output PATH [--overwrite]] [--show 20] [--as-of ...]
     python -m paylake sql "SELECT ... FROM fact_transactions ..." (--raw RAW | --target OUT) [--as-of ...]
@@ -21,7 +22,7 @@ def query_names() -> list[str]:
     """Names of the queries that take raw tables, as the 'list' command prints them."""
     from paylake import jobs
 
-    skip = {"warehouse", "build_target", "quality_report_for_build"}
+    skip = {"warehouse", "build_target", "quality_report_for_build", "warehouse_refresh"}
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in skip)
 
@@ -30,11 +31,15 @@ def main(argv: list[str] | None = None) -> int:
     """Run one command; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="python -m paylake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("build", "quality"):
+    for name in ("build", "refresh", "quality"):
         p = sub.add_parser(name)
         p.add_argument("--raw", required=True, help="folder holding the raw Parquet tables")
         p.add_argument("--target", required=True, help="output folder of the warehouse tables")
         p.add_argument("--as-of", default=None, help="build time (ISO text); default now")
+        if name == "build":
+            p.add_argument("--refreshable", action="store_true", help="record the applied raw rows, so that 'refresh' can follow")
+        if name == "refresh":
+            p.add_argument("--stored", required=True, help="the refreshable build or earlier refresh to start from")
         if name == "quality":
             p.add_argument("--existing", action="store_true", help="check the build already at --target")
     q = sub.add_parser("query")
@@ -65,7 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = (SparkSession.builder.appName(f"paylake-{args.command}")
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "build":
-        jobs.warehouse_build(spark, args.raw, as_of=args.as_of, target=args.target).show(50, truncate=False)
+        jobs.warehouse_build(spark, args.raw, as_of=args.as_of, target=args.target,
+                             refreshable=args.refreshable).show(50, truncate=False)
+    elif args.command == "refresh":
+        jobs.warehouse_refresh(spark, args.raw, args.stored, args.target, as_of=args.as_of).show(50, truncate=False)
     elif args.command == "sql":
         from paylake.plans.warehouse import Warehouse
 

@@ -19,7 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import marts, quality, reports, staging
+from paylake.plans import marts, quality, reconciliation, refresh, reports, staging
 from paylake.plans.warehouse import SHARED_STAGING, Warehouse, build_warehouse
 from paylake.sources import sinks
 from paylake.sources.raw import read_raw
@@ -535,10 +535,15 @@ def build_target(spark: SparkSession, location: str) -> str:
     return sinks.run_folder(spark, "warehouse", location)
 
 
-def warehouse_build(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
-    """Full-refresh build of all 21 models into ``target``; returns (model, row_count) per written table."""
+def warehouse_build(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None,
+                    refreshable: bool = False) -> DataFrame:
+    """Full-refresh build of all 21 models into ``target``; returns (model, row_count) per written table.
+
+    A ``refreshable`` build also records which raw rows it has seen, for :func:`warehouse_refresh`.
+    """
     wh = warehouse(spark, location, as_of, materialize=())
-    return build_warehouse(wh, target or build_target(spark, location))
+    build = refresh.build_refreshable if refreshable else build_warehouse
+    return build(wh, target or build_target(spark, location))
 
 
 def quality_report(spark: SparkSession, location: str, as_of: AsOf = None, target: str | None = None) -> DataFrame:
@@ -615,3 +620,37 @@ def mandate_coverage(spark: SparkSession, location: str, as_of: AsOf = None) ->
     wh = warehouse(spark, location, as_of)
     return reports.mandate_coverage(wh.table("stg_customers"), wh.table("stg_payment_methods"),
                                     wh.table("stg_mandates"))
+
+
+def staging_reconciliation(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+    """What became of every raw row; rows that were not staged go to a quarantine table per raw table."""
+    wh = warehouse(spark, location, materialize=())
+    return reconciliation.staging_reconciliation(wh, quarantine or sinks.run_folder(spark, "staging_quarantine", location))
+
+
+def ledger_reconciliation(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Staged transactions beside the ledger: which match, differ, or are missing on one side."""
+    wh = warehouse(spark, location, as_of)
+    return reconciliation.ledger_reconciliation(wh.table("stg_transactions"), wh.table("stg_transaction_legs"))
+
+
+def settlement_balances(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """What each customer received, was paid out and is still owed, per currency."""
+    wh = warehouse(spark, location, as_of, materialize=WITH_CHILDREN)
+    return reconciliation.settlement_balances(wh.table("stg_transactions"), wh.table("fact_transaction_details"),
+                                              wh.table("stg_payouts"))
+
+
+def customer_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Versions of every staged customer's type, contact data and KYC status over time, stored as a table."""
+    wh = warehouse(spark, location)
+    history = staging.customer_history(wh.raw("customers"), wh.table("stg_customers"))
+    return sinks.write_and_reload(spark, history, target or f"{sinks.run_folder(spark, 'models', location)}/customer_history")
+
+
+def warehouse_refresh(spark: SparkSession, location: str, stored: str, target: str, as_of: AsOf = None) -> DataFrame:
+    """Apply raw rows that the warehouse at ``stored`` has not seen, and write the refreshed tables to ``target``.
+
+    ``stored`` comes from ``warehouse_build(..., refreshable=True)`` or an earlier refresh.
+    """
+    return refresh.refresh_warehouse(warehouse(spark, location, as_of, materialize=()), stored, target)

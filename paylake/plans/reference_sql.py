@@ -1020,3 +1020,109 @@ FROM (
 QUERIES.update({
     "mandate_coverage": (["stg_customers", "stg_payment_methods", "stg_mandates"], MANDATE_COVERAGE_SQL),
 })
+
+
+SETTLEMENT_BALANCES_SQL = """
+SELECT customer_id, currency, received_amount, paid_out_amount, pending_amount,
+       CAST(received_amount - paid_out_amount - pending_amount AS DECIMAL(38,9)) AS balance
+FROM (
+  SELECT coalesce(r.customer_id, p.customer_id) AS customer_id,
+         CASE WHEN r.customer_id IS NULL THEN p.currency ELSE r.currency END AS currency,
+         CAST(coalesce(received, 0) AS DECIMAL(38,9)) AS received_amount,
+         CAST(coalesce(paid, 0) AS DECIMAL(38,9)) AS paid_out_amount,
+         CAST(coalesce(pending, 0) AS DECIMAL(38,9)) AS pending_amount
+  FROM (SELECT t.creditor_customer_id AS customer_id, upper(t.currency) AS currency, sum(d.net_transaction_amount) AS received
+        FROM stg_transactions t JOIN fact_transaction_details d USING (transaction_id)
+        WHERE t.status = 'COMPLETED' GROUP BY 1, 2) r
+  FULL JOIN (SELECT recipient_customer_id AS customer_id, upper(currency) AS currency,
+                    sum(amount) FILTER (status = 'COMPLETED') AS paid, sum(amount) FILTER (status <> 'COMPLETED') AS pending
+             FROM stg_payouts WHERE status IN ('COMPLETED', 'SCHEDULED', 'PROCESSING') GROUP BY 1, 2) p
+    ON r.customer_id = p.customer_id AND coalesce('=' || r.currency, '') = coalesce('=' || p.currency, '')
+)
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+SELECT coalesce(t.transaction_id, l.transaction_id) AS transaction_id, t.amount AS transaction_amount, total_debit, total_credit,
+       CAST(t.amount - total_debit AS DECIMAL(38,9)) AS difference,
+       CASE WHEN l.legs IS NULL THEN 'MISSING_IN_LEDGER' WHEN t.transaction_id IS NULL THEN 'MISSING_IN_TRANSACTIONS'
+            WHEN abs(t.amount - total_debit) < 0.01 THEN 'MATCHED' ELSE 'AMOUNT_MISMATCH' END AS reconciliation_status
+FROM stg_transactions t
+FULL JOIN (SELECT transaction_id, any_value(total_debit) AS total_debit, any_value(total_credit) AS total_credit, count(*) AS legs
+           FROM stg_transaction_legs GROUP BY transaction_id) l ON t.transaction_id = l.transaction_id
+"""
+
+CUSTOMER_HISTORY_SQL = """
+SELECT * FROM (
+WITH seen AS (
+  SELECT *, _airbyte_extracted_at AS seen_at, _ab_cdc_deleted_at IS NOT NULL AS gone,
+         CASE WHEN lower(kyc_status) IN ('ok', 'done', 'yes') THEN 'VERIFIED' WHEN lower(kyc_status) = 'pending' THEN 'PENDING'
+              WHEN lower(kyc_status) = 'rejected' THEN 'REJECTED' ELSE 'UNKNOWN' END AS kyc
+  FROM raw_customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id, _airbyte_extracted_at ORDER BY _airbyte_raw_id DESC) = 1
+), compared AS (
+  SELECT *, lag(gone) OVER w AS was_gone, lag(customer_type) OVER w AS type_before, lag(email) OVER w AS email_before,
+         lag(phone_number) OVER w AS phone_before, lag(kyc) OVER w AS kyc_before
+  FROM seen WINDOW w AS (PARTITION BY customer_id ORDER BY seen_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (was_gone IS NULL OR was_gone OR gone OR customer_type IS DISTINCT FROM type_before
+                             OR email IS DISTINCT FROM email_before OR phone_number IS DISTINCT FROM phone_before
+                             OR kyc <> kyc_before) OVER (PARTITION BY customer_id ORDER BY seen_at) AS run
+  FROM compared
+), runs AS (
+  SELECT customer_id, run, gone, min(seen_at) AS valid_from, any_value(customer_type) AS customer_type, any_value(email) AS email,
+         any_value(phone_number) AS phone_number, any_value(kyc) AS kyc_status
+  FROM numbered GROUP BY customer_id, run, gone
+), ended AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to FROM runs
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS version, customer_type, email,
+       phone_number, kyc_status, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM ended WHERE NOT gone AND customer_id IN (SELECT customer_id FROM stg_customers)
+)
+"""
+
+# The rules of each raw table: its key, and what rejects a kept row by its own values.
+_RECONCILED = {
+    "customers": ("customer_id", "customer_type IS NULL OR customer_type = 'samet'"),
+    "payment_methods": ("payment_method_id", "false"),
+    "transactions": ("transaction_id", "debtor_customer_id IS NULL OR creditor_customer_id IS NULL "
+                     "OR debtor_customer_id = creditor_customer_id OR amount <= 0"),
+    "refunds": ("refund_id", "amount <= 0"),
+    "disputes": ("dispute_id", "reason IS NULL OR lower(reason) LIKE '%test%' OR amount <= 0"),
+    "fees": ("fee_id", "fee_type IS NULL OR lower(fee_type) LIKE '%test%' OR amount <= 0"),
+    "mandates": ("mandate_id", "false"),
+    "payouts": ("payout_id", "amount <= 0"),
+}
+
+
+def _reconciled(entity: str, key: str, rejected: str) -> str:
+    """Outcomes as differences of counts."""
+    raw, live = f"raw_{entity}", f"(SELECT count(*) FROM raw_{entity} WHERE _ab_cdc_deleted_at IS NULL)"
+    kept, staged = f"(SELECT count(*) FROM {_first(raw, key)})", f"(SELECT count(*) FROM stg_{entity})"
+    refused = f"(SELECT count(*) FROM {_first(raw, key)} WHERE {rejected})"
+    return "UNION ALL ".join(f"SELECT '{raw}' AS table_name, '{outcome}' AS outcome, {count} AS row_count\n" for outcome, count in {
+        "deleted": f"(SELECT count(_ab_cdc_deleted_at) FROM {raw})", "duplicate": f"{live} - {kept}", "rejected": refused,
+        "orphan": f"{kept} - {refused} - {staged}", "staged": staged}.items())
+
+
+_LEG = "amount > 0 AND direction IN ('DEBIT', 'CREDIT', 'debit', 'credit')"
+_KEPT_LEGS = f"SELECT DISTINCT transaction_id, direction FROM raw_transaction_legs WHERE _ab_cdc_deleted_at IS NULL AND {_LEG}"
+_STAGED_LEGS = (f"SELECT count(*) FROM ({_KEPT_LEGS}) k WHERE EXISTS "
+                "(SELECT 1 FROM stg_transaction_legs s WHERE s.transaction_id IS NOT DISTINCT FROM k.transaction_id)")
+
+STAGING_RECONCILIATION_SQL = "SELECT * FROM (" + "UNION ALL ".join(_reconciled(e, *rules) for e, rules in _RECONCILED.items()) + f"""
+UNION ALL SELECT 'raw_transaction_legs', 'deleted', count(_ab_cdc_deleted_at) FROM raw_transaction_legs
+UNION ALL SELECT 'raw_transaction_legs', 'rejected', count(*) FROM raw_transaction_legs
+          WHERE _ab_cdc_deleted_at IS NULL AND NOT coalesce({_LEG}, false)
+UNION ALL SELECT 'raw_transaction_legs', 'duplicate', count(*) - (SELECT count(*) FROM ({_KEPT_LEGS})) FROM raw_transaction_legs
+          WHERE _ab_cdc_deleted_at IS NULL AND {_LEG}
+UNION ALL SELECT 'raw_transaction_legs', 'staged', ({_STAGED_LEGS})
+UNION ALL SELECT 'raw_transaction_legs', 'unbalanced', (SELECT count(*) FROM ({_KEPT_LEGS})) - ({_STAGED_LEGS})
+) WHERE row_count > 0"""
+
+QUERIES.update({
+    "settlement_balances": (["stg_transactions", "fact_transaction_details", "stg_payouts"], SETTLEMENT_BALANCES_SQL),
+    "ledger_reconciliation": (["stg_transactions", "stg_transaction_legs"], LEDGER_RECONCILIATION_SQL),
+    "customer_history": (["stg_customers"], CUSTOMER_HISTORY_SQL),
+    "staging_reconciliation": ([f"stg_{e}" for e in _RECONCILED] + ["stg_transaction_legs"], STAGING_RECONCILIATION_SQL),
+})

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from paylake.functions import values as V
 from paylake.functions.columns import standardize
 from paylake.operators.cleaning import (
+    DELETE_MARKER,
     drop_soft_deleted,
     drop_test_rows,
     keep_first,
     reject_invalid,
     require_parent,
 )
+from paylake.operators.history import versions
 
 CDC_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at"]
 
@@ -61,6 +63,20 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_history(raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    """What was recorded about each staged customer from when to when.
+
+    Every raw row is an observation at its capture time; of several at the same
+    instant the one with the greatest delivery id counts. A deletion ends the
+    version before it, until the customer is seen again.
+    """
+    seen = keep_first(raw_customers, ["customer_id", "_airbyte_extracted_at"], [F.col("_airbyte_raw_id").desc()])
+    seen = seen.withColumn("kyc_status", standardize("kyc_status", V.KYC_STATUS, V.UNKNOWN))
+    history = versions(seen, "customer_id", "_airbyte_extracted_at", ["customer_type", "email", "phone_number", "kyc_status"],
+                       ended=F.col(DELETE_MARKER).isNotNull())
+    return require_parent(history, customers, "customer_id", "customer_id")
+
+
 def stg_payment_methods(raw_methods: DataFrame, customers: DataFrame) -> DataFrame:
     """Payment methods of staged customers; card synonyms fold to ``card``; NULL default is false."""
     first = _first_live(raw_methods, "payment_method_id", STG_COLUMNS["stg_payment_methods"])

@@ -9,7 +9,7 @@ from paylake.sources.schemas import RAW_DDL, envelope_schema, raw_schema, table_
 
 from .conftest import AS_OF
 
-SKIP = {"warehouse", "build_target", "quality_report_for_build"}
+SKIP = {"warehouse", "build_target", "quality_report_for_build", "warehouse_refresh"}
 
 
 def empty_location(spark, folder):
@@ -39,3 +39,11 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
     assert {r["model"]: r["row_count"] for r in results["warehouse_build"]}["dim_date"] == 731
     assert all(r["status"] == "pass" for r in results["quality_report"])
     assert results["dim_date_from_data"] == []
+
+
+def test_a_refresh_over_empty_tables(spark, tmp_path):
+    location, old, new = (str(tmp_path / name) for name in ("raw", "old", "new"))
+    empty_location(spark, location)
+    jobs.warehouse_build(spark, location, AS_OF, old, refreshable=True)
+    counts = {r["model"]: tuple(r)[1:] for r in jobs.warehouse_refresh(spark, location, old, new, AS_OF).collect()}
+    assert all(c[:3] == (0, 0, 0) for c in counts.values()) and counts["stg_customers"][4] == 0
