@@ -36,7 +36,8 @@ AsOf = datetime | str | None
 # different columns, which would otherwise deduplicate the raw table again.
 PARENTS = ("stg_customers",)
 WITH_CHILDREN = ("stg_customers", "stg_transactions")
-EVERYTHING = SHARED_STAGING
+WITH_METHODS = ("stg_customers", "stg_payment_methods")
+EVERYTHING = (*SHARED_STAGING, "stg_payment_methods")
 
 
 def warehouse(spark: SparkSession, location: str, as_of: AsOf = None,
@@ -344,7 +345,7 @@ def default_methods_dim(spark: SparkSession, location: str, as_of: AsOf = None)
 
 def transactions_in_context(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transactions with calendar date, party ids and method type."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_METHODS)
     return reports.transactions_in_context(wh.table("fact_transactions"), wh.table("dim_date"),
                                            wh.table("dim_customers"), wh.table("dim_payment_methods"))
 
@@ -357,7 +358,7 @@ def volume_by_date(spark: SparkSession, location: str, as_of: AsOf = None) -> Da
 
 def volume_by_method(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Transaction count and amount per payment method type."""
-    wh = warehouse(spark, location, as_of)
+    wh = warehouse(spark, location, as_of, materialize=WITH_METHODS)
     return reports.volume_by_method(wh.table("fact_transactions"), wh.table("dim_payment_methods"))
 
 
@@ -480,6 +481,11 @@ def check_accepted_values(spark: SparkSession, location: str, as_of: AsOf = None
     return quality.check_accepted_values(warehouse(spark, location, as_of, materialize=EVERYTHING))
 
 
+def check_strict_keys(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    """Key checks that count NULL keys as duplicates and orphans."""
+    return quality.check_strict_keys(warehouse(spark, location, as_of, materialize=EVERYTHING))
+
+
 def check_relationships(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """Child key values that have no parent row."""
     return quality.check_relationships(warehouse(spark, location, as_of, materialize=EVERYTHING))

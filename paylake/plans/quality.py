@@ -9,10 +9,10 @@ reports pass or error per check.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions import values as V
@@ -103,8 +103,13 @@ MONEY_TABLES = [("stg_transactions", "transaction_id"), ("stg_refunds", "refund_
 
 TYPE_CHECKS = [("raw_transactions", "amount"), ("raw_transaction_legs", "amount")]
 
-# Parents whose keys are unique by construction.
-UNIQUE_PARENTS = {"dim_date"}
+# Relationships that a NULL key breaks too.
+STRICT_RELATIONSHIPS = [
+    ("dim_payment_methods", "customer_key", "dim_customers", "customer_key"),
+    ("fact_transactions", "date_key", "dim_date", "date_key"),
+    ("fact_payouts", "date_key", "dim_date", "date_key"),
+    ("fact_transaction_details", "transaction_key", "fact_transactions", "transaction_key"),
+]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -122,9 +127,61 @@ def check_star_not_null(wh: Warehouse) -> DataFrame:
     return _union([checks.null_counts(tables[m], m, cols) for m, cols in STAR_REQUIRED_COLUMNS.items()])
 
 
+def key_counts(wh: Warehouse, keys: Collection[tuple[str, str]],
+               observed: Mapping[str, tuple[Observation, Sequence[Column]]] | None = None) -> DataFrame:
+    """(model, column_name, value, rows) for every value, NULL included, of the given key columns.
+
+    Every table is read once for all its columns, and each value is counted
+    before the shuffle, so a key that fills a table travels as a few rows. The
+    counts are stored, as checks compare them with each other. ``observed`` adds
+    measures that are taken of a table on the way.
+    """
+    columns: dict[str, list[str]] = {}
+    for model, column in sorted(set(keys)):
+        columns.setdefault(model, []).append(column)
+    stacked = []
+    for model, names in columns.items():
+        df = wh.table(model)
+        if observed and model in observed:
+            observation, measures = observed[model]
+            df = df.observe(observation, *measures)
+        values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names))
+        stacked.append(df.select(F.lit(model).alias("model"), F.inline(values)))
+    counts = _union(stacked).groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return sinks.write_and_reload(wh.spark, counts, sinks.scratch_folder(wh.spark, "key_counts"))
+
+
+def orphan_keys(counts: DataFrame, relationships: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Child values of :func:`key_counts` without an equal parent value; NULL has none."""
+    parents = counts.sparkSession.createDataFrame(relationships, "model string, column_name string, parent string, parent_column string")
+    known = counts.select(F.col("model").alias("parent"), F.col("column_name").alias("parent_column"), "value")
+    return counts.join(F.broadcast(parents), ["model", "column_name"]).join(
+        known, ["parent", "parent_column", "value"], "left_anti").select("model", "column_name", "value", "rows")
+
+
+def _related_keys(relationships: Sequence[tuple[str, str, str, str]]) -> list[tuple[str, str]]:
+    return [key for child, column, parent, parent_column in relationships for key in ((child, column), (parent, parent_column))]
+
+
 def check_unique_keys(wh: Warehouse) -> DataFrame:
     """Key values seen more than once in staged, dimension and fact tables."""
-    return checks.duplicate_keys_many([(wh.table(m), m, c) for m, c in UNIQUE_KEYS])
+    return key_counts(wh, UNIQUE_KEYS).where("value IS NOT NULL AND rows > 1").select(
+        "model", "column_name", F.col("value").alias("key_value"), F.col("rows").alias("occurrences"))
+
+
+def check_strict_keys(wh: Warehouse) -> DataFrame:
+    """Per key check, the NULL rows and the failures, where NULL keys count as duplicates and as orphans."""
+    counts = key_counts(wh, [*UNIQUE_KEYS, *_related_keys(STRICT_RELATIONSHIPS)])
+    checked = [("unique", model, column) for model, column in UNIQUE_KEYS]
+    checked += [("relationships", child, column) for child, column, _, _ in STRICT_RELATIONSHIPS]
+    key = ["model", "column_name"]
+    nulls = counts.where("value IS NULL").select(*key, F.col("rows").alias("null_rows"))
+    repeated = counts.where("rows > 1").groupBy(*key).agg(F.count("*").alias("failures")).withColumn("check_kind", F.lit("unique"))
+    orphans = orphan_keys(counts, STRICT_RELATIONSHIPS).groupBy(*key).agg(F.sum("rows").alias("failures")).withColumn(
+        "check_kind", F.lit("relationships"))
+    return (wh.spark.createDataFrame(checked, "check_kind string, model string, column_name string")
+            .join(nulls, key, "left").join(repeated.unionByName(orphans), ["check_kind", *key], "left")
+            .select("check_kind", *key, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("null_rows", "failures"))))
 
 
 def check_accepted_values(wh: Warehouse) -> DataFrame:
@@ -134,10 +191,7 @@ def check_accepted_values(wh: Warehouse) -> DataFrame:
 
 def check_relationships(wh: Warehouse) -> DataFrame:
     """Child key values with no parent row."""
-    return _union([
-        checks.orphans(wh.table(child), child, col, wh.table(parent), pcol, unique_parent=parent in UNIQUE_PARENTS)
-        for child, col, parent, pcol in RELATIONSHIPS
-    ])
+    return orphan_keys(key_counts(wh, _related_keys(RELATIONSHIPS)), RELATIONSHIPS).where("value IS NOT NULL")
 
 
 def check_forbidden_values(wh: Warehouse) -> DataFrame:
@@ -238,16 +292,48 @@ def failing_rows_by_check(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
     return out
 
 
+def suspect_checks(wh: Warehouse) -> set[str]:
+    """Names of the checks of the suite that find anything, from one reading of each table.
+
+    Plain values are counted while the keys are being stacked. A task that runs
+    twice may count them twice, which makes no difference between none and some.
+    """
+    measures: dict[str, list[Column]] = {}
+    for model, columns in REQUIRED_COLUMNS.items():
+        measures[model] = [F.count_if(F.col(c).isNull()).alias(f"not_null__{model}__{c}") for c in columns]
+    for (model, c), accepted in V.ACCEPTED_VALUES.items():
+        outside = ~F.col(c).cast("string").isin(list(accepted))
+        measures.setdefault(model, []).append(F.count_if(outside).alias(f"accepted_values__{model}__{c}"))
+    for model, c, value in V.FORBIDDEN_VALUES:
+        measures.setdefault(model, []).append(F.count_if(F.col(c) == F.lit(value)).alias(f"forbidden_value__{model}__{c}"))
+    measures["stg_transactions"].append(F.count_if(F.col("debtor_customer_id") == F.col("creditor_customer_id")).alias(
+        "self_transfer__stg_transactions__debtor_customer_id"))
+    observed = {model: (Observation(), columns) for model, columns in measures.items()}
+    # The ledger has no key of its own in the suite; its transaction ids take it along.
+    keys = [*UNIQUE_KEYS, *_related_keys(RELATIONSHIPS), ("stg_transaction_legs", "transaction_id")]
+    counts = key_counts(wh, keys, observed)
+    found = {name for observation, _ in observed.values() for name, count in observation.get.items() if count}
+    repeated = counts.where("value IS NOT NULL AND rows > 1").join(
+        F.broadcast(wh.spark.createDataFrame(UNIQUE_KEYS, "model string, column_name string")), ["model", "column_name"])
+    orphans = orphan_keys(counts, RELATIONSHIPS).where("value IS NOT NULL")
+    broken = repeated.select(F.lit("unique").alias("kind"), "model", "column_name").union(
+        orphans.select(F.lit("relationships"), "model", "column_name")).distinct()
+    return found | {"__".join(row) for row in broken.collect()}
+
+
 def quality_report(wh: Warehouse, failures_location: str) -> DataFrame:
     """Store each check's failing rows under ``failures_location/<check>`` and report per check.
 
     Returns (check_name, model, failures, status) where status is 'pass' when
     the check found nothing and 'error' otherwise (every check is an error).
-    The failure counts come from the writes themselves, so the stored tables
-    are not read again.
+    One reading of each table tells which checks fail. Only those look for their
+    rows; the others replace what an earlier run left by an empty table. The
+    failure counts come from the writes themselves.
     """
     per_check = failing_rows_by_check(wh)
-    counts = sinks.store_failures({name: df for name, (_, df) in per_check.items()}, failures_location)
+    suspects = suspect_checks(wh)
+    failing = {name: df if name in suspects else df.where(F.lit(False)) for name, (_, df) in per_check.items()}
+    counts = sinks.store_failures(failing, failures_location)
     rows = [(name, model, counts[name], "pass" if counts[name] == 0 else "error")
             for name, (model, _) in per_check.items()]
     return wh.spark.createDataFrame(rows, "check_name string, model string, failures bigint, status string")

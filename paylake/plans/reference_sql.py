@@ -1120,7 +1120,16 @@ UNION ALL SELECT 'raw_transaction_legs', 'staged', ({_STAGED_LEGS})
 UNION ALL SELECT 'raw_transaction_legs', 'unbalanced', (SELECT count(*) FROM ({_KEPT_LEGS})) - ({_STAGED_LEGS})
 ) WHERE row_count > 0"""
 
+CHECK_STRICT_KEYS_SQL = "UNION ALL ".join(
+    [f"""SELECT 'unique' AS check_kind, '{model}' AS model, '{column}' AS column_name, (SELECT count(*) FROM {model} WHERE {column} IS NULL)
+         AS null_rows, (SELECT count(*) FROM (SELECT {column} FROM {model} GROUP BY 1 HAVING count(*) > 1)) AS failures\n"""
+     for model, column in Q.UNIQUE_KEYS]
+    + [f"""SELECT 'relationships', '{child}', '{column}', (SELECT count(*) FROM {child} WHERE {column} IS NULL),
+           (SELECT count(*) FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{column}))\n"""
+       for child, column, parent, key in Q.STRICT_RELATIONSHIPS])
+
 QUERIES.update({
+    "check_strict_keys": (sorted({model for model, _ in Q.UNIQUE_KEYS}), CHECK_STRICT_KEYS_SQL),
     "settlement_balances": (["stg_transactions", "fact_transaction_details", "stg_payouts"], SETTLEMENT_BALANCES_SQL),
     "ledger_reconciliation": (["stg_transactions", "stg_transaction_legs"], LEDGER_RECONCILIATION_SQL),
     "customer_history": (["stg_customers"], CUSTOMER_HISTORY_SQL),

@@ -10,6 +10,7 @@ from paylake.operators import checks
 from paylake.plans import quality
 
 from .conftest import data_dir
+from .rows import customer, dec, transaction, warehouse
 
 
 def test_null_counts_include_zeros(spark):
@@ -74,3 +75,43 @@ def test_column_types_match_the_files(spark, tmp_path):
     for table in ("raw_transactions", "raw_transaction_legs"):
         arrow_type = pq.read_schema(f"{data_dir('sf0.01')}/{table}.parquet").field("amount").type
         assert real[table] == (f"decimal({arrow_type.precision},{arrow_type.scale})", True)
+
+
+def planted(spark):
+    """A made-up warehouse with a wrong net amount, a repeated and a missing key, and facts without a calendar date."""
+    wh = warehouse(spark, customers=[customer("c1"), customer("c2")],
+                   transactions=[transaction("t1"), transaction("t2", amount=7), transaction("t3", created_at=None)])
+    details = wh.table("fact_transaction_details")
+    wh.use_table("fact_transaction_details", details.withColumn(
+        "net_transaction_amount", F.expr("net_transaction_amount - if(transaction_id = 't2', 0.02, 0.01)").cast("decimal(38,9)")))
+    customers = wh.table("dim_customers")
+    without_id = customers.limit(1).withColumn("customer_id", F.lit(None).cast("string"))
+    wh.use_table("dim_customers", customers.union(customers.where("customer_id = 'c1'")).union(without_id).union(without_id))
+    return wh
+
+
+def test_a_wrong_net_amount_is_found(spark):
+    found = quality.check_net_amount(planted(spark)).collect()
+    assert [tuple(r) for r in found] == [("t2", dec("6.98"), dec(7), dec("-0.02"))]
+
+
+def test_null_keys_fail_only_the_strict_checks(spark):
+    wh = planted(spark)
+    strict = {(r.check_kind, r.model, r.column_name): (r.null_rows, r.failures) for r in quality.check_strict_keys(wh).collect()}
+    assert len(strict) == 23
+    assert strict["unique", "dim_customers", "customer_id"] == (2, 2)  # c1, and NULL
+    assert strict["relationships", "fact_transactions", "date_key"] == (1, 1)
+    assert strict["unique", "dim_date", "date_key"] == strict["relationships", "fact_payouts", "date_key"] == (0, 0)
+    assert [(r.column_name, r.key_value, r.occurrences) for r in quality.check_unique_keys(wh).collect()
+            if r.column_name == "customer_id"] == [("customer_id", "c1", 2)]
+    assert quality.check_relationships(wh).collect() == []
+
+
+def test_only_failing_checks_look_for_their_rows(spark, tmp_path):
+    wh = planted(spark)
+    suspects = quality.suspect_checks(wh)
+    assert suspects == {"unique__dim_customers__customer_id", "unique__dim_customers__customer_key",
+                        "not_null__stg_transactions__created_at"}
+    report = {r.check_name: r.failures for r in quality.quality_report(wh, str(tmp_path)).collect()}
+    assert {name for name, failures in report.items() if failures} == suspects
+    assert spark.read.parquet(f"{tmp_path}/unique__stg_fees__fee_id").count() == 0
