@@ -106,9 +106,8 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     return scores
 
 
-def judge_hosts(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_hosts(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``host`` and its trust and distrust, for the hosts that links or rules reach."""
-    links = host_links(pages)
     hosts = (pages.select(url_host(F.col("url")).alias("host")).where("host <> ''")
              .union(links.select("target")).distinct())
 
@@ -125,10 +124,15 @@ def judge_hosts(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
         *(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, the ``rule`` that fits and the ``verdict``."""
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, links: DataFrame | None = None) -> DataFrame:
+    """Per page: ``page_id``, ``host``, ``path``, the ``rule`` that fits and the ``verdict``.
+
+    ``links`` are those between hosts, as :func:`host_links` returns them; by default they are read from the pages.
+    """
     spark = pages.sparkSession
-    hosts = write_and_reload(spark, judge_hosts(pages, rules), scratch_folder(spark, "host-verdicts"))
+    # Stored, so that the pages' texts are read once.
+    links = write_and_reload(spark, host_links(pages) if links is None else links, scratch_folder(spark, "host-counts"))
+    hosts = write_and_reload(spark, judge_hosts(pages, links, rules), scratch_folder(spark, "host-verdicts"))
     rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     bad = F.col("distrust") >= MAX_DISTRUST_SHARE * (F.col("trust") + F.col("distrust"))
