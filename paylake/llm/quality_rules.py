@@ -15,6 +15,7 @@ nothing. Columns other than the named ones are neither read nor required.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,8 @@ MIN_GOOD_PROBABILITY = 0.5
 MIN_TOXIC_PROBABILITY = 0.5
 #: Each model is fitted on at most this many labelled rows, those with the smallest hash of their id.
 MAX_TRAINING_ROWS = 3_000
+#: Texts are judged together up to about this many bytes.
+PART_BYTES = 1 << 18
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -106,11 +109,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     return QualityModel(good, train_toxic_words(docs, labels, max_rows) if "toxic" in labels.columns else None)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with little text, as judging takes many times the memory of the text at hand."""
+    for first, last, _, _ in text_slices(batch.column("text"), PART_BYTES):
+        yield batch.slice(first, last - first)
+
+
 def quality_verdicts(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Statistics and verdict per document: ``doc_id`` and the columns of VERDICT_SCHEMA."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             verdict = _judge(batch.column("text"), model)
             names = [field.split()[0] for field in VERDICT_SCHEMA.split(", ")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(verdict[n]) for n in names)],
@@ -123,7 +132,7 @@ def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """The documents that pass, with all their columns."""
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             yield batch.filter(pa.array(_judge(batch.column("text"), model)["kept"]))
 
     return docs.mapInArrow(passing, docs.schema)
