@@ -28,6 +28,7 @@ from paylake.llm.carried import carrying
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEEDS = 16
+_NAMES = ("_size", "_source_size", "_target", "_copies", "_key", "_name", "_seed_name", "_seed", "_whole", "_part")
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,9 +62,11 @@ def _draw(seed: Column | int) -> Column:
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """The documents with ``_size``, ``_source_size``, ``_target`` and ``_copies``, how often the mix takes each.
 
+    Columns of these names, and the other names with an underscore used here, give way to the results.
     The sources' sizes are collected: one row per source, which must be a bounded list of names.
     """
     spark = docs.sparkSession
+    docs = docs.drop(*_NAMES)
     sized = docs.withColumns({"_size": words(F.col("text")), "_key": F.xxhash64("doc_id", "text")})
     by_source = sized.groupBy("source").agg(F.sum("_size").alias("size"))
     # Java orders text by UTF-16 units, Python by code points.

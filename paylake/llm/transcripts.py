@@ -10,7 +10,8 @@ a new one.
 Defined results for odd input: a NULL, empty or blank transcript has no turns;
 a turn without text keeps its role and an empty text; repeated rows are parsed
 alike; without known transcripts every line counts as likely in every state,
-and markers alone decide; an empty table gives an empty result. Other columns are carried along.
+and markers alone decide; an empty table gives an empty result. Other columns are carried along, but
+columns named ``turns`` or ``chat`` give way to the results.
 """
 
 from __future__ import annotations
@@ -139,6 +140,7 @@ def render(turns: list[dict[str, str]]) -> str:
 
 def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
     """The rows with ``turns`` (role and text of each) and ``chat``, the rendered transcript."""
+    transcripts = transcripts.drop("turns", "chat")
     turn = StructType([StructField("role", StringType()), StructField("text", StringType())])
     schema = StructType([*transcripts.schema.fields, StructField("turns", ArrayType(turn)), StructField("chat", StringType())])
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))

@@ -255,3 +255,24 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, docs, empty, tmp_p
             out = stage(spark, table, str(tmp_path))
             assert out.columns == docs.columns
             assert out.where(F.lit(True)).count() <= 3 * table.count()
+
+
+def test_malformed_markup_neither_fails_nor_shows():
+    # Made-up pages with an unknown section and a comment that never ends.
+    assert main_text.page_blocks("<article><p>a</p><![foo[ x ]]><p>b</p></article>")[0] == ["a", "b"]
+    assert main_text.page_blocks("<article><p>a</p><!-- <p>hidden</p></article>")[0] == ["a"]
+    assert main_text.page_blocks("<article><p>a</p><!-- x --><p>b --> c</p></article>")[0] == ["a", "b --> c"]
+
+
+def test_columns_named_like_results_give_way(spark):
+    rows = spark.createDataFrame([(1, "a b", "s", "old", "user: hi")], "doc_id long, text string, source string, _target string, transcript string")
+    assert [r._target for r in mixing.mixing_plan(rows.withColumn("_name", F.lit("x"))).collect()] == [2.0]
+    model = transcripts.fit_speaker_model(rows.select("transcript", F.lit(None).cast("array<int>").alias("states")).limit(0))
+    clashing = rows.withColumns({"chat": F.lit(1), "turns": F.lit(2)})
+    assert len(transcripts.parse_transcripts(clashing, model).first().turns) == 1
+
+
+def test_judging_in_parts_changes_nothing(docs, monkeypatch):
+    before = sorted(map(tuple, quality_rules.quality_verdicts(docs, None).collect()), key=str)
+    monkeypatch.setattr(quality_rules, "PART_BYTES", 100)
+    assert sorted(map(tuple, quality_rules.quality_verdicts(docs, None).collect()), key=str) == before
