@@ -19,7 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.plans import marts, quality, reconciliation, refresh, reports, staging
+from paylake.plans import marts, quality, raw_feeds, reconciliation, refresh, reports, retention, screening, staging
 from paylake.plans.warehouse import SHARED_STAGING, Warehouse, build_warehouse
 from paylake.sources import sinks
 from paylake.sources.raw import read_raw
@@ -660,3 +660,37 @@ def warehouse_refresh(spark: SparkSession, location: str, stored: str, target: s
     ``stored`` comes from ``warehouse_build(..., refreshable=True)`` or an earlier refresh.
     """
     return refresh.refresh_warehouse(warehouse(spark, location, as_of, materialize=()), stored, target)
+
+
+def kyc_at_payment(spark: SparkSession, location: str) -> DataFrame:
+    """Whether both parties of each payment were verified when it was made, by what was recorded then."""
+    wh = warehouse(spark, location, materialize=WITH_CHILDREN)
+    history = staging.customer_history(wh.raw("customers"), wh.table("stg_customers"))
+    return screening.kyc_at_payment(wh.table("stg_transactions"), history)
+
+
+def payment_risk_features(spark: SparkSession, location: str) -> DataFrame:
+    """What was known about the payer when each payment was made, and whether it was disputed later."""
+    wh = warehouse(spark, location, materialize=(*WITH_CHILDREN, "stg_disputes"))
+    return screening.payment_risk_features(wh.table("stg_transactions"), wh.table("stg_disputes"))
+
+
+def linked_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of customer accounts connected by shared phone numbers or email addresses."""
+    return screening.linked_customers(warehouse(spark, location).table("stg_customers"))
+
+
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers of each starting month keep paying in later months, and what they brought in."""
+    wh = warehouse(spark, location, materialize=WITH_CHILDREN)
+    return retention.customer_retention(wh.table("stg_transactions"), wh.table("fact_transaction_details"))
+
+
+def raw_feed_compaction(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Copy the raw tables without repeated and unchanged rows to ``target``; builds over the copy give the same warehouse."""
+    return raw_feeds.compact_raw_feeds(spark, location, target or sinks.run_folder(spark, "compacted", location))
+
+
+def customer_erasure(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Copy the tables with personal data to ``target``, without the data of customers deleted at the source."""
+    return raw_feeds.erase_deleted_customers(spark, location, target or sinks.run_folder(spark, "erased", location))

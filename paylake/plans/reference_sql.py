@@ -20,6 +20,7 @@ from datetime import datetime
 from paylake.functions import values as V
 from paylake.functions.columns import as_of_micros, to_as_of
 from paylake.plans import quality as Q
+from paylake.plans import raw_feeds, retention, screening
 from paylake.sources.schemas import CDC_TABLES, NATURAL_KEYS
 
 AS_OF = "__AS_OF__"  # replaced by the build's as-of instant
@@ -1135,3 +1136,12 @@ QUERIES.update({
     "customer_history": (["stg_customers"], CUSTOMER_HISTORY_SQL),
     "staging_reconciliation": ([f"stg_{e}" for e in _RECONCILED] + ["stg_transaction_legs"], STAGING_RECONCILIATION_SQL),
 })
+
+QUERIES.update({
+    "kyc_at_payment": (["stg_transactions", "customer_history"], screening.KYC_AT_PAYMENT_SQL),
+    "payment_risk_features": (["stg_transactions", "stg_disputes"], screening.PAYMENT_RISK_FEATURES_SQL),
+    "linked_customers": (["stg_customers"], screening.LINKED_CUSTOMERS_SQL),
+    "customer_retention": (["stg_transactions", "fact_transaction_details"], retention.CUSTOMER_RETENTION_SQL),
+    "raw_feed_compaction": ([], raw_feeds.RAW_FEED_COMPACTION_SQL),
+    "customer_erasure": ([], raw_feeds.CUSTOMER_ERASURE_SQL),
+})

@@ -45,6 +45,12 @@ def _typed(v: Column, path: str, json_types: list[str], target: str) -> Column:
     return F.when(F.schema_of_variant(node).isin(json_types), F.variant_get(node, "$", target))
 
 
+def readable_text(path: str) -> Column:
+    """The text at ``path`` of a raw envelope's payload, NULL where the payload is not a JSON object."""
+    data = F.col("_airbyte_data")
+    return F.when(data.rlike(r"^\s*\{"), _typed(F.try_parse_json(data), path, ["STRING"], "string"))
+
+
 def parse_payload(envelopes: DataFrame) -> DataFrame:
     """Envelopes with ``_payload`` (variant, NULL if unparsable) and ``_readable`` (a JSON object)."""
     data = F.col("_airbyte_data")
