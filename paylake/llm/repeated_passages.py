@@ -10,21 +10,31 @@ follow from them: every 50-byte string is represented by the smallest hashed
 run of 16 bytes inside it, its anchor, so equal strings have equal anchors.
 Neighbouring strings share an anchor and form its surroundings.
 
-1. Documents are dealt into blocks of bounded size. Each block sends one entry
-   per distinct anchor: its surroundings and the smallest document with them.
-2. Entries meet by anchor. If all surroundings agree, the smallest document
-   settles all their strings at once. This covers the inside of every repeat.
+1. Documents are dealt into blocks that one task can hold. Each block asks which
+   of its distinct anchors other blocks have too. This takes 5 bytes per anchor,
+   and text that occurs once needs nothing more.
+2. For the others, each block sends one entry per anchor: a hash of its
+   surroundings and the smallest document with them. If all surroundings agree,
+   the smallest document settles all their strings at once. This covers the
+   inside of every repeat.
 3. Where surroundings differ, at the edges of repeats or in common phrases, the
    strings are halved: each holds 17 more bytes before or after the anchor, which
    tells common phrases apart. What still differs is compared string by string.
 
 A passage that very many documents share costs one entry per block, not one
-per document. Single strings are compared by 64-bit hashes; before that 48 bits
-suffice, as unequal surroundings only send an anchor on to the next level.
+per document. An answer is two bits for each entry, in the order in which the
+entries were sent: whether an earlier document has it, and whether surroundings
+differ.
+
+Nothing is removed on less than 63 equal bits that cover every byte in question,
+between entries that the anchor's own bits brought together. Anchors themselves
+are compared by fewer bits, as a chance match only sends them on to the next step.
 
 Defined results for odd input: a NULL or empty text has no bytes; documents
 with equal ids never remove each other's text; a NULL id counts as larger than
-all others; an empty table gives an empty result. Other columns are carried along.
+all others; an empty table gives an empty result. A text is never split between
+tasks, so the task that holds the longest one needs memory for it. Other columns
+are carried along.
 """
 
 from __future__ import annotations
@@ -34,11 +44,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from paylake.llm.blocks import deal_into_blocks, number_of_blocks, text_bytes
 from paylake.llm.carried import carrying
-from paylake.llm.text_arrays import Prefix, mix, row_of, text_slices
+from paylake.llm.text_arrays import Prefix, mix, text_slices
 
 LENGTH = 50
 ANCHOR_BYTES = 16
@@ -46,18 +56,17 @@ ANCHOR_BYTES = 16
 _RUNS = LENGTH - ANCHOR_BYTES + 1
 #: Every string holds this many more bytes on one side of its anchor.
 _SIDE = (LENGTH - ANCHOR_BYTES) // 2
-#: Anchors, anchors with one side, single strings.
-LEVELS = 3
-#: Bytes of a key at each level.
-_KEY_BYTES = (6, 6, 8)
+#: Anchors alone, anchors with surroundings, anchors with one side, single strings.
+STEPS = 4
+#: Bytes of a key at each step.
+_KEY_BYTES = (5, 5, 5, 8)
 #: Texts are handled together up to about this many bytes, few enough for the processor's cache.
 _SLICE_BYTES = 1 << 18
-#: Documents are dealt into blocks of about this many bytes of text.
-BLOCK_BYTES = 16 << 20
 _PLACE_BITS = 23
 _NO_ID = np.iinfo(np.int64).max
+_TOP = np.uint64(63)
 _ENTRIES = "_shard int, _from int, keys binary, surroundings binary, ids binary"
-_ANSWERS = "_block int, level int, keys binary, ids binary, differ binary"
+_ANSWERS = "_block int, step int, shard int, bits binary"
 
 
 def _smallest_run(hashes: np.ndarray) -> np.ndarray:
@@ -94,7 +103,7 @@ def anchors(prefix: Prefix, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 def _merge(keys: np.ndarray, around: np.ndarray, ids: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, ...]:
     """One entry per key, and which entry each input belongs to.
 
-    An entry has its key, surroundings, smallest id, whether surroundings differ, and the number of inputs.
+    An entry has the place of its first input, its smallest id, whether surroundings differ, and the number of inputs.
     """
     order = np.argsort(keys, kind="stable")
     keys, around, ids, differ = keys[order], around[order], ids[order], differ[order]
@@ -104,77 +113,93 @@ def _merge(keys: np.ndarray, around: np.ndarray, ids: np.ndarray, differ: np.nda
     entry[order] = np.cumsum(new) - 1
     first = np.flatnonzero(new)
     if not len(first):
-        return keys, around, ids, differ, entry, entry
+        return order, ids, differ, entry, entry
     mixed = np.logical_or.reduceat(differ, first) | (
         np.minimum.reduceat(around, first) != np.maximum.reduceat(around, first))
-    return (keys[first], around[first], np.minimum.reduceat(ids, first), mixed, np.diff(np.append(first, len(keys))), entry)
+    return order[first], np.minimum.reduceat(ids, first), mixed, np.diff(np.append(first, len(keys))), entry
 
 
 class _Block:
-    """The texts of one block and, level by level, the ranges of strings that are not settled yet."""
+    """The texts of one block and, step by step, the ranges of strings that are not settled yet."""
 
-    def __init__(self, texts: pa.Table, answers: pa.Table | None = None, levels: int = 0):
-        """``levels`` is how many levels ``answers`` settles."""
+    def __init__(self, texts: pa.Table, shards: int, answers: pa.Table | None = None, steps: int = 0):
+        """``steps`` is how many steps ``answers`` settles."""
         ids = texts.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
-        self.slices, self.open, at = [], [], 0
+        self.slices, self.open, self.shards, at = [], [], shards, 0
         for chunk in texts.column("text").chunks:
             for first, last, data, bounds in text_slices(chunk, _SLICE_BYTES):
                 prefix = Prefix(data)
                 low, high, place, row = anchors(prefix, bounds)
                 own = ids[at + first : at + last]
                 self.slices.append((data, bounds, []))
-                self.open.append(self._ranges(prefix, low, high, place, place, place + ANCHOR_BYTES, own[row]))
+                home = (prefix.ranges(place, place + ANCHOR_BYTES) >> np.uint64(8 * _KEY_BYTES[0])).astype(np.uint32)
+                self.open.append(self._ranges(prefix, low, high, place, place, place + ANCHOR_BYTES, own[row], home))
             at += len(chunk)
         self._gather(0)
-        for level in range(levels):
-            self._settle(answers, level)
+        for step in range(steps):
+            self._settle(answers, step)
 
     @staticmethod
     def _ranges(prefix: Prefix, low: np.ndarray, high: np.ndarray, place: np.ndarray, begin: np.ndarray, end: np.ndarray,
-                ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Ranges of strings, with the hash of the bytes that all of them hold, and one of all bytes around."""
-        around = mix(prefix.ranges(low, high + LENGTH) + (begin - low).astype(np.uint64)) >> np.uint64(33)
-        return prefix.ranges(begin, end), around.astype(np.uint32), ids, low, high, place
-
-    def _gather(self, level: int) -> None:
-        kinds = (np.uint64, np.uint32, np.int64)
-        keys, around, ids = (np.concatenate([np.zeros(0, kind), *(part[k] for part in self.open)])
-                             for k, kind in enumerate(kinds))
-        if level < LEVELS - 1:
-            keys &= np.uint64((1 << 8 * _KEY_BYTES[level]) - 1)
-        else:
+                ids: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ranges of strings, with the hash of the bytes that all of them hold, and one of all bytes around.
+
+        ``home`` is a part of the anchor's hash. Equal strings have the same one, so it decides where they meet.
+        """
+        around = mix(prefix.ranges(low, high + LENGTH) + (begin - low).astype(np.uint64)) >> np.uint64(1)
+        return prefix.ranges(begin, end), around, ids, home, low, high, place
+
+    def _gather(self, step: int) -> None:
+        """Merge the open ranges to entries, and put these in the order in which they are sent."""
+        kinds = (np.uint64, np.uint64, np.int64, np.uint32)
+        keys, around, ids, home = (np.concatenate([np.zeros(0, kind), *(part[k] for part in self.open)])
+                                   for k, kind in enumerate(kinds))
+        self.step = step
+        keys &= np.uint64((1 << 8 * _KEY_BYTES[step]) - 1)
+        if step == STEPS - 1:
             around[:] = 0
-        self.level = level
-        *self.found, self.entry = _merge(keys, around, ids, np.zeros(len(keys), bool))
-
-    def _settle(self, answers: pa.Table, level: int) -> None:
-        """Take in the answers of a level: note what to remove, and go on with the ranges whose surroundings differ."""
-        keys, _, first, differ, _ = self.found
-        for about, key, ids, mixed in zip(*(answers.column(n).to_pylist() for n in ("level", "keys", "ids", "differ"))):
-            if about == level:
-                at = np.searchsorted(keys, _unpack(key, len(mixed)).view(np.uint64))
-                first[at], differ[at] = _unpack(ids, len(mixed)), np.frombuffer(mixed, bool)
+        place, self.first, self.differ, _, self.entry = _merge(keys, around, ids, np.zeros(len(keys), bool))
+        self.keys, self.around = keys[place], around[place]
+        shard = home[place].astype(np.int64) % self.shards
+        self.order = np.argsort(shard, kind="stable")
+        self.cuts = np.searchsorted(shard[self.order], np.arange(self.shards + 1))
+
+    def _settle(self, answers: pa.Table, step: int) -> None:
+        """Take in the answers of a step: note what to remove, and go on with the ranges that are not settled."""
+        first, differ = self.first, self.differ
+        for about, shard, bits in zip(*(answers.column(n).to_pylist() for n in ("step", "shard", "bits"))):
+            if about == step:
+                own = self.order[self.cuts[shard] : self.cuts[shard + 1]]
+                told = np.unpackbits(np.frombuffer(bits, np.uint8), count=2 * len(own)).astype(bool)
+                first[own[told[: len(own)]]] = np.iinfo(np.int64).min
+                differ[own[told[len(own) :]]] = True
         begin = 0
-        for number, ((data, _, gone), (_, _, ids, low, high, place)) in enumerate(zip(self.slices, self.open)):
+        for number, ((data, _, gone), ranges) in enumerate(zip(self.slices, self.open)):
+            ids, low, high = ranges[2], ranges[4], ranges[5]
             entry = self.entry[begin : begin + len(ids)]
             begin += len(ids)
             again = ~differ[entry] & (first[entry] < ids)
             gone.append((low[again], high[again]))
             rest = np.flatnonzero(differ[entry])
-            low, high, place, ids = low[rest], high[rest], place[rest], ids[rest]
+            if step == 0:
+                self.open[number] = tuple(part[rest] for part in ranges)
+                continue
+            ids, home, low, high, place = (part[rest] for part in ranges[2:])
             prefix = Prefix(data if len(rest) else data[:0])
-            if level == 0:
+            if step == 1:
                 before, after = low <= place - _SIDE, high > place - _SIDE
                 left = self._ranges(prefix, low[before], np.minimum(high, place - _SIDE)[before], place[before],
-                                    place[before] - _SIDE, place[before] + ANCHOR_BYTES, ids[before])
+                                    place[before] - _SIDE, place[before] + ANCHOR_BYTES, ids[before], home[before])
                 right = self._ranges(prefix, np.maximum(low, place - _SIDE + 1)[after], high[after], place[after],
-                                     place[after], place[after] + ANCHOR_BYTES + _SIDE, ids[after])
+                                     place[after], place[after] + ANCHOR_BYTES + _SIDE, ids[after], home[after])
                 self.open[number] = tuple(np.concatenate(pair) for pair in zip(left, right))
             else:
                 count = high - low + 1
                 start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-                self.open[number] = self._ranges(prefix, start, start, start, start, start + LENGTH, np.repeat(ids, count))
-        self._gather(level + 1)
+                self.open[number] = self._ranges(prefix, start, start, start, start, start + LENGTH,
+                                                 np.repeat(ids, count), np.repeat(home, count))
+        if step + 1 < STEPS:
+            self._gather(step + 1)
 
     def removed(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each run of texts: (bytes, bounds, which bytes to remove)."""
@@ -198,66 +223,62 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return out.view(np.int64).ravel()
 
 
-def _entries(block: _Block, number: int, shards: int) -> pa.Table:
+def _entries(block: _Block, number: int) -> pa.Table:
     """A block's entries by shard; the top bit of the surroundings marks those that differ within the block."""
-    keys, around, ids, differ, _ = block.found
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    around = around | (differ.astype(np.uint32) << np.uint32(31))
-    used = np.flatnonzero(np.diff(cuts))
-    part = [order[cuts[s] : cuts[s + 1]] for s in used]
-    columns = {"keys": _pack(keys, _KEY_BYTES[block.level]), "surroundings": around, "ids": _pack(ids)}
-    if block.level == LEVELS - 1:
-        columns["surroundings"] = around[:0]
+    columns = {"keys": _pack(block.keys, _KEY_BYTES[block.step])}
+    if 0 < block.step < STEPS - 1:
+        columns["surroundings"] = block.around | (block.differ.astype(np.uint64) << _TOP)
+    if block.step:
+        columns["ids"] = _pack(block.first)
+    used = np.flatnonzero(np.diff(block.cuts))
+    part = [block.order[block.cuts[s] : block.cuts[s + 1]] for s in used]
     return pa.table({
         "_shard": pa.array(used, pa.int32()), "_from": pa.array([number] * len(used), pa.int32()),
-        **{name: pa.array([values[p].tobytes() if len(values) else b"" for p in part], pa.binary())
-           for name, values in columns.items()}})
+        **{name: pa.array([columns[name][p].tobytes() if name in columns else None for p in part], pa.binary())
+           for name in ("keys", "surroundings", "ids")}})
 
 
-def _answer(level: int):
+def _answer(step: int):
     def answer(entries: pa.Table) -> pa.Table:
-        """What a block did not know: a smaller id in another block, or surroundings that differ."""
-        keys = [_unpack(x, len(x) // _KEY_BYTES[level]).view(np.uint64) for x in entries.column("keys").to_pylist()]
-        ids = np.concatenate([_unpack(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
-        around = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint32)
-        around = around if len(around) else np.zeros(len(ids), np.uint32)
-        marked = around >> 31 > 0
-        _, _, first, differ, _, entry = _merge(np.concatenate(keys), around & np.uint32((1 << 31) - 1), ids, marked)
-        rows, begin = [], 0
+        """For each entry, whether another block has a smaller id, and whether it must be looked at more closely."""
+        keys = [_unpack(x, len(x) // _KEY_BYTES[step]).view(np.uint64) for x in entries.column("keys").to_pylist()]
+        count = sum(map(len, keys))
+        ids, around = np.zeros(count, np.int64), np.zeros(count, np.uint64)
+        if step:
+            ids = np.concatenate([_unpack(x, len(k)) for x, k in zip(entries.column("ids").to_pylist(), keys)])
+        if 0 < step < STEPS - 1:
+            around = np.frombuffer(b"".join(entries.column("surroundings").to_pylist()), np.uint64)
+        _, first, differ, blocks, entry = _merge(np.concatenate(keys), around, ids, around >> _TOP > 0)
+        # At first all that matters is whether another block has the anchor at all.
+        smaller, differ = first[entry] < ids, (differ if step else blocks > 1)[entry]
+        shard, rows, begin = entries.column("_shard")[0].as_py(), [], 0
         for block, own in zip(entries.column("_from").to_pylist(), keys):
-            at = entry[begin : begin + len(own)]
+            told = np.concatenate([smaller[begin : begin + len(own)], differ[begin : begin + len(own)]])
             begin += len(own)
-            told = (first[at] != ids[begin - len(own) : begin]) | (differ[at] != marked[begin - len(own) : begin])
             if told.any():
-                at = at[told]
-                rows.append((block, level, _pack(own[told], _KEY_BYTES[level]).tobytes(), _pack(first[at]).tobytes(),
-                             differ[at].tobytes()))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
-                        names=["_block", "level", "keys", "ids", "differ"])
+                rows.append((block, step, shard, np.packbits(told).tobytes()))
+        columns = list(zip(*rows)) or [[]] * 4
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["_block", "step", "shard", "bits"])
 
     return answer
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """The documents (``doc_id``, ``text``) with ``_kept`` (binary, the bytes that stay) and ``_removed`` (start and end of each removed run)."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
-    dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    blocks = number_of_blocks(text_bytes(docs))
+    dealt = deal_into_blocks(docs, blocks)
     schema = StructType([*docs.schema.fields, StructField("_kept", BinaryType()),
                          StructField("_removed", ArrayType(ArrayType(LongType())))])
 
     def first_entries(texts: pa.Table) -> pa.Table:
-        return _entries(_Block(texts), texts.column("_block")[0].as_py(), blocks)
+        return _entries(_Block(texts, blocks), texts.column("_block")[0].as_py())
 
-    def further_entries(levels: int):
-        return lambda texts, answers: _entries(_Block(texts, answers, levels), texts.column("_block")[0].as_py(), blocks)
+    def further_entries(steps: int):
+        return lambda texts, answers: _entries(_Block(texts, blocks, answers, steps), texts.column("_block")[0].as_py())
 
     def remaining(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(texts, answers, LEVELS)
+        block = _Block(texts, blocks, answers, STEPS)
         kept, removed = [], []
         for data, bounds, gone in block.removed():
             edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
@@ -279,9 +300,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     # All steps read the same exchange of the dealt documents.
     by_block = dealt.groupBy("_block")
     answers = by_block.applyInArrow(first_entries, _ENTRIES).groupBy("_shard").applyInArrow(_answer(0), _ANSWERS)
-    for level in range(1, LEVELS):
-        entries = by_block.cogroup(answers.groupBy("_block")).applyInArrow(further_entries(level), _ENTRIES)
-        answers = answers.unionByName(entries.groupBy("_shard").applyInArrow(_answer(level), _ANSWERS))
+    for step in range(1, STEPS):
+        entries = by_block.cogroup(answers.groupBy("_block")).applyInArrow(further_entries(step), _ENTRIES)
+        answers = answers.unionByName(entries.groupBy("_shard").applyInArrow(_answer(step), _ANSWERS))
     return by_block.cogroup(answers.groupBy("_block")).applyInArrow(remaining, schema)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paylake.llm import decontamination, fixity, hashed_linear, main_text, mixing, near_duplicates, quality_rules, repeated_passages
+from paylake.llm import blocks, decontamination, fixity, hashed_linear, main_text, mixing, near_duplicates, quality_rules, repeated_passages
 from paylake.llm import transcripts, url_filter, weak_labels
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,9 +108,16 @@ def test_near_duplicates_equal_comparing_all_pairs(docs):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
-@pytest.mark.parametrize("block_bytes", [2_000, 16 << 20])
+def test_different_strings_around_one_anchor_stay(spark):
+    # Made-up strings of 50 bytes that share their anchor, and 31 bits of a hash of all their bytes.
+    texts = ["lnpwwgwhmkrezsd ktyxojgkicolbvpmowxxwqxviequlveizo", "vdqfosqiblhcbzqnetyxojgkicolbvpmocqmumxtcayidwvkkp"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [bytes(r["_kept"]).decode() for r in repeated_passages.find_repeats(docs).orderBy("doc_id").collect()] == texts
+
+
+@pytest.mark.parametrize("block_bytes", [200, 2 << 20])
 def test_repeated_bytes_equal_a_plain_search(docs, monkeypatch, block_bytes):
-    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(blocks, "SMALLEST_BLOCK", block_bytes)
     texts = [(i if i is not None else 10**9, (t or "").encode()) for i, t, *_ in odd_rows()]
     first: dict[bytes, int] = {}
     for doc_id, text in texts:
