@@ -132,7 +132,10 @@ def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """The documents that pass, with all their columns."""
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_parts, batches)):
-            yield batch.filter(pa.array(_judge(batch.column("text"), model)["kept"]))
+        for batch in batches:
+            for part in _parts(batch):
+                yield part.filter(pa.array(_judge(part.column("text"), model)["kept"]))
+            # Spark keeps its Python workers for later tasks, and they would hold on to what is free by now.
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(passing, docs.schema)
