@@ -206,6 +206,15 @@ def test_distrust_reaches_hosts_at_any_distance(spark):
     assert got[0].distrust == pytest.approx(0.85**25)
 
 
+def test_distrust_is_shared_among_the_hosts_that_link(spark):
+    # One of three links to the blocked host comes from a, two come from b, which links elsewhere too.
+    links = spark.createDataFrame([("a", "bad", 1), ("b", "bad", 2), ("b", "c", 6)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("distrust", "bad"), ("trust", "b")], "kind string, host string")
+    got = {(r.kind, r.host): r.score for r in url_filter.spread(links, seeds).collect()}
+    assert got["distrust", "a"] == pytest.approx(0.85 / 3) and got["distrust", "b"] == pytest.approx(0.85 * 2 / 3)
+    assert got["trust", "c"] == pytest.approx(0.15 * 0.85 * 6 / 8)
+
+
 def test_main_text_keeps_the_article_and_drops_repeated_blocks(spark):
     page = ('<nav>menu</nav><div class="cookie-notice">we use</div><article><h1>Title &amp; more</h1><p>One\n two<br>three'
             '<p>Four</article><div id="comments"><p>nice</p></div><footer>end</footer>')
