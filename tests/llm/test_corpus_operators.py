@@ -226,6 +226,18 @@ def test_main_text_keeps_the_article_and_drops_repeated_blocks(spark):
         (1, "Title & more\nOne two three\nFour"), (2, ""), (3, "First own text"), (4, "Second own text"), (4, "Second own text")]
 
 
+def test_runs_on_most_pages_of_a_host_are_left_out(spark):
+    # Made-up recipes; the advert stands in every article and nothing in the markup tells.
+    advert = "<p>Buy our new book of recipes today and</p><p>save much</p>"
+    article = "<article><p>2 eggs</p><p>Dish {0} needs {0} spoons</p>" + advert + "</article>"
+    recipe = "<div><p>Ingredients</p><p>{0} spoons of rice and {0} of oil</p><p>2 eggs</p></div>"
+    rows = [(k, f"http://a/{k}", article.format(k)) for k in range(12)] + [(k, f"http://b/{k}", recipe.format(k)) for k in (20, 21)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {
+        k: f"2 eggs\nDish {k} needs {k} spoons" if k < 12 else f"Ingredients\n{k} spoons of rice and {k} of oil\n2 eggs"
+        for k, _, _ in rows}
+
+
 @pytest.mark.parametrize("page", [
     '<article class="post has-sidebar">{}</article>', '<article class="comments-open">{}</article>',
     '<article class="sidebar">{}</article>', '<div id="content-with-sidebar"><article>{}</article></div>',
