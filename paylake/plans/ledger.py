@@ -41,8 +41,11 @@ def stg_transaction_legs(raw_legs: DataFrame) -> DataFrame:
         (F.col("amount") > F.lit(0)) & F.col("direction").isin(V.LEG_DIRECTIONS)
     ).select("transaction_id", "direction", "amount", "currency", "account", "created_at", "_airbyte_extracted_at",
              "_airbyte_raw_id")
-    first = keep_first(legs, ["transaction_id", "direction"])
+    return balanced_ledger(keep_first(legs, ["transaction_id", "direction"]))
 
+
+def balanced_ledger(first: DataFrame) -> DataFrame:
+    """Steps 3 to 5 of :func:`stg_transaction_legs`, applied to the first legs."""
     per_currency = (
         first.repartition("transaction_id")
         .groupBy("transaction_id", F.upper("direction").alias("direction"), "currency")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions import values as V
 from paylake.functions.columns import MONEY, MONEY_TOTAL, money_difference
-from paylake.operators.cleaning import DELETE_MARKER, cdc_order, drop_soft_deleted, keep_first
+from paylake.operators.cleaning import CDC_ORDER_COLUMNS, DELETE_MARKER, cdc_order, drop_soft_deleted, keep_first
 from paylake.operators.joins import left_lookup
-from paylake.plans.ledger import BALANCE_TOLERANCE, stg_transaction_legs
+from paylake.plans.ledger import BALANCE_TOLERANCE, balanced_ledger
 from paylake.plans.warehouse import Warehouse
 from paylake.sources import sinks
 from paylake.sources.schemas import NATURAL_KEYS, table_name
@@ -50,27 +50,51 @@ REQUIRED_PARENTS = {
 
 
 def _kept_rows(raw: DataFrame, entity: str, staged: dict[str, DataFrame]) -> DataFrame:
-    """The first live copy of every key with its ``outcome``: staged, rejected or orphan."""
-    key = NATURAL_KEYS[entity]
-    kept = keep_first(drop_soft_deleted(raw), [key], [*cdc_order(), F.col("_row")])
+    """Key and place of every key's first live copy with its ``outcome``: staged, rejected or orphan."""
+    key, parents = NATURAL_KEYS[entity], REQUIRED_PARENTS[entity]
+    rejected = F.coalesce(F.expr(REJECTED[entity]), F.lit(False)).alias("_rejected")
+    live = drop_soft_deleted(raw).select(*dict.fromkeys([key, *parents, *CDC_ORDER_COLUMNS]), "_row", rejected)
+    kept = keep_first(live, [key], [*cdc_order(), F.col("_row")]).select(*dict.fromkeys([key, *parents]), "_row", "_rejected")
     found = []
-    for n, (column, parent) in enumerate(REQUIRED_PARENTS[entity].items()):
-        parent_key = NATURAL_KEYS[parent]
-        known = staged[parent].select(F.col(parent_key).alias("_parent"), F.lit(True).alias(f"_found_{n}"))
-        kept = left_lookup(kept, known, column, "_parent", [f"_found_{n}"], row_key=key)
+    for n, (column, parent) in enumerate(parents.items()):
+        known = staged[parent].select(F.col(NATURAL_KEYS[parent]).alias("_parent"), F.lit(True).alias(f"_found_{n}"))
+        kept = left_lookup(kept, known, column, "_parent", [f"_found_{n}"], row_key=key).drop(*({column} - {key}))
         found.append(F.col(f"_found_{n}").isNotNull())
-    outcome = F.when(F.coalesce(F.expr(REJECTED[entity]), F.lit(False)), "rejected")
+    outcome = F.when(F.col("_rejected"), "rejected")
     if found:
         outcome = outcome.when(~reduce(lambda a, b: a & b, found), "orphan")
-    return kept.withColumn("outcome", outcome.otherwise("staged")).select(*raw.columns, "outcome")
+    return kept.select(key, "_row", outcome.otherwise("staged").alias("outcome"))
 
 
-def _kept_legs(raw: DataFrame, valid: str) -> DataFrame:
-    """The first valid leg per transaction and direction with its ``outcome``: staged or unbalanced."""
-    kept = keep_first(drop_soft_deleted(raw).where(valid), ["transaction_id", "direction"], [*cdc_order(), F.col("_row")])
-    balanced = stg_transaction_legs(kept).select(F.col("transaction_id").alias("_id")).distinct().withColumn("_found", F.lit(True))
-    joined = kept.join(balanced, F.col("transaction_id").eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("outcome", F.when(F.col("_found"), "staged").otherwise("unbalanced")).select(*raw.columns, "outcome")
+def _kept_legs(raw: DataFrame, valid: str, folder: str) -> DataFrame:
+    """Place of the first valid leg per transaction and direction with its ``outcome``: staged or unbalanced."""
+    legs = drop_soft_deleted(raw).where(valid).select(
+        "transaction_id", "direction", "amount", "currency", *CDC_ORDER_COLUMNS, "_row")
+    first = keep_first(legs, ["transaction_id", "direction"], [*cdc_order(), F.col("_row")])
+    # Stored, since the legs are both summed and marked.
+    first = sinks.write_and_reload(raw.sparkSession, first.select("transaction_id", "direction", "amount", "currency", "_row"), folder)
+    ledger = balanced_ledger(first.withColumns({"account": F.lit(""), "created_at": F.lit(None).cast("timestamp")}))
+    balanced = ledger.select(F.col("transaction_id").alias("_id")).distinct().withColumn("_found", F.lit(True))
+    joined = first.select("transaction_id", "_row").join(balanced, F.col("transaction_id").eqNullSafe(F.col("_id")), "left")
+    return joined.select("transaction_id", "_row", F.when(F.col("_found"), "staged").otherwise("unbalanced").alias("outcome"))
+
+
+def _left_out(raw: DataFrame, kept: DataFrame, lost: Column) -> DataFrame:
+    """The rows of ``raw`` that are not staged with their ``outcome``, which is ``lost`` for all but the ``kept`` ones.
+
+    Each outcome of the kept rows is a bit at the row's place, 64 rows to a number. That makes a small table to join
+    with the raw rows, which therefore rarely have to be shuffled.
+    """
+    place = F.col("_row.row_index")
+    part = [F.col("_row.file_path").alias("_file"), F.shiftright(place, 6).cast("int").alias("_part")]
+    bit = F.expr("shiftleft(1L, int(_row.row_index % 64))")
+    outcomes = ("staged", "rejected", "orphan", "unbalanced")
+    marks = kept.groupBy(*part).agg(*(
+        F.coalesce(F.bit_or(F.when(F.col("outcome") == o, bit)), F.lit(0)).alias(f"_{o}") for o in outcomes))
+    marks = sinks.write_and_reload(raw.sparkSession, marks, sinks.scratch_folder(raw.sparkSession, "outcomes"))
+    outcome = F.coalesce(*(F.when(F.getbit(f"_{o}", (place % 64).cast("int")) == 1, o) for o in outcomes), lost)
+    return raw.select("*", *part).join(marks, ["_file", "_part"], "left").withColumn("outcome", outcome).where(
+        "outcome <> 'staged'").select(*(c for c in raw.columns if c != "_row"), "outcome")
 
 
 def staging_reconciliation(wh: Warehouse, quarantine: str) -> DataFrame:
@@ -85,7 +109,8 @@ def staging_reconciliation(wh: Warehouse, quarantine: str) -> DataFrame:
     Rows are told apart by their place in the files, so that of exact repeats
     one is staged and the others are duplicates. The raw tables must therefore be
     read from files. A key repeated very often costs nothing extra: only the
-    first copies are grouped by key, and the rest are found by their places.
+    first copies are grouped by key, without the columns that don't decide the
+    outcome, and the rest are found by their places.
     """
     spark, scratch = wh.spark, sinks.scratch_folder(wh.spark, "reconciliation")
     staged: dict[str, DataFrame] = {}
@@ -96,14 +121,13 @@ def staging_reconciliation(wh: Warehouse, quarantine: str) -> DataFrame:
         lost = F.when(F.col(DELETE_MARKER).isNotNull(), "deleted")
         if entity == "transaction_legs":
             valid = f"amount > 0 AND direction IN ({', '.join(map(repr, V.LEG_DIRECTIONS))})"
-            kept = _kept_legs(raw, valid)
+            kept = _kept_legs(raw, valid, f"{scratch}/first_legs")
             lost = lost.when(~F.coalesce(F.expr(valid), F.lit(False)), "rejected")
         else:
             kept = _kept_rows(raw, entity, staged)
         kept = sinks.write_and_reload(spark, kept, f"{scratch}/{entity}")
         staged[entity] = kept.where("outcome = 'staged'")
-        others = raw.join(kept.select("_row"), "_row", "left_anti").withColumn("outcome", lost.otherwise("duplicate"))
-        left_out = others.unionByName(kept.where("outcome <> 'staged'")).drop("_row")
+        left_out = _left_out(raw, kept, lost.otherwise("duplicate"))
         left_out = sinks.write_and_reload(spark, left_out, f"{quarantine}/{table_name(entity)}")
         outcomes += [df.select(F.lit(table_name(entity)).alias("table_name"), "outcome") for df in (staged[entity], left_out)]
     return reduce(DataFrame.union, outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from paylake import jobs
-from paylake.plans.reconciliation import ledger_reconciliation, settlement_balances
+from paylake.plans.reconciliation import _kept_rows, ledger_reconciliation, settlement_balances
 from paylake.sources.schemas import RAW_DDL, table_name
 
 from .rows import customer, dec, raw, transaction, ts
@@ -38,6 +38,20 @@ def test_every_outcome_of_a_raw_row(spark, tmp_path):
         ("t1", "duplicate"), ("t1", "duplicate"), ("t2", "rejected"), ("t3", "rejected"), ("t4", "orphan"), ("t6", "rejected")]
 
 
+def test_rows_are_told_apart_by_place_and_only_places_are_kept(spark, tmp_path):
+    # Every third customer is a test row, and the last 50 repeat earlier ones.
+    rows = [customer(f"c{n % 150}", customer_type="samet" if n % 3 == 0 else "individual", _airbyte_raw_id=f"{n:03}") for n in range(200)]
+    for entity in RAW_DDL:
+        raw(spark, entity, rows if entity == "customers" else []).coalesce(1).write.parquet(f"{tmp_path}/{table_name(entity)}.parquet")
+    found = jobs.staging_reconciliation(spark, str(tmp_path), str(tmp_path / "quarantine")).collect()
+    assert {r.outcome: r.row_count for r in found} == {"staged": 100, "rejected": 50, "duplicate": 50}
+    left_out = spark.read.parquet(f"{tmp_path}/quarantine/raw_customers").collect()
+    assert {(r._airbyte_raw_id, r.outcome) for r in left_out} == {
+        (f"{n:03}", "duplicate" if n >= 150 else "rejected") for n in range(200) if n >= 150 or n % 3 == 0}
+    kept = _kept_rows(raw(spark, "customers", rows).selectExpr("*", "_airbyte_raw_id AS _row"), "customers", {})
+    assert kept.columns == ["customer_id", "_row", "outcome"]
+
+
 def test_all_statuses_of_the_ledger(spark):
     paid = spark.createDataFrame([(t, dec(a)) for t, a in [("same", 10), ("near", "10.009"), ("off", "10.01"), ("unknown", None), ("only", 3)]],
                                  "transaction_id string, amount decimal(28,9)")
