@@ -18,7 +18,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     The smallest neighbours are written to the shared folder before they are
     joined. A member with very many links is thereby summed before the shuffle,
-    and its links can be split over several tasks in the join.
+    and its links can be split over several tasks in the join. These tables grow
+    with the links, so they are merged rather than gathered in one place to be broadcast.
     """
     spark = links.sparkSession
     folder = sinks.scratch_folder(spark, "groups")
@@ -26,7 +27,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     def smallest(pairs: DataFrame, step: str) -> DataFrame:
         found = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        return sinks.write_and_reload(spark, found, f"{folder}/{passes}_{step}")
+        return sinks.write_and_reload(spark, found, f"{folder}/{passes}_{step}").hint("merge")
 
     # a is always the larger end.
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

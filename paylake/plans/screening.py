@@ -100,7 +100,8 @@ def linked_customers(customers: DataFrame) -> DataFrame:
     """Customers that share an email address or phone number with others, directly or through others.
 
     Customers are linked to the smallest one with the same contact, never in
-    pairs, so a number that very many share costs one link for each.
+    pairs, so a number that very many share costs one link for each. All tables
+    here grow with the customers, so none is broadcast.
     """
     spark = customers.sparkSession
     contacts = customers.select("customer_id", F.explode(F.create_map(
@@ -108,11 +109,11 @@ def linked_customers(customers: DataFrame) -> DataFrame:
         F.lit("phone"), F.regexp_replace("phone_number", "[^0-9]", ""))).alias("kind", "value")).where("value <> ''")
     shared = contacts.groupBy("kind", "value").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
     shared = sinks.write_and_reload(spark, shared.where("first < last"), sinks.scratch_folder(spark, "shared_contacts"))
-    groups = connected_groups(contacts.join(shared, ["kind", "value"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b")))
-    members = groups.join(customers.select(F.col("customer_id").alias("member"), "kyc_status"), "member")
+    groups = connected_groups(contacts.join(shared.hint("merge"), ["kind", "value"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b")))
+    members = groups.join(customers.select(F.col("customer_id").alias("member"), "kyc_status").hint("merge"), "member")
     members = sinks.write_and_reload(spark, members, sinks.scratch_folder(spark, "linked_customers"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.count_if(F.col("kyc_status") == "REJECTED").alias("rejected_count"))
-    return members.join(sizes, "group_id").select(F.col("member").alias("customer_id"), "group_id", "group_size", "rejected_count", "kyc_status")
+    return members.join(sizes.hint("merge"), "group_id").select(F.col("member").alias("customer_id"), "group_id", "group_size", "rejected_count", "kyc_status")
 
 
 # Reference statements in DuckDB's dialect over the staged tables, used by the tests.

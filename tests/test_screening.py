@@ -47,6 +47,14 @@ def test_contacts_link_whatever_their_spelling(spark):
         ("a", "a", 3, 2, "REJECTED"), ("b", "a", 3, 2, "VERIFIED"), ("c", "a", 3, 2, "REJECTED")]
 
 
+def test_linked_customers_are_not_broadcast(spark):
+    customers = spark.createDataFrame([("a", "x@y", None, "VERIFIED"), ("b", "x@y", None, "REJECTED")],
+                                      "customer_id string, email string, phone_number string, kyc_status string")
+    linked = linked_customers(customers)
+    assert linked.count() == 2
+    assert "BroadcastHashJoin" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_payment_exactly_as_old_as_the_period_counts(spark):
     micro = timedelta(microseconds=1)
     rows = [("p0", "c", "x", "m", 1, ts(0)), ("p1", "c", "y", None, 2, ts(30)), ("p2", "c", "x", "m", 4, ts(31)), ("p3", "c", "x", "n", None, ts(31)),
