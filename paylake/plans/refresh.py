@@ -101,8 +101,7 @@ def _captured(wh: Warehouse, entity: str, *columns: str) -> DataFrame:
 def build_refreshable(wh: Warehouse, target: str) -> DataFrame:
     """A full build at ``target`` that :func:`refresh_warehouse` can bring up to date later."""
     counts = build_warehouse(wh, target)
-    applied = _union([_captured(wh, entity) for entity in CDC_TABLES])
-    sinks.write_table(applied.distinct(), f"{target.rstrip('/')}/{APPLIED_ROWS}")
+    sinks.write_table(_union([_captured(wh, entity) for entity in CDC_TABLES]), f"{target.rstrip('/')}/{APPLIED_ROWS}")
     return counts
 
 
@@ -151,7 +150,10 @@ class _Refresh:
         else:
             result = self.keep(self.wh.table(model).select(*stored.columns), f"fresh_{model}")
             changes = compare_rows(stored, result, MODEL_KEYS.get(model, stored.columns))
-        self.changes[model] = self.keep(changes, f"changes_{model}")
+        # Later models ask only for keys.
+        keys = dict.fromkeys([*MODEL_KEYS.get(model, []), *(made[model] for made in MADE_FROM.values() if model in made)])
+        sides = (F.struct(*(F.col(f"{side}.{key}") for key in keys)).alias(side) for side in ("before", "after") if keys)
+        self.changes[model] = self.keep(changes.select(*sides, "status"), f"changes_{model}")
         stamped = result.withColumn(audit_column(model), as_of_timestamp(self.wh.as_of))
         rows = sinks.write_counted(stamped, f"{self.target}/{model}")
         self.wh.use_table(model, sinks.reload(self.spark, stamped, f"{self.target}/{model}").drop(audit_column(model)))
@@ -205,7 +207,7 @@ def refresh_warehouse(wh: Warehouse, stored: str, target: str, parallelism: int
         for level in BUILD_LEVELS:
             counts.update(zip(level, pool.map(run.refresh, level)))
     applied = run.spark.read.parquet(f"{run.stored}/{APPLIED_ROWS}")
-    sinks.write_table(applied.union(run.new_rows.select(*applied.columns).distinct()), f"{run.target}/{APPLIED_ROWS}")
+    sinks.write_table(applied.union(run.new_rows.select(*applied.columns)), f"{run.target}/{APPLIED_ROWS}")
     return run.spark.createDataFrame(
         [(model, *counts[model]) for model in MODELS],
         "model string, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint")
