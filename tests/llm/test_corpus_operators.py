@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,17 @@ def test_classifiers_tell_shouting_from_prose(spark):
         assert right >= 95
 
 
+def test_training_takes_little_more_memory_than_the_features():
+    rng = np.random.default_rng(1)
+    numbers = [rng.integers(0, 2 * hashed_linear.WIDTH, 2_000).astype(np.int32) for _ in range(1_000)]
+    shares = [np.full(2_000, 1 / 2_000, np.float32)] * len(numbers)
+    tracemalloc.start()
+    hashed_linear.fit(numbers, shares, np.arange(len(numbers)) % 2.0, steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * sum(x.nbytes for x in numbers)
+
+
 def test_a_repeated_id_trains_once(spark):
     rows = spark.createDataFrame([(i, prose(i, 20), float(i % 2)) for i in range(20)], "doc_id long, text string, target double")
     repeated = rows.unionByName(rows.where("doc_id = 3").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("n"))
@@ -115,6 +128,17 @@ def test_different_strings_around_one_anchor_stay(spark):
     assert [bytes(r["_kept"]).decode() for r in repeated_passages.find_repeats(docs).orderBy("doc_id").collect()] == texts
 
 
+def test_cut_texts_are_what_stays_and_need_one_python_worker_per_task(docs, capsys):
+    want = [(r.doc_id, bytes(r["_kept"]).decode("utf-8", "ignore") if r["_removed"] else r.text)
+            for r in repeated_passages.find_repeats(docs.select("doc_id", "text")).collect()]
+    cut = repeated_passages.remove_repeats(docs)
+    assert cut.schema == docs.schema
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in cut.collect())
+    cut.explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan
+
+
 @pytest.mark.parametrize("block_bytes", [200, 2 << 20])
 def test_repeated_bytes_equal_a_plain_search(docs, monkeypatch, block_bytes):
     monkeypatch.setattr(blocks, "SMALLEST_BLOCK", block_bytes)
